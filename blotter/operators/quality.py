@@ -90,7 +90,8 @@ def key_measures(df: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _row(rule: Rule, observed: Column) -> Column:
+def report_row(rule: Rule, observed: Column) -> Column:
+    """One report row (rule, column_name, severity, observed) as a struct."""
     return F.struct(
         F.lit(rule.rule).alias("rule"),
         F.lit(rule.column).alias("column_name"),
@@ -107,12 +108,12 @@ def quality_report(df: DataFrame, rules: list[Rule]) -> DataFrame:
         measured = df.agg(*[measure(r).alias(f"m{i}") for i, r in enumerate(counting)])
         parts.append(
             measured.select(
-                F.inline(F.array(*[_row(r, F.col(f"m{i}")) for i, r in enumerate(counting)]))
+                F.inline(F.array(*[report_row(r, F.col(f"m{i}")) for i, r in enumerate(counting)]))
             )
         )
     for r in rules:
         if r.rule == "unique":
-            parts.append(key_measures(df, r.column).select(F.inline(F.array(_row(r, F.col("surplus"))))))
+            parts.append(key_measures(df, r.column).select(F.inline(F.array(report_row(r, F.col("surplus"))))))
     report = reduce(DataFrame.unionByName, parts)
     return report.withColumn(
         "passed", (F.col("severity") == INFO) | (F.col("observed") == 0)
