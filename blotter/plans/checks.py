@@ -294,8 +294,9 @@ def time_text_profile(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Per file: rows, distinct rows, repeated rows and key values on several rows.
 
-    Rows are grouped on all columns once (NULLs equal); the key count is
-    derived from those groups, so each file is shuffled a single time.
+    Rows are grouped on all columns once (NULLs equal); those groups are then
+    grouped by key, and one final aggregate reads every figure off the key
+    groups, so each file is shuffled once on its full rows and once on keys.
     """
     parts = []
     for name, kind, df in _files(Extracts(spark, folder)):
@@ -303,22 +304,19 @@ def duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
         groups = df.groupBy(*[cleaning.quoted(c) for c in df.columns]).agg(
             F.count(F.lit(1)).alias("__n")
         )
-        totals = groups.agg(
-            F.lit(name).alias("file"),
-            F.sum("__n").cast("long").alias("rows"),
-            F.count(F.lit(1)).alias("distinct_rows"),
+        per_key = groups.groupBy(key).agg(
+            F.sum("__n").alias("__rows"), F.count(F.lit(1)).alias("__versions")
         )
-        keys = (
-            groups.groupBy(key)
-            .agg(F.sum("__n").alias("__k"))
-            .agg(F.lit(name).alias("file"), F.count_if(F.col("__k") > 1).alias("repeated_keys"))
+        totals = per_key.agg(
+            F.lit(name).alias("file"),
+            F.coalesce(F.sum("__rows"), F.lit(0)).cast("long").alias("rows"),
+            F.coalesce(F.sum("__versions"), F.lit(0)).cast("long").alias("distinct_rows"),
+            F.count_if(F.col("__rows") > 1).alias("repeated_keys"),
         )
         parts.append(
-            totals.join(keys, "file").select(
-                "file",
-                F.coalesce("rows", F.lit(0)).alias("rows"),
-                "distinct_rows",
-                (F.coalesce("rows", F.lit(0)) - F.col("distinct_rows")).alias("repeated_rows"),
+            totals.select(
+                "file", "rows", "distinct_rows",
+                (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"),
                 "repeated_keys",
             )
         )
