@@ -22,3 +22,33 @@ def reference_sql_names() -> list[str]:
         for p in resources.files(__package__).iterdir()
         if p.name.endswith(".sql")
     )
+
+
+# Modules holding the jobs, each a function (spark, folder) -> DataFrame.
+_JOB_MODULES = (
+    "blotter.plans.scorecard",
+    "blotter.plans.grid",
+    "blotter.plans.checks",
+    "blotter.plans.staging",
+    "blotter.plans.publish",
+    "blotter.plans.approx",
+    "blotter.streaming.jobs",
+)
+
+
+def job_names() -> list[str]:
+    """Names of every job, as listed in the modules' ``JOBS`` tuples."""
+    from importlib import import_module
+
+    return sorted(n for m in _JOB_MODULES for n in import_module(m).JOBS)
+
+
+def find_job(name: str):
+    """The job function called ``name``."""
+    from importlib import import_module
+
+    for module_name in _JOB_MODULES:
+        module = import_module(module_name)
+        if name in module.JOBS:
+            return getattr(module, name)
+    raise LookupError(f"no job named {name!r}")

@@ -16,10 +16,13 @@ from blotter.operators import cleaning
 from blotter.plans.grid import grid_from
 from blotter.sources.extracts import Extracts
 
-# Relative standard deviation of the distinct-count sketches: 1% for the
-# per-area type counts (5% allowed), 0.5% for the report counts (2% allowed).
+# Relative standard deviation asked of the distinct-count sketches: 1% for
+# the per-area type counts (5% allowed); 0.7% for the report counts (2%
+# allowed), which Spark rounds to 2^15 registers, a standard error of about
+# 0.6%, so the allowance is over three standard errors.  Finer sketches cost
+# markedly more per row.
 TYPES_RSD = 0.01
-REPORTS_RSD = 0.005
+REPORTS_RSD = 0.007
 
 # Accuracy of the quantile summaries: the rank error is at most n / ACCURACY.
 QUANTILE_ACCURACY = 10_000
@@ -78,3 +81,12 @@ def approx_distinct_reports(spark: SparkSession, folder: str) -> DataFrame:
     return estimate("crime", ex.crimes(), "dr_no").unionByName(
         estimate("arrest", ex.arrests(), "report_id")
     )
+
+
+# The jobs of this module, each a function (spark, folder) -> DataFrame.
+JOBS = (
+    "approx_unique_crime_types",
+    "approx_victim_age_quantiles",
+    "approx_ratio_quantiles",
+    "approx_distinct_reports",
+)

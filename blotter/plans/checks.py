@@ -366,3 +366,26 @@ def area_code_consistency(spark: SparkSession, folder: str) -> DataFrame:
     )
     names = F.count(F.col("area_name")).over(Window.partitionBy("area_id"))
     return counted.withColumn("names_for_id", names)
+
+
+# The jobs of this module, each a function (spark, folder) -> DataFrame.
+JOBS = (
+    "key_uniqueness",
+    "crime_key_violations",
+    "arrest_key_violations",
+    "null_profile",
+    "age_zero_counts",
+    "range_violations",
+    "coordinate_violations",
+    "part_1_2_violations",
+    "distinct_code_values",
+    "crime_quality_report",
+    "arrest_quality_report",
+    "quality_report_all_extracts",
+    "header_alignment",
+    "date_format_profile",
+    "time_text_profile",
+    "duplicate_rows",
+    "extract_overlap",
+    "area_code_consistency",
+)

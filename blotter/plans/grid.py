@@ -108,3 +108,20 @@ def arrest_heat_bins(spark: SparkSession, folder: str) -> DataFrame:
     """The arrest heat layer as one weighted point per rounded spot."""
     _, arrests = _valid(Extracts(spark, folder))
     return geo.heat_bins(arrests)
+
+
+# The jobs of this module, each a function (spark, folder) -> DataFrame.
+JOBS = (
+    "crime_cell_counts",
+    "arrest_cell_counts",
+    "cell_outer_join",
+    "ratio_grid",
+    "ratio_heat_layer",
+    "top_ratio_cells",
+    "bottom_ratio_cells",
+    "hotspot_labels",
+    "crime_heat_layer",
+    "arrest_heat_layer",
+    "crime_heat_bins",
+    "arrest_heat_bins",
+)

@@ -236,3 +236,15 @@ def merge_new_arrest_flags(spark: SparkSession, folder: str) -> DataFrame:
         release.stage("flagged_crime", updated)
         published = release.commit()
     return spark.read.parquet(published["flag_changes"])
+
+
+# The jobs of this module, each a function (spark, folder) -> DataFrame.
+JOBS = (
+    "clean_crimes",
+    "clean_arrests",
+    "clean_crimes_with_quarantine",
+    "clean_arrests_with_quarantine",
+    "parquet_export",
+    "full_refresh",
+    "merge_new_arrest_flags",
+)

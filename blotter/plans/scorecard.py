@@ -252,3 +252,24 @@ def reporting_delay_by_area(spark: SparkSession, folder: str) -> DataFrame:
             F.count_if(F.col("delay") < 0).alias("early_reports"),
         )
     )
+
+
+# The jobs of this module, each a function (spark, folder) -> DataFrame.
+JOBS = (
+    "neighborhood_safety",
+    "crime_area_stats",
+    "arrest_area_stats",
+    "area_outer_join",
+    "clearance_rate",
+    "safety_score",
+    "safety_ranking",
+    "was_arrested",
+    "valid_crimes",
+    "valid_arrests",
+    "rejected_counts",
+    "geocoded_rows",
+    "arrest_match_rate",
+    "monthly_crime_counts",
+    "crime_arrest_pairs",
+    "reporting_delay_by_area",
+)

@@ -99,3 +99,16 @@ def load_arrest_extract(spark: SparkSession, folder: str) -> DataFrame:
         path = release.commit()["arrest_2020"]
     return spark.read.parquet(path)
 
+
+# The jobs of this module, each a function (spark, folder) -> DataFrame.
+JOBS = (
+    "union_crimes",
+    "union_arrests",
+    "normalize_headers",
+    "occurrence_datetime",
+    "arrest_datetime",
+    "booking_datetime",
+    "report_date",
+    "append_crime_extract",
+    "load_arrest_extract",
+)

@@ -297,3 +297,13 @@ def streaming_arrest_quality(spark: SparkSession, folder: str) -> DataFrame:
     return report.withColumn(
         "passed", (F.col("severity") == quality.INFO) | (F.col("observed") == 0)
     )
+
+
+# The jobs of this module, each a function (spark, folder) -> DataFrame.
+JOBS = (
+    "streaming_crime_intake",
+    "streaming_crime_area_stats",
+    "streaming_cell_counts",
+    "streaming_arrest_flags",
+    "streaming_arrest_quality",
+)
