@@ -30,9 +30,31 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _parse_date(text: Column, formats: Sequence[str]) -> Column:
+def _has_shape(text: Column, fmt: str) -> Column:
+    """True where ``text`` carries ``fmt``'s separators at their positions.
+
+    A cheap test run before the parser: parsing a text in the wrong layout
+    fails through an exception inside Spark, which costs far more per row
+    than comparing a few characters.
+    """
+    checks = [
+        F.substring(text, i + 1, 1) == F.lit(ch)
+        for i, ch in enumerate(fmt)
+        if not ch.isalpha()
+    ]
+    out = checks[0]
+    for c in checks[1:]:
+        out = out & c
+    return out
+
+
+def _try_format(text: Column, fmt: str) -> Column:
     head = F.substring(text, 1, 10)
-    return F.coalesce(*[F.try_to_date(head, fmt) for fmt in formats])
+    return F.when(_has_shape(text, fmt), F.try_to_date(head, fmt))
+
+
+def _parse_date(text: Column, formats: Sequence[str]) -> Column:
+    return F.coalesce(*[_try_format(text, fmt) for fmt in formats])
 
 
 def date_from_text(
@@ -59,10 +81,9 @@ def date_from_text(
 def date_layout(text: Column | str) -> Column:
     """Which layout ``text`` uses: 'iso', 'us', 'null' or 'other'."""
     text = _col(text)
-    head = F.substring(text, 1, 10)
     layout = F.when(text.isNull(), F.lit("null"))
     for fmt, name in zip(DATE_FORMATS, DATE_LAYOUT_NAMES):
-        layout = layout.when(F.try_to_date(head, fmt).isNotNull(), F.lit(name))
+        layout = layout.when(_try_format(text, fmt).isNotNull(), F.lit(name))
     return layout.otherwise(F.lit("other"))
 
 
