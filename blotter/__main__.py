@@ -12,9 +12,8 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import SparkSession
-
 from blotter.plans import find_job, job_names
+from blotter.session import build_session
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -26,7 +25,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--write", help="write the result as Parquet to this folder instead")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"blotter-{args.job}").getOrCreate()
+    spark = build_session(f"blotter-{args.job}")
     if args.output:
         spark.conf.set("blotter.output.dir", args.output)
     result = find_job(args.job)(spark, args.folder)

@@ -73,29 +73,45 @@ def clean_arrests(spark: SparkSession, folder: str) -> DataFrame:
     return _publish_checked(spark, rows, "arrest", "report_id")
 
 
+def route_on_key(rows: DataFrame, predicate, key: str) -> DataFrame:
+    """Label every raw row with ``__outcome``: 'published', 'invalid' or 'repeated_key'.
+
+    'invalid' rows fail ``predicate``; 'repeated_key' rows pass it but share
+    their key with another passing row (or have a NULL key); the rest can be
+    published.  Repeated keys are found by a partial aggregation over the
+    passing rows' keys, so a key carried by a large share of the rows is
+    combined before the shuffle, and one join against those few keys labels
+    all rows.
+    """
+    kept = cleaning.is_kept(predicate)
+    repeated = (
+        cleaning.key_violations(rows.where(kept).select(key), key)
+        .select(F.col(key).alias("__rk"))
+        .withColumn("__repeated", F.lit(True))
+    )
+    labelled = rows.withColumn("__kept", kept).join(
+        repeated, F.col(key).eqNullSafe(F.col("__rk")), "left"
+    )
+    outcome = (
+        F.when(~F.col("__kept"), F.lit("invalid"))
+        .when(F.col("__repeated"), F.lit("repeated_key"))
+        .otherwise(F.lit("published"))
+    )
+    return labelled.withColumn("__outcome", outcome).drop("__kept", "__rk", "__repeated")
+
+
 def split_on_key(rows: DataFrame, predicate, key: str) -> tuple[DataFrame, DataFrame]:
-    """Split raw rows into (publishable, quarantined with a reason).
+    """Split raw rows into (publishable, quarantined with a ``reason``).
 
     Publishable: rows passing ``predicate`` whose key is on no other passing
     row.  Quarantined: every other row, once per occurrence, with ``reason``
-    'invalid' (fails the predicate) or 'repeated_key' (a repeated or NULL key).
-    Repeated keys are found by a partial aggregation, so a key carried by a
-    large share of the rows is combined before the shuffle.
+    'invalid' or 'repeated_key'.
     """
-    kept_flag = cleaning.is_kept(predicate)
-    marked = rows.withColumn("__kept", kept_flag)
-    kept = marked.where(F.col("__kept")).drop("__kept")
-    repeated = (
-        cleaning.key_violations(kept.select(key), key)
-        .select(F.col(key).alias("__rk"))
-        .withColumn("__repeated", F.lit(True))
+    routed = route_on_key(rows, predicate, key)
+    good = routed.where(F.col("__outcome") == "published").drop("__outcome")
+    quarantine = routed.where(F.col("__outcome") != "published").withColumnRenamed(
+        "__outcome", "reason"
     )
-    tagged = kept.join(repeated, F.col(key).eqNullSafe(F.col("__rk")), "left")
-    good = tagged.where(F.col("__repeated").isNull()).drop("__rk", "__repeated")
-    dup = tagged.where(F.col("__repeated")).drop("__rk", "__repeated")
-    quarantine = (
-        marked.where(~F.col("__kept")).drop("__kept").withColumn("reason", F.lit("invalid"))
-    ).unionByName(dup.withColumn("reason", F.lit("repeated_key")))
     return good, quarantine
 
 
@@ -128,6 +144,31 @@ def clean_arrests_with_quarantine(spark: SparkSession, folder: str) -> DataFrame
     )
 
 
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per kind, source file and outcome of the quarantine split, without publishing.
+
+    ``outcome`` is 'published', 'invalid' or 'repeated_key', as the
+    ``*_with_quarantine`` jobs would route each row.  Watching these shares
+    month over month shows when an extract's quality changes.
+    """
+    ex = Extracts(spark, folder)
+    parts = []
+    for kind, files, predicate, key in (
+        ("crime", ex.each_crime_file(), cleaning.valid_victim(), "dr_no"),
+        ("arrest", ex.each_arrest_file(), cleaning.valid_arrestee(), "report_id"),
+    ):
+        rows = cleaning.union_by_position(
+            *[df.withColumn("__file", F.lit(name)) for name, df in files]
+        )
+        routed = route_on_key(rows, predicate, key)
+        parts.append(
+            routed.groupBy(F.col("__file").alias("file"), F.col("__outcome").alias("outcome"))
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .select(F.lit(kind).alias("kind"), "file", "outcome", "rows")
+        )
+    return parts[0].unionByName(parts[1])
+
+
 def row_counts(tables: dict[str, DataFrame], label: str = "name") -> DataFrame:
     """One row per table: its name and row count, counted by Spark."""
     parts = [
@@ -240,6 +281,7 @@ def merge_new_arrest_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 # The jobs of this module, each a function (spark, folder) -> DataFrame.
 JOBS = (
+    "quarantine_summary",
     "clean_crimes",
     "clean_arrests",
     "clean_crimes_with_quarantine",
