@@ -1,7 +1,8 @@
 """Run one job from the command line.
 
-    spark-submit -m blotter neighborhood_safety /data/extracts --show 30
+    python -m blotter neighborhood_safety /data/extracts --show 30
     python -m blotter ratio_grid /data/extracts --write /data/out/ratio_grid
+    spark-submit --py-files blotter.zip blotter/__main__.py full_refresh /data/extracts
 
 The job reads the four extracts from the folder and either shows its first
 rows or writes its result as Parquet.  Tables that a job publishes go under
@@ -22,7 +23,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("folder", help="folder holding crime_2010, crime_2020, arrest_2010, arrest_2020")
     parser.add_argument("--output", help="root folder for published tables")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
-    parser.add_argument("--write", help="write the result as Parquet to this folder instead")
+    parser.add_argument("--write", help="write the result as Parquet to this new folder instead")
     args = parser.parse_args(argv)
 
     spark = build_session(f"blotter-{args.job}")
@@ -30,7 +31,7 @@ def main(argv: list[str] | None = None) -> None:
         spark.conf.set("blotter.output.dir", args.output)
     result = find_job(args.job)(spark, args.folder)
     if args.write:
-        result.write.mode("overwrite").parquet(args.write)
+        result.write.mode("errorifexists").parquet(args.write)
     else:
         result.show(args.show, truncate=False)
 

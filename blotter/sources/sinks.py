@@ -8,7 +8,9 @@ cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 every table is first written under a staging folder private to the run,
 and only when all of them are written (and their checks passed) are they
 moved into place.  A failed run leaves the previously published folders as
-they were; its own staging folder is removed.
+they were; its own staging folder is removed.  A replaced version is not
+deleted but moved to ``<root>/_replaced/<run>/<name>``, from where it can be
+restored; pruning old versions is left to the operator's retention policy.
 """
 
 from __future__ import annotations
@@ -72,6 +74,16 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
 
 
+def move_into_place(spark: SparkSession, src: str, dst: str) -> bool:
+    """Rename ``src`` to ``dst`` unless ``dst`` exists; True if this call moved it."""
+    fs, jsrc = _jpath(spark, src)
+    _, jdst = _jpath(spark, dst)
+    fs.mkdirs(jdst.getParent())
+    if fs.exists(jdst):
+        return False
+    return bool(fs.rename(jsrc, jdst))
+
+
 def _rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, jsrc = _jpath(spark, src)
     _, jdst = _jpath(spark, dst)
@@ -92,16 +104,17 @@ class Release:
     Use as a context manager: ``stage`` writes a table under
     ``<root>/_staging/<run>/<name>`` and returns it read back from there, so
     later steps read the written table instead of recomputing its lineage;
-    ``commit`` moves every staged table to ``<root>/<name>``, replacing the
-    earlier version.  Leaving the block with an exception, or without
-    ``commit``, removes the run's staging folder and publishes nothing.
+    ``commit`` moves every staged table to ``<root>/<name>`` and the earlier
+    version to ``<root>/_replaced/<run>/<name>``.  Leaving the block with an
+    exception, or without ``commit``, removes the run's staging folder and
+    publishes nothing.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        run = f"{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:12]}"
-        self.staging = f"{self.root}/_staging/{run}"
+        self.run = f"{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:12]}"
+        self.staging = f"{self.root}/_staging/{self.run}"
         self.staged: dict[str, str] = {}
         self.committed = False
 
@@ -123,7 +136,7 @@ class Release:
 
     def commit(self) -> dict[str, str]:
         """Move every staged table into place; returns name -> published path."""
-        replaced = f"{self.staging}/_replaced"
+        replaced = f"{self.root}/_replaced/{self.run}"
         published = {}
         for name, path in self.staged.items():
             target = self.target(name)

@@ -12,9 +12,11 @@ Two sink patterns are used:
 * Row sinks (valid rows, quarantine, arrest keys) use Spark's Parquet file
   sink, which commits each batch exactly once.
 * Aggregates run in update mode and write each batch's changed groups to a
-  folder of their own, ``batch_id=<n>``, replaced whole if the batch is
-  replayed; the current value of a group is the one from its latest batch.
-  Each batch therefore writes only the groups it changed.
+  folder of their own, ``batch_id=<n>``, written once: a batch is written to
+  an attempt folder and renamed into place, and a replayed batch whose
+  folder already exists is not written again.  The current value of a group
+  is the one from its latest batch, so each batch writes only the groups it
+  changed.
 
 Aggregation state grows with the number of groups (areas and descriptions,
 cells, report numbers); on a cluster, configure the RocksDB state store
@@ -25,6 +27,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 
@@ -36,7 +39,7 @@ from blotter.functions.numeric import round_half_up
 from blotter.operators import cleaning, quality
 from blotter.schemas import ARREST_FILES, CRIME_FILES
 from blotter.sources.extracts import extract_path
-from blotter.sources.sinks import is_directory, output_root, path_exists
+from blotter.sources.sinks import is_directory, move_into_place, output_root, path_exists
 
 alerts_log = logging.getLogger("blotter.alerts")
 
@@ -86,13 +89,20 @@ def file_sink(df: DataFrame, root: str, name: str) -> StreamingQuery:
 def update_log(df: DataFrame, root: str, name: str, after_batch=None) -> StreamingQuery:
     """Run an aggregate in update mode, writing each batch's changed groups.
 
-    Batch ``n`` goes to ``<root>/<name>/batch_id=<n>``; a replayed batch
-    replaces its own folder.  ``after_batch(batch, n)`` runs after the write.
+    Batch ``n`` goes to ``<root>/<name>/batch_id=<n>`` exactly once: it is
+    written under ``_attempts`` (ignored by readers) and renamed into place
+    only if no earlier attempt got there first.  A replayed batch recomputes
+    the same groups from the checkpointed state, so either copy is the same.
+    ``after_batch(batch, n)`` runs after the write.
     """
     path = f"{root}/{name}"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        target = f"{path}/batch_id={batch_id}"
+        if not path_exists(spark_of(batch), target):
+            attempt = f"{path}/_attempts/{batch_id}-{uuid.uuid4().hex[:12]}"
+            batch.write.mode("errorifexists").parquet(attempt)
+            move_into_place(spark_of(batch), attempt, target)
         if after_batch is not None:
             after_batch(batch, batch_id)
 
@@ -105,6 +115,10 @@ def update_log(df: DataFrame, root: str, name: str, after_batch=None) -> Streami
     )
 
 
+def spark_of(df: DataFrame) -> SparkSession:
+    return df.sparkSession
+
+
 def latest_groups(
     spark: SparkSession, root: str, name: str, keys: list[str], values: list[str], schema: str
 ) -> DataFrame:
@@ -224,7 +238,7 @@ def _alert(spark: SparkSession, root: str, rule: quality.Rule, observed: int, ba
     spark.createDataFrame(
         [(rule.rule, rule.column, rule.severity, observed, batch_id)],
         "rule string, column_name string, severity string, observed bigint, batch_id bigint",
-    ).write.mode("overwrite").parquet(path)
+    ).write.mode("errorifexists").parquet(path)
 
 
 def streaming_arrest_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,6 +50,9 @@ def test_full_refresh_counts_match_the_jobs_and_reruns_are_identical(spark, uniq
     after = {n: snapshot(spark, f"{output_dir}/{n}") for n in before}
     assert before == after
     assert not os.listdir(f"{output_dir}/_staging")
+    archived = os.listdir(f"{output_dir}/_replaced")
+    assert len(archived) == 1
+    assert snapshot(spark, f"{output_dir}/_replaced/{archived[0]}/neighborhood_safety") == before["neighborhood_safety"]
 
 
 def test_failed_refresh_keeps_previous_outputs(spark, unique_folder, output_dir, write_extracts):
