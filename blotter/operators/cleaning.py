@@ -51,6 +51,18 @@ def normalize_headers(df: DataFrame) -> DataFrame:
     return df.toDF(*renamed)
 
 
+def exclude_columns(df: DataFrame, *names: str) -> DataFrame:
+    """Every column except ``names``, in order.
+
+    Unlike ``DataFrame.drop``, which ignores names it does not know, a name
+    missing from ``df`` raises, so a renamed header cannot slip through.
+    """
+    missing = [n for n in names if n not in df.columns]
+    if missing:
+        raise ValueError(f"cannot exclude unknown columns: {missing}")
+    return df.select(*[quoted(c) for c in df.columns if c not in names])
+
+
 def union_by_position(first: DataFrame, *others: DataFrame) -> DataFrame:
     """Stack tables matching columns by position, keeping every row.
 

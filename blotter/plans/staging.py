@@ -79,12 +79,12 @@ def append_crime_extract(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_arrest_rows(arrests: DataFrame) -> DataFrame:
     """Raw arrest rows with their date and time texts folded into two timestamps."""
-    kept = [cleaning.quoted(c) for c in arrests.columns if c not in ARREST_TIME_TEXTS]
-    return arrests.select(
-        *kept,
+    stamped = arrests.select(
+        "*",
         cleaning.arrest_time().alias("ArrestDateTime"),
         cleaning.booking_time().alias("BookingDateTime"),
     )
+    return cleaning.exclude_columns(stamped, *ARREST_TIME_TEXTS)
 
 
 def load_arrest_extract(spark: SparkSession, folder: str) -> DataFrame:

@@ -62,6 +62,13 @@ def test_headers_colliding_after_deleting_spaces_fail(spark):
         cleaning.normalize_headers(df)
 
 
+def test_excluding_an_unknown_column_fails(spark):
+    df = spark.createDataFrame([(1, 2)], "x int, y int")
+    assert cleaning.exclude_columns(df, "y").columns == ["x"]
+    with pytest.raises(ValueError, match="unknown columns"):
+        cleaning.exclude_columns(df, "z")
+
+
 def test_wrong_column_count_is_refused(spark):
     a = spark.createDataFrame([(1, 2)], "x int, y int")
     b = spark.createDataFrame([(1,)], "x int")
