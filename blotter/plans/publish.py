@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators import cleaning, geo, linking, metrics
-from blotter.plans.grid import arrest_points, crime_points
 from blotter.schemas import ARREST_FILES
 from blotter.sources.extracts import Extracts
 from blotter.sources.sinks import Release, output_root, replace_table
@@ -223,12 +222,19 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     with Release(spark, output_root(spark)) as release:
         core = _stage_core(release, ex)
         crimes, arrests = core["crime"], core["arrest"]
+        # The grid rounds the extracts' double coordinates (the published
+        # crime table keeps them as float), so it reads the valid raw rows;
+        # the point layers are column subsets of the staged tables.
         valid_crimes = cleaning.valid_crimes(ex.crimes())
         valid_arrests = cleaning.valid_arrests(ex.arrests())
         grid = release.stage("ratio_grid", geo.ratio_grid(valid_crimes, valid_arrests))
+        crime_layer = geo.geocoded(crimes).select("lat", "lon", "crm_cd_desc", "DATETIMEOCC")
+        arrest_layer = geo.geocoded(arrests).select(
+            "lat", "lon", "charge_group_description", "ArrestDateTime"
+        )
         outputs = {
-            "crime_heat_layer": release.stage("crime_heat_layer", crime_points(valid_crimes)),
-            "arrest_heat_layer": release.stage("arrest_heat_layer", arrest_points(valid_arrests)),
+            "crime_heat_layer": release.stage("crime_heat_layer", crime_layer),
+            "arrest_heat_layer": release.stage("arrest_heat_layer", arrest_layer),
             "ratio_heat_layer": release.stage(
                 "ratio_heat_layer", grid.select("lat", "lon", "normalized_ratio")
             ),

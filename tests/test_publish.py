@@ -41,6 +41,10 @@ def test_full_refresh_counts_match_the_jobs_and_reruns_are_identical(spark, uniq
     assert counts["clean_crimes"] == cleaning.valid_crimes(Extracts(spark, unique_folder).crimes()).count()
     assert counts["was_arrested"] == scorecard.was_arrested(spark, unique_folder).count()
     assert counts["ratio_heat_layer"] == grid.ratio_heat_layer(spark, unique_folder).count()
+    layer = spark.read.parquet(f"{output_dir}/crime_heat_layer")
+    assert as_multiset(layer.collect()) == as_multiset(grid.crime_heat_layer(spark, unique_folder).collect())
+    layer = spark.read.parquet(f"{output_dir}/arrest_heat_layer")
+    assert as_multiset(layer.collect()) == as_multiset(grid.arrest_heat_layer(spark, unique_folder).collect())
     assert counts["hotspot_labels"] == 10
     assert counts["parquet_export"] == 3
     crime = spark.read.parquet(f"{output_dir}/crime")
