@@ -1,7 +1,7 @@
 """Streaming jobs over extract rows arriving as files.
 
-Each job reads the extracts as a file stream (one file per micro-batch by
-default), runs until every available file is processed
+Each job reads the extracts as a file stream (at most ``FILES_PER_BATCH``
+new files per source and micro-batch), runs until every available file is processed
 (``trigger(availableNow=True)``) and returns its final result read from the
 sink.  Progress lives in checkpoints under
 ``<output>/streams/<job>/<input tag>``, so calling a job again, or restarting
@@ -43,7 +43,10 @@ from blotter.sources.sinks import is_directory, move_into_place, output_root, pa
 
 alerts_log = logging.getLogger("blotter.alerts")
 
-FILES_PER_BATCH = 1
+# Upper bound on new files per source in one micro-batch: large enough that
+# a backlog of thousands of files takes few batches, small enough that one
+# batch's state update and sink files stay bounded.
+FILES_PER_BATCH = 256
 
 
 def stream_extract(
