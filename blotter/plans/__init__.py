@@ -2,7 +2,7 @@
 
 Several jobs ship with a DuckDB statement of their result over the raw
 extracts (``<job>.sql`` beside the modules), used by the test suite as an
-independent check of the Spark plan.  ``reference_sql(name)`` returns it.
+independent check of the Spark plan.  ``duckdb_sql(name)`` returns it.
 """
 
 from __future__ import annotations
@@ -10,12 +10,12 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def duckdb_sql(name: str) -> str:
     """The DuckDB statement of job ``name``'s result over the raw extract views."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
+def duckdb_sql_names() -> list[str]:
     """Names of the jobs that have a DuckDB statement."""
     return sorted(
         p.name[: -len(".sql")]

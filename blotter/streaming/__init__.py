@@ -12,12 +12,12 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def duckdb_sql(name: str) -> str:
     """The DuckDB statement of streaming job ``name``'s final result."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
+def duckdb_sql_names() -> list[str]:
     """Names of the streaming jobs that have a DuckDB statement."""
     return sorted(
         p.name[: -len(".sql")]

@@ -32,8 +32,8 @@ def job(name: str):
 
 
 def statements() -> list[tuple[str, str]]:
-    out = [(n, plans.reference_sql(n)) for n in plans.reference_sql_names()]
-    out += [(n, streaming.reference_sql(n)) for n in streaming.reference_sql_names()]
+    out = [(n, plans.duckdb_sql(n)) for n in plans.duckdb_sql_names()]
+    out += [(n, streaming.duckdb_sql(n)) for n in streaming.duckdb_sql_names()]
     return out
 
 
