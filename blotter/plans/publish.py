@@ -253,36 +253,51 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return counts.unionByName(exported)
 
 
+def merge_arrest_flags(spark: SparkSession, root: str, table: str, arrests: DataFrame) -> DataFrame:
+    """Merge arrests into the flagged crime table ``<root>/<table>``.
+
+    Crimes whose number is the report ID of one of ``arrests`` get
+    ``wasArrested`` set; flags never turn false and other rows keep their
+    values.  The table and a ``<table>_changes`` table (one row per report
+    number whose flag turned true, with its crime rows) are written in one
+    release.  Merging the same arrests again finds nothing to change.
+    Returns the changes.
+    """
+    before = spark.read.parquet(f"{root}/{table}")
+    hits = linking.arrest_keys(arrests)
+    merged = before.join(hits, F.col("dr_no") == F.col("__arrest_key"), "left")
+    hit = F.col("__arrest_hit").isNotNull()
+    changes = (
+        merged.where(~F.col("wasArrested") & hit)
+        .groupBy("dr_no")
+        .agg(F.count(F.lit(1)).alias("crime_rows"))
+    )
+    updated = merged.withColumn("wasArrested", F.col("wasArrested") | hit).drop(
+        "__arrest_key", "__arrest_hit"
+    )
+    with Release(spark, root) as release:
+        release.stage(f"{table}_changes", changes)
+        release.stage(table, updated)
+        published = release.commit()
+    return spark.read.parquet(published[f"{table}_changes"])
+
+
 def merge_new_arrest_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the current arrest extract into the crime flags; report newly flagged crimes.
 
-    The flagged crime table is first built from the older arrest extract,
-    then the current extract's valid report IDs set ``wasArrested`` on the
-    crimes they match; flags never turn false and unmatched rows keep their
-    values, so merging the same extract again changes nothing.  Returns one
-    row per report number whose flag turned true, with its valid crime rows.
+    The flagged crime table (valid crimes with ``wasArrested``) is first
+    built from the older arrest extract's valid arrests, then the current
+    extract's valid arrests are merged into it with ``merge_arrest_flags``.
+    Returns one row per report number whose flag turned true, with its valid
+    crime rows.
     """
     ex = Extracts(spark, folder)
     root = output_root(spark)
     crimes = cleaning.valid_crimes(ex.crimes())
     older = cleaning.valid_arrests(ex.read(ARREST_FILES[0])).select("report_id")
-    before = replace_table(spark, linking.flag_arrested(crimes, older), root, "flagged_crime")
+    replace_table(spark, linking.flag_arrested(crimes, older), root, "flagged_crime")
     newer = cleaning.valid_arrests(ex.read(ARREST_FILES[1])).select("report_id")
-    hits = linking.arrest_keys(newer)
-    merged = before.join(hits, F.col("dr_no") == F.col("__arrest_key"), "left").withColumn(
-        "__turned", ~F.col("wasArrested") & F.col("__arrest_hit").isNotNull()
-    )
-    changes = merged.where(F.col("__turned")).groupBy("dr_no").agg(
-        F.count(F.lit(1)).alias("crime_rows")
-    )
-    with Release(spark, root) as release:
-        changes = release.stage("flag_changes", changes)
-        updated = merged.withColumn(
-            "wasArrested", F.col("wasArrested") | F.col("__arrest_hit").isNotNull()
-        ).drop("__arrest_key", "__arrest_hit", "__turned")
-        release.stage("flagged_crime", updated)
-        published = release.commit()
-    return spark.read.parquet(published["flag_changes"])
+    return merge_arrest_flags(spark, root, "flagged_crime", newer)
 
 
 # The jobs of this module, each a function (spark, folder) -> DataFrame.

@@ -102,6 +102,11 @@ def test_merge_of_the_same_extract_is_a_no_op(spark, data_dir, output_dir):
     flagged = spark.read.parquet(f"{output_dir}/flagged_crime")
     expected = scorecard.was_arrested(spark, folder)
     assert as_multiset(flagged.select("dr_no", "wasArrested").collect()) == as_multiset(expected.collect())
+    before = snapshot(spark, f"{output_dir}/flagged_crime")
+    newer = cleaning.valid_arrests(Extracts(spark, folder).read("arrest_2020"))
+    again = publish.merge_arrest_flags(spark, output_dir, "flagged_crime", newer)
+    assert again.count() == 0
+    assert snapshot(spark, f"{output_dir}/flagged_crime") == before
 
 
 def test_append_keeps_positions_and_repeats(spark, write_extracts, output_dir):
