@@ -67,10 +67,16 @@ def stream_kind(spark: SparkSession, folder: str, names: Sequence[str]) -> DataF
     return cleaning.union_by_position(*[stream_extract(spark, folder, n) for n in names])
 
 
+# Version of the sink and state layout; a change to a job's sinks or
+# aggregation state gets a new number, so that a job never resumes from
+# checkpoints written by an incompatible layout.
+STATE_LAYOUT = 1
+
+
 def stream_root(spark: SparkSession, job: str, folder: str) -> str:
     """Sinks and checkpoints of ``job`` for the extracts in ``folder``."""
     tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
-    return f"{output_root(spark)}/streams/{job}/{tag}"
+    return f"{output_root(spark)}/streams/v{STATE_LAYOUT}/{job}/{tag}"
 
 
 def _finish(*queries: StreamingQuery) -> None:
