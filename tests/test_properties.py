@@ -57,3 +57,17 @@ def test_clock_times_round_trip(spark, hour, minute, padded):
     df = spark.createDataFrame([("2020-03-08", text)], "d string, t string")
     stamp = df.select(wall_clock_timestamp("d", "t")).first()[0]
     assert stamp == dt.datetime(2020, 3, 8, hour, minute)
+
+
+@FEW
+@given(st.lists(st.tuples(st.one_of(st.none(), st.integers(1, 6)), ages, sexes), min_size=1, max_size=30))
+def test_routing_gives_each_row_one_outcome(spark, rows):
+    from blotter.plans.publish import route_on_key
+
+    crimes = crime_rows(spark, [dict(dr_no=k, vict_age=a, vict_sex=s) for k, a, s in rows])
+    routed = route_on_key(crimes, cleaning.valid_victim(), "dr_no").collect()
+    assert len(routed) == len(rows)
+    valid = [k for k, a, s in rows if a is not None and 0 <= a <= 120 and s in ("M", "F")]
+    published = [r.dr_no for r in routed if r["__outcome"] == "published"]
+    assert sorted(published) == sorted(k for k in valid if k is not None and valid.count(k) == 1)
+    assert sum(r["__outcome"] == "invalid" for r in routed) == len(rows) - len(valid)
