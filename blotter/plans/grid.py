@@ -17,31 +17,34 @@ from blotter.sources.extracts import Extracts
 TOP_CELLS = 5
 
 
-def _valid(ex: Extracts) -> tuple[DataFrame, DataFrame]:
-    return cleaning.valid_crimes(ex.crimes()), cleaning.valid_arrests(ex.arrests())
+def _crimes(ex: Extracts) -> DataFrame:
+    return cleaning.valid_crimes(ex.crimes())
+
+
+def _arrests(ex: Extracts) -> DataFrame:
+    return cleaning.valid_arrests(ex.arrests())
 
 
 def grid_from(ex: Extracts) -> DataFrame:
-    crimes, arrests = _valid(ex)
-    return geo.ratio_grid(crimes, arrests)
+    return geo.ratio_grid(_crimes(ex), _arrests(ex))
 
 
 def crime_cell_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Geocoded valid crimes per area name and coordinates rounded to four decimals."""
-    crimes, _ = _valid(Extracts(spark, folder))
-    return geo.cell_counts(crimes, "crimes")
+    return geo.cell_counts(_crimes(Extracts(spark, folder)), "crimes")
 
 
 def arrest_cell_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Geocoded valid arrests per area name and coordinates rounded to four decimals."""
-    _, arrests = _valid(Extracts(spark, folder))
-    return geo.cell_counts(arrests, "arrests")
+    return geo.cell_counts(_arrests(Extracts(spark, folder)), "arrests")
 
 
 def cell_outer_join(spark: SparkSession, folder: str) -> DataFrame:
     """Crime and arrest cell counts joined on area and coordinates, one-sided cells kept."""
-    crimes, arrests = _valid(Extracts(spark, folder))
-    return geo.join_cells(geo.cell_counts(crimes, "crimes"), geo.cell_counts(arrests, "arrests"))
+    ex = Extracts(spark, folder)
+    return geo.join_cells(
+        geo.cell_counts(_crimes(ex), "crimes"), geo.cell_counts(_arrests(ex), "arrests")
+    )
 
 
 def ratio_grid(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,26 +91,22 @@ def arrest_points(arrests: DataFrame) -> DataFrame:
 
 def crime_heat_layer(spark: SparkSession, folder: str) -> DataFrame:
     """Points of every geocoded valid crime, the data of the crime heat map."""
-    crimes, _ = _valid(Extracts(spark, folder))
-    return crime_points(crimes)
+    return crime_points(_crimes(Extracts(spark, folder)))
 
 
 def arrest_heat_layer(spark: SparkSession, folder: str) -> DataFrame:
     """Points of every geocoded valid arrest, the data of the arrest heat map."""
-    _, arrests = _valid(Extracts(spark, folder))
-    return arrest_points(arrests)
+    return arrest_points(_arrests(Extracts(spark, folder)))
 
 
 def crime_heat_bins(spark: SparkSession, folder: str) -> DataFrame:
     """The crime heat layer as one weighted point per rounded spot."""
-    crimes, _ = _valid(Extracts(spark, folder))
-    return geo.heat_bins(crimes)
+    return geo.heat_bins(_crimes(Extracts(spark, folder)))
 
 
 def arrest_heat_bins(spark: SparkSession, folder: str) -> DataFrame:
     """The arrest heat layer as one weighted point per rounded spot."""
-    _, arrests = _valid(Extracts(spark, folder))
-    return geo.heat_bins(arrests)
+    return geo.heat_bins(_arrests(Extracts(spark, folder)))
 
 
 # The jobs of this module, each a function (spark, folder) -> DataFrame.

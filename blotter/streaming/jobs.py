@@ -142,6 +142,34 @@ def latest_groups(
     return latest.select(*keys, *[F.col(f"__v.{v}").alias(v) for v in values])
 
 
+def compact_update_log(spark: SparkSession, root: str, name: str, keys: list[str]) -> int:
+    """Fold an update log into one folder holding each group's current row.
+
+    Run while the stream is stopped.  The current rows are written under
+    ``_attempts``; every batch folder is then moved (not deleted) to
+    ``<root>/_compacted/<name>/<run>/``, and the snapshot takes the place of
+    the latest batch, so readers and the resumed stream see the same state.
+    Returns the number of batch folders folded.
+    """
+    path = f"{root}/{name}"
+    if not path_exists(spark, path):
+        return 0
+    log = spark.read.parquet(path)
+    batches = sorted(r[0] for r in log.select("batch_id").distinct().collect())
+    if len(batches) < 2:
+        return 0
+    values = [c for c in log.columns if c not in keys and c != "batch_id"]
+    current = latest_groups(spark, root, name, keys, values, "")
+    run = uuid.uuid4().hex[:12]
+    snapshot = f"{path}/_attempts/compact-{run}"
+    current.write.mode("errorifexists").parquet(snapshot)
+    archive = f"{root}/_compacted/{name}/{run}"
+    for batch in batches:
+        move_into_place(spark, f"{path}/batch_id={batch}", f"{archive}/batch_id={batch}")
+    move_into_place(spark, snapshot, f"{path}/batch_id={batches[-1]}")
+    return len(batches)
+
+
 def _valid_crime_stream(spark: SparkSession, folder: str) -> DataFrame:
     return stream_kind(spark, folder, CRIME_FILES).where(cleaning.valid_victim())
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 
 from blotter.operators import cleaning
-from blotter.plans import scorecard
+from blotter.plans import grid, scorecard
 from blotter.sources.extracts import Extracts
 from blotter.streaming import jobs
 from helpers import as_multiset
@@ -47,3 +47,19 @@ def test_arrest_quality_alerts_once_per_failed_error_rule(spark, data_dir, outpu
     failed = {k for k, r in report.items() if not r.passed}
     alerts = spark.read.parquet(f"{jobs.stream_root(spark, 'arrest_quality', folder)}/alerts/*")
     assert {(r.rule, r.column_name) for r in alerts.collect()} == failed
+
+
+def test_compacting_cell_counts_keeps_the_state(spark, data_dir, output_dir):
+    source = Extracts(spark, f"{data_dir}/sf0.001")
+    folder = tempfile.mkdtemp(prefix="blotter-test-stream-")
+    source.read("crime_2010").coalesce(1).write.parquet(f"{folder}/crime_2010.parquet")
+    first, second = source.read("crime_2020").randomSplit([0.5, 0.5], seed=3)
+    first.coalesce(1).write.parquet(f"{folder}/crime_2020.parquet")
+    jobs.streaming_cell_counts(spark, folder)
+    second.coalesce(1).write.mode("append").parquet(f"{folder}/crime_2020.parquet")
+    before = as_multiset(jobs.streaming_cell_counts(spark, folder).collect())
+    root = jobs.stream_root(spark, "cell_counts", folder)
+    assert jobs.compact_update_log(spark, root, "cells", ["area", "lat", "lon"]) == 2
+    assert as_multiset(jobs.streaming_cell_counts(spark, folder).collect()) == before
+    assert spark.read.parquet(f"{root}/cells").select("batch_id").distinct().count() == 1
+    assert before == as_multiset(grid.crime_cell_counts(spark, folder).collect())
