@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.datetime import clock_time_class, date_from_text, date_layout
 from blotter.operators import cleaning
+from blotter.operators.duplicates import distinct_rows
 from blotter.operators.quality import (
     ARREST_RULES,
     CRIME_RULES,
@@ -294,33 +295,37 @@ def time_text_profile(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Per file: rows, distinct rows, repeated rows and key values on several rows.
 
-    Rows are grouped on all columns once (NULLs equal); those groups are then
-    grouped by key, and one final aggregate reads every figure off the key
-    groups, so each file is shuffled once on its full rows and once on keys.
+    Distinct rows are counted exactly by ``operators.duplicates.distinct_rows``,
+    which shuffles a row hash rather than whole rows; repeated keys come from
+    a count per key.  Both are single-row results, summed per file.
     """
     parts = []
     for name, kind, df in _files(Extracts(spark, folder)):
-        key = KEYS[kind]
-        groups = df.groupBy(*[cleaning.quoted(c) for c in df.columns]).agg(
-            F.count(F.lit(1)).alias("__n")
+        counted = distinct_rows(df).select(
+            F.lit(name).alias("file"), "rows", "distinct_rows",
+            F.lit(0).cast("long").alias("repeated_keys"),
         )
-        per_key = groups.groupBy(key).agg(
-            F.sum("__n").alias("__rows"), F.count(F.lit(1)).alias("__versions")
-        )
-        totals = per_key.agg(
-            F.lit(name).alias("file"),
-            F.coalesce(F.sum("__rows"), F.lit(0)).cast("long").alias("rows"),
-            F.coalesce(F.sum("__versions"), F.lit(0)).cast("long").alias("distinct_rows"),
-            F.count_if(F.col("__rows") > 1).alias("repeated_keys"),
-        )
-        parts.append(
-            totals.select(
-                "file", "rows", "distinct_rows",
-                (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"),
-                "repeated_keys",
+        keys = (
+            df.groupBy(KEYS[kind])
+            .agg(F.count(F.lit(1)).alias("__k"))
+            .agg(
+                F.lit(name).alias("file"),
+                F.lit(0).cast("long").alias("rows"),
+                F.lit(0).cast("long").alias("distinct_rows"),
+                F.count_if(F.col("__k") > 1).alias("repeated_keys"),
             )
         )
-    return _union(parts)
+        parts += [counted, keys]
+    totals = _union(parts).groupBy("file").agg(
+        F.sum("rows").cast("long").alias("rows"),
+        F.sum("distinct_rows").cast("long").alias("distinct_rows"),
+        F.sum("repeated_keys").cast("long").alias("repeated_keys"),
+    )
+    return totals.select(
+        "file", "rows", "distinct_rows",
+        (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"),
+        "repeated_keys",
+    )
 
 
 def extract_overlap(spark: SparkSession, folder: str) -> DataFrame:

@@ -190,3 +190,14 @@ def test_header_alignment_of_the_extracts(spark, data_dir):
     rows = checks.header_alignment(spark, f"{data_dir}/sf0.001").collect()
     assert len(rows) == 28 + 25
     assert all(r.same_after_normalizing and r.exact for r in rows)
+
+
+def test_distinct_rows_is_exact_on_both_paths(spark):
+    from blotter.operators.duplicates import distinct_rows
+
+    # (1, NULL) and (NULL, 1) share a hash, since the hash skips NULLs.
+    rows = [(1, None), (None, 1), (1, None), (2, 2), (2, 2), (2, 2), (None, None), (3, 4)]
+    df = spark.createDataFrame(rows, "a int, b int")
+    for bound in (0, 1000):
+        got = distinct_rows(df, max_broadcast=bound).first()
+        assert (got.rows, got.distinct_rows) == (8, 5)
