@@ -3,10 +3,13 @@
 An arrest report carries the number of the incident it follows up, so a
 crime counts as cleared when some valid arrest has ``report_id = dr_no``,
 whatever its area or date.  The arrest side is reduced to its distinct
-report numbers before the join: the join then keeps the crime row count,
-and the distinct step leaves the arrest side hash-partitioned on the key,
-so only the crime side is shuffled for the join.  Spark broadcasts the key
-set instead when its measured size is under the broadcast threshold.
+report numbers before the join, so the join keeps the crime row count.
+
+Key sets are joined with ``bounded_broadcast``: the set is counted first
+and broadcast only when it has at most a fixed number of rows, so the large
+side is never shuffled for a key set that fits in memory.  A larger set is
+joined by shuffle, and the distinct step has already hash-partitioned it on
+the key.
 """
 
 from __future__ import annotations
@@ -17,6 +20,21 @@ from pyspark.sql import functions as F
 _HIT = "__arrest_hit"
 _KEY = "__arrest_key"
 
+# Largest key set broadcast to the join: 4M report numbers, about 32 MB of
+# longs before the hash table's overhead.
+MAX_BROADCAST_KEYS = 4_000_000
+
+
+def bounded_broadcast(keys: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """``keys`` marked for broadcast when counting shows at most ``max_rows`` rows.
+
+    The count is a proof of size taken before planning the join; a larger
+    set is returned unmarked and joined by shuffle.  ``max_rows`` defaults to
+    ``MAX_BROADCAST_KEYS``.
+    """
+    limit = MAX_BROADCAST_KEYS if max_rows is None else max_rows
+    return F.broadcast(keys) if keys.count() <= limit else keys
+
 
 def arrest_keys(arrests: DataFrame, key: str = "report_id") -> DataFrame:
     """Distinct non-NULL report numbers of ``arrests``, as ``__arrest_key``."""
@@ -39,7 +57,7 @@ def flag_arrested(
 
     The flag is never NULL and the row count does not change.
     """
-    keys = arrest_keys(arrests, arrest_key)
+    keys = bounded_broadcast(arrest_keys(arrests, arrest_key))
     return (
         crimes.join(keys, F.col(crime_key) == F.col(_KEY), "left")
         .withColumn(flag, F.col(_HIT).isNotNull())

@@ -83,7 +83,7 @@ def route_on_key(rows: DataFrame, predicate, key: str) -> DataFrame:
     all rows.
     """
     kept = cleaning.is_kept(predicate)
-    repeated = (
+    repeated = linking.bounded_broadcast(
         cleaning.key_violations(rows.where(kept).select(key), key)
         .select(F.col(key).alias("__rk"))
         .withColumn("__repeated", F.lit(True))
@@ -264,7 +264,7 @@ def merge_arrest_flags(spark: SparkSession, root: str, table: str, arrests: Data
     Returns the changes.
     """
     before = spark.read.parquet(f"{root}/{table}")
-    hits = linking.arrest_keys(arrests)
+    hits = linking.bounded_broadcast(linking.arrest_keys(arrests))
     merged = before.join(hits, F.col("dr_no") == F.col("__arrest_key"), "left")
     hit = F.col("__arrest_hit").isNotNull()
     changes = (

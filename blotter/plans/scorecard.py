@@ -159,8 +159,8 @@ def arrest_match_rate(spark: SparkSession, folder: str) -> DataFrame:
     ex = Extracts(spark, folder)
     crimes = cleaning.valid_crimes(ex.crimes())
     numbers = crimes.select(F.col("dr_no").alias("__key")).distinct()
-    numbers = numbers.withColumn("__matched", F.lit(True))
-    placed = (
+    numbers = linking.bounded_broadcast(numbers.withColumn("__matched", F.lit(True)))
+    placed = linking.bounded_broadcast(
         crimes.where(F.col("area_name").isNotNull())
         .select(F.col("dr_no").alias("__pkey"), F.col("area_name").alias("__parea"))
         .distinct()

@@ -71,3 +71,20 @@ def test_routing_gives_each_row_one_outcome(spark, rows):
     published = [r.dr_no for r in routed if r["__outcome"] == "published"]
     assert sorted(published) == sorted(k for k in valid if k is not None and valid.count(k) == 1)
     assert sum(r["__outcome"] == "invalid" for r in routed) == len(rows) - len(valid)
+
+
+def test_key_joins_give_the_same_rows_without_broadcast(spark, data_dir, output_dir, monkeypatch):
+    from blotter.operators import linking
+    from blotter.plans import publish, scorecard
+    from helpers import as_multiset
+
+    folder = f"{data_dir}/odd"
+    broadcast = as_multiset(scorecard.was_arrested(spark, folder).collect())
+    summary = as_multiset(publish.quarantine_summary(spark, folder).collect())
+    monkeypatch.setattr(linking, "MAX_BROADCAST_KEYS", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert as_multiset(scorecard.was_arrested(spark, folder).collect()) == broadcast
+        assert as_multiset(publish.quarantine_summary(spark, folder).collect()) == summary
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
