@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.datetime import clock_time_class, date_from_text, date_layout
-from blotter.operators import cleaning
+from blotter.operators import cleaning, linking
 from blotter.operators.duplicates import distinct_rows
 from blotter.operators.quality import (
     ARREST_RULES,
@@ -337,7 +337,9 @@ def extract_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """
     ex = Extracts(spark, folder)
     (old_name, old), (new_name, new) = ex.each_crime_file()
-    both = old.select("dr_no").intersect(new.select("dr_no")).where(F.col("dr_no").isNotNull())
+    both = linking.bounded_broadcast(
+        old.select("dr_no").intersect(new.select("dr_no")).where(F.col("dr_no").isNotNull())
+    )
     tagged = cleaning.union_by_position(
         old.join(both, "dr_no", "left_semi").withColumn("__old", F.lit(1)),
         new.join(both, "dr_no", "left_semi").withColumn("__old", F.lit(0)),

@@ -226,7 +226,7 @@ def crime_arrest_pairs(spark: SparkSession, folder: str) -> DataFrame:
         F.col("area_name").alias("arrest_area"),
         cleaning.arrest_time().alias("ArrestDateTime"),
     )
-    pairs = linking.matched_pairs(crimes, arrests)
+    pairs = linking.matched_pairs(crimes, linking.bounded_broadcast(arrests))
     lag = hours_between(F.col("DATETIMEOCC"), F.col("ArrestDateTime"))
     return pairs.select(
         "dr_no",

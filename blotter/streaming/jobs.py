@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.functions.numeric import round_half_up
-from blotter.operators import cleaning, quality
+from blotter.operators import cleaning, linking, quality
 from blotter.schemas import ARREST_FILES, CRIME_FILES
 from blotter.sources.extracts import extract_path
 from blotter.sources.sinks import is_directory, move_into_place, output_root, path_exists
@@ -255,9 +255,11 @@ def streaming_arrest_flags(spark: SparkSession, folder: str) -> DataFrame:
     )
     _finish(file_sink(crimes, root, "crime_rows"), file_sink(updates, root, "flag_updates"))
     rows = spark.read.parquet(f"{root}/crime_rows")
-    flags = spark.read.parquet(f"{root}/flag_updates").select(
-        F.col("dr_no").alias("__key"), "wasArrested"
-    ).distinct()
+    flags = linking.bounded_broadcast(
+        spark.read.parquet(f"{root}/flag_updates")
+        .select(F.col("dr_no").alias("__key"), "wasArrested")
+        .distinct()
+    )
     return rows.join(flags, F.col("dr_no") == F.col("__key"), "left").select(
         "dr_no", F.coalesce(F.col("wasArrested"), F.lit(False)).alias("wasArrested")
     )
