@@ -9,10 +9,11 @@ costs no more shuffle than a quiet one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.numeric import round_half_up
+from blotter.operators.ranking import with_rank
 
 # Weights and scale of the safety score.
 ARREST_WEIGHT = 0.4
@@ -118,8 +119,7 @@ def rank_by_safety(card: DataFrame) -> DataFrame:
     """Scorecard rows ranked by safety score, highest first.
 
     Ties go by area name ascending with the NULL name last, then by the
-    remaining columns, so the order is total.  The scorecard holds one row
-    per area name, a short list, so one ordered window over it is cheap.
+    remaining columns, so the order is total.
     """
     order = [
         F.col("safety_score").desc_nulls_last(),
@@ -127,8 +127,4 @@ def rank_by_safety(card: DataFrame) -> DataFrame:
         F.col("total_crimes").asc_nulls_last(),
         F.col("total_arrests").asc_nulls_last(),
     ]
-    return card.select(
-        F.row_number().over(Window.orderBy(*order)).alias("rank"),
-        "neighborhood",
-        "safety_score",
-    )
+    return with_rank(card, order).select("rank", "neighborhood", "safety_score")

@@ -88,3 +88,14 @@ def test_key_joins_give_the_same_rows_without_broadcast(spark, data_dir, output_
         assert as_multiset(publish.quarantine_summary(spark, folder).collect()) == summary
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@FEW
+@given(st.lists(st.integers(-50, 50), min_size=1, max_size=60), st.integers(1, 7))
+def test_global_rank_matches_sorted_positions(spark, values, parts):
+    from blotter.operators.ranking import with_rank
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v int").repartition(parts)
+    ranked = with_rank(df, [F.col("v").desc(), F.col("i").asc()]).collect()
+    expected = sorted(range(len(values)), key=lambda i: (-values[i], i))
+    assert sorted((r["rank"], r.i) for r in ranked) == [(pos + 1, i) for pos, i in enumerate(expected)]
