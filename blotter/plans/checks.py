@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.datetime import clock_time_class, date_from_text, date_layout
 from blotter.operators import cleaning, linking
-from blotter.operators.duplicates import distinct_rows
+from blotter.operators.duplicates import distinct_rows_by_table
 from blotter.operators.quality import (
     ARREST_RULES,
     CRIME_RULES,
@@ -295,17 +295,18 @@ def time_text_profile(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Per file: rows, distinct rows, repeated rows and key values on several rows.
 
-    Distinct rows are counted exactly by ``operators.duplicates.distinct_rows``,
-    which shuffles a row hash rather than whole rows; repeated keys come from
-    a count per key.  Both are single-row results, summed per file.
+    Distinct rows are counted exactly by
+    ``operators.duplicates.distinct_rows_by_table``, which shuffles row
+    hashes rather than whole rows; repeated keys come from a count per key.
     """
-    parts = []
-    for name, kind, df in _files(Extracts(spark, folder)):
-        counted = distinct_rows(df).select(
-            F.lit(name).alias("file"), "rows", "distinct_rows",
-            F.lit(0).cast("long").alias("repeated_keys"),
-        )
-        keys = (
+    files = _files(Extracts(spark, folder))
+    counted = distinct_rows_by_table({name: df for name, _, df in files}).select(
+        F.col("table").alias("file"), "rows", "distinct_rows",
+        F.lit(0).cast("long").alias("repeated_keys"),
+    )
+    parts = [counted]
+    for name, kind, df in files:
+        parts.append(
             df.groupBy(KEYS[kind])
             .agg(F.count(F.lit(1)).alias("__k"))
             .agg(
@@ -315,7 +316,6 @@ def duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
                 F.count_if(F.col("__k") > 1).alias("repeated_keys"),
             )
         )
-        parts += [counted, keys]
     totals = _union(parts).groupBy("file").agg(
         F.sum("rows").cast("long").alias("rows"),
         F.sum("distinct_rows").cast("long").alias("distinct_rows"),

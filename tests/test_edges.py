@@ -201,3 +201,5 @@ def test_distinct_rows_is_exact_on_both_paths(spark):
     for bound in (0, 1000):
         got = distinct_rows(df, max_broadcast=bound).first()
         assert (got.rows, got.distinct_rows) == (8, 5)
+        empty = distinct_rows(df.limit(0), max_broadcast=bound).first()
+        assert (empty.rows, empty.distinct_rows) == (0, 0)
