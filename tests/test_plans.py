@@ -41,3 +41,13 @@ def test_rule_set_scans_the_table_twice(spark, data_dir):
     raw = Extracts(spark, f"{data_dir}/sf0.001").read("crime_2010")
     report = quality.quality_report(raw, quality.CRIME_RULES)
     assert plan_text(report).count("FileScan parquet") == 2
+
+
+def test_key_set_joins_broadcast_the_key_set(spark, data_dir):
+    # Turn off size-based broadcasting so only the counted bound can choose it.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(scorecard.was_arrested(spark, f"{data_dir}/sf0.001"))
+        assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
