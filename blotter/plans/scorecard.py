@@ -202,6 +202,27 @@ def monthly_crime_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def monthly_arrest_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid arrests, and those matching a valid crime, per area name and month of arrest.
+
+    The month is the first day of the month of ``ArrestDateTime``; an arrest
+    matches when its report ID is the number of a valid crime in either
+    crime file.  NULL names and months form their own groups.
+    """
+    ex = Extracts(spark, folder)
+    numbers = cleaning.valid_crimes(ex.crimes()).select(F.col("dr_no").alias("__key")).distinct()
+    numbers = linking.bounded_broadcast(numbers.withColumn("__matched", F.lit(True)))
+    arrests = cleaning.valid_arrests(ex.arrests()).select(
+        "report_id", "area_name", cleaning.arrest_time().alias("__at")
+    )
+    joined = arrests.join(numbers, F.col("report_id") == F.col("__key"), "left")
+    month = F.trunc(F.col("__at").cast("date"), "month")
+    return joined.groupBy(F.col("area_name").alias("area"), month.alias("month")).agg(
+        F.count(F.lit(1)).alias("arrests"),
+        F.count_if(F.col("__matched").isNotNull()).alias("matched"),
+    )
+
+
 def hours_between(start, end):
     """``end - start`` in hours for wall-clock timestamps, independent of any time zone."""
 
@@ -256,6 +277,7 @@ def reporting_delay_by_area(spark: SparkSession, folder: str) -> DataFrame:
 
 # The jobs of this module, each a function (spark, folder) -> DataFrame.
 JOBS = (
+    "monthly_arrest_counts",
     "neighborhood_safety",
     "crime_area_stats",
     "arrest_area_stats",
