@@ -6,6 +6,7 @@ import math
 
 from blotter.schemas import RAW_ARREST, RAW_CRIME
 
+# Field values for rows the tests build; all are made up for the tests.
 CRIME_DEFAULTS = {
     "dr_no": 1, "date_rptd": "2020-01-02", "date_occ": "2020-01-01", "time_occ": "1200",
     "area": 1, "area_name": "North", "rpt_dist_no": 101, "part_1_2": 1, "crm_cd": 310,

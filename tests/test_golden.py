@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from blotter.plans import grid, scorecard, staging
 from helpers import arrest_rows, as_multiset, crime_rows
 
+# Made-up incident and arrest rows, small enough to derive results by hand.
 CRIMES = [
     dict(dr_no=1, date_occ="2019-12-31", time_occ="2400", area_name="North", crm_cd_desc="THEFT", vict_age=30, vict_sex="M", lat=34.05221, lon=-118.24371),
     dict(dr_no=2, date_occ="02/28/2020 12:00:00 AM", time_occ="2400", area_name="North", crm_cd_desc="THEFT", vict_age=0, vict_sex="F", lat=34.05224, lon=-118.24374),
