@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.datetime import date_from_text
 from blotter.operators import cleaning, geo, linking, metrics
 from blotter.schemas import ARREST_FILES
 from blotter.sources.extracts import Extracts
@@ -253,31 +254,57 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return counts.unionByName(exported)
 
 
-def merge_arrest_flags(spark: SparkSession, root: str, table: str, arrests: DataFrame) -> DataFrame:
+# Partition column of the flagged crime table: the year of occurrence.  Late
+# arrests mostly concern recent crimes, so a merge touches few partitions.
+FLAG_PARTITION = "occ_year"
+
+
+def _partition_folder(column: str, value) -> str:
+    return f"{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+
+
+def merge_arrest_flags(
+    spark: SparkSession,
+    root: str,
+    table: str,
+    arrests: DataFrame,
+    partition_by: str | None = FLAG_PARTITION,
+) -> DataFrame:
     """Merge arrests into the flagged crime table ``<root>/<table>``.
 
     Crimes whose number is the report ID of one of ``arrests`` get
     ``wasArrested`` set; flags never turn false and other rows keep their
-    values.  The table and a ``<table>_changes`` table (one row per report
-    number whose flag turned true, with its crime rows) are written in one
+    values.  When the table is partitioned by ``partition_by``, only the
+    partitions holding a flag that changes are rewritten (each read alone,
+    thanks to partition pruning) and swapped in; all other partition folders
+    stay as they are.  A ``<table>_changes`` table (one row per report number
+    whose flag turned true, with its crime rows) is published in the same
     release.  Merging the same arrests again finds nothing to change.
     Returns the changes.
     """
     before = spark.read.parquet(f"{root}/{table}")
+    partitioned = partition_by is not None and partition_by in before.columns
     hits = linking.bounded_broadcast(linking.arrest_keys(arrests))
     merged = before.join(hits, F.col("dr_no") == F.col("__arrest_key"), "left")
-    hit = F.col("__arrest_hit").isNotNull()
-    changes = (
-        merged.where(~F.col("wasArrested") & hit)
-        .groupBy("dr_no")
-        .agg(F.count(F.lit(1)).alias("crime_rows"))
-    )
-    updated = merged.withColumn("wasArrested", F.col("wasArrested") | hit).drop(
-        "__arrest_key", "__arrest_hit"
-    )
+    turned = ~F.col("wasArrested") & F.col("__arrest_hit").isNotNull()
+    changes = merged.where(turned).groupBy("dr_no").agg(F.count(F.lit(1)).alias("crime_rows"))
+    updated = merged.withColumn(
+        "wasArrested", F.col("wasArrested") | F.col("__arrest_hit").isNotNull()
+    ).drop("__arrest_key", "__arrest_hit")
     with Release(spark, root) as release:
         release.stage(f"{table}_changes", changes)
-        release.stage(table, updated)
+        if not partitioned:
+            release.stage(table, updated)
+        else:
+            # One value per partition holding a change: bounded by the
+            # number of partitions, not by the data.
+            touched = [r[0] for r in merged.where(turned).select(partition_by).distinct().collect()]
+            for value in touched:
+                same = F.col(partition_by).isNull() if value is None else F.col(partition_by) == value
+                release.stage(
+                    f"{table}/{_partition_folder(partition_by, value)}",
+                    updated.where(same).drop(partition_by),
+                )
         published = release.commit()
     return spark.read.parquet(published[f"{table}_changes"])
 
@@ -285,17 +312,22 @@ def merge_arrest_flags(spark: SparkSession, root: str, table: str, arrests: Data
 def merge_new_arrest_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the current arrest extract into the crime flags; report newly flagged crimes.
 
-    The flagged crime table (valid crimes with ``wasArrested``) is first
-    built from the older arrest extract's valid arrests, then the current
-    extract's valid arrests are merged into it with ``merge_arrest_flags``.
-    Returns one row per report number whose flag turned true, with its valid
-    crime rows.
+    The flagged crime table (valid crimes with ``wasArrested``, partitioned
+    by year of occurrence) is first built from the older arrest extract's
+    valid arrests; then the current extract's valid arrests are merged into
+    it with ``merge_arrest_flags``, which rewrites only the years whose flags
+    change.  Returns one row per report number whose flag turned true, with
+    its valid crime rows.
     """
     ex = Extracts(spark, folder)
     root = output_root(spark)
-    crimes = cleaning.valid_crimes(ex.crimes())
+    crimes = cleaning.valid_crimes(ex.crimes()).withColumn(
+        FLAG_PARTITION, F.year(date_from_text("date_occ"))
+    )
     older = cleaning.valid_arrests(ex.read(ARREST_FILES[0])).select("report_id")
-    replace_table(spark, linking.flag_arrested(crimes, older), root, "flagged_crime")
+    replace_table(
+        spark, linking.flag_arrested(crimes, older), root, "flagged_crime", FLAG_PARTITION
+    )
     newer = cleaning.valid_arrests(ex.read(ARREST_FILES[1])).select("report_id")
     return merge_arrest_flags(spark, root, "flagged_crime", newer)
 

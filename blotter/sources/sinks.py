@@ -125,9 +125,17 @@ class Release:
         if not self.committed:
             self.abort()
 
-    def stage(self, name: str, df: DataFrame) -> DataFrame:
+    def stage(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Write ``df`` as the staged table ``name`` (a path below the root).
+
+        ``name`` may point at one partition folder of a table, such as
+        ``crime/year=2024``, so that a commit replaces that partition only.
+        """
         path = f"{self.staging}/{name}"
-        df.write.mode("errorifexists").parquet(path)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(path)
         self.staged[name] = path
         return self.spark.read.parquet(path)
 
@@ -152,14 +160,16 @@ class Release:
         _delete_own(self.spark, self.staging)
 
 
-def replace_table(spark: SparkSession, df: DataFrame, root: str, name: str) -> DataFrame:
+def replace_table(
+    spark: SparkSession, df: DataFrame, root: str, name: str, partition_by: str | None = None
+) -> DataFrame:
     """Publish ``df`` as ``<root>/<name>``, replacing an earlier version.
 
     The new rows are written completely before the old folder is replaced,
     so ``df`` may itself read the table it replaces.
     """
     with Release(spark, root) as release:
-        release.stage(name, df)
+        release.stage(name, df, partition_by)
         path = release.commit()[name]
     return spark.read.parquet(path)
 

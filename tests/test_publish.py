@@ -120,3 +120,35 @@ def test_append_keeps_positions_and_repeats(spark, write_extracts, output_dir):
     assert out.where(F.col("dr_no") == 2).first().area_name == "North"
     again = staging.append_crime_extract(spark, folder)
     assert again.count() == 3
+
+
+def test_merge_rewrites_only_partitions_with_changes(spark, output_dir):
+    from helpers import arrest_rows
+
+    crimes = crime_rows(spark, [
+        dict(dr_no=1, date_occ="2019-05-01"), dict(dr_no=2, date_occ="2020-05-01"),
+        dict(dr_no=3, date_occ="2021-05-01"), dict(dr_no=3, date_occ="2021-05-01"),
+    ])
+    flagged = linking_flag(spark, crimes, [1])
+    from blotter.sources.sinks import replace_table
+    replace_table(spark, flagged, output_dir, "flags", "occ_year")
+    files = lambda year: sorted(os.listdir(f"{output_dir}/flags/occ_year={year}"))
+    before = {y: files(y) for y in (2019, 2020, 2021)}
+    changes = publish.merge_arrest_flags(
+        spark, output_dir, "flags", arrest_rows(spark, [dict(report_id=3), dict(report_id=1)])
+    )
+    assert [tuple(r) for r in changes.collect()] == [(3, 2)]
+    assert files(2019) == before[2019] and files(2020) == before[2020]
+    assert files(2021) != before[2021]
+    table = spark.read.parquet(f"{output_dir}/flags")
+    assert sorted((r.dr_no, r.wasArrested) for r in table.collect()) == [(1, True), (2, False), (3, True), (3, True)]
+    again = publish.merge_arrest_flags(spark, output_dir, "flags", arrest_rows(spark, [dict(report_id=3)]))
+    assert again.count() == 0
+
+
+def linking_flag(spark, crimes, arrested):
+    from blotter.operators import linking
+    from helpers import arrest_rows
+
+    flagged = linking.flag_arrested(crimes, arrest_rows(spark, [dict(report_id=k) for k in arrested]))
+    return flagged.withColumn("occ_year", F.substring("date_occ", 1, 4).cast("int"))
