@@ -25,12 +25,42 @@ RECOMMENDED = {
 }
 
 
-def build_session(app_name: str = "blotter", master: str | None = None, **settings: str) -> SparkSession:
+# Target size of one shuffle partition and of one input split.
+SHUFFLE_PARTITION_BYTES = 256 * 1024 * 1024
+INPUT_SPLIT_BYTES = 256 * 1024 * 1024
+
+
+def scale_settings(input_bytes: int) -> dict[str, str]:
+    """Partition settings for extracts of ``input_bytes`` in total.
+
+    The initial shuffle partition count gives each partition about 256 MB
+    of input (between 200 and 50,000 partitions); adaptive execution then
+    merges partitions that turn out small, so a task's share of a shuffle
+    stays within executor memory even when a few keys dominate.
+    """
+    partitions = max(200, min(50_000, -(-input_bytes // SHUFFLE_PARTITION_BYTES)))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(SHUFFLE_PARTITION_BYTES),
+        "spark.sql.files.maxPartitionBytes": str(INPUT_SPLIT_BYTES),
+    }
+
+
+def build_session(
+    app_name: str = "blotter",
+    master: str | None = None,
+    input_bytes: int | None = None,
+    **settings: str,
+) -> SparkSession:
     """Get or create a session with the recommended settings plus ``settings``.
 
-    ``spark.checkpoint.dir`` (the shared folder for outputs and stream
-    checkpoints) is left to the cluster's configuration.
+    With ``input_bytes`` (the total size of the extracts), partition counts
+    and split sizes follow ``scale_settings``.  ``spark.checkpoint.dir`` (the
+    shared folder for outputs and stream checkpoints) is left to the
+    cluster's configuration.
     """
+    if input_bytes is not None:
+        settings = {**scale_settings(input_bytes), **settings}
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
