@@ -34,11 +34,11 @@ def scale_settings(input_bytes: int) -> dict[str, str]:
     """Partition settings for extracts of ``input_bytes`` in total.
 
     The initial shuffle partition count gives each partition about 256 MB
-    of input (between 200 and 50,000 partitions); adaptive execution then
+    of input (between 200 and 100,000 partitions); adaptive execution then
     merges partitions that turn out small, so a task's share of a shuffle
     stays within executor memory even when a few keys dominate.
     """
-    partitions = max(200, min(50_000, -(-input_bytes // SHUFFLE_PARTITION_BYTES)))
+    partitions = max(200, min(100_000, -(-input_bytes // SHUFFLE_PARTITION_BYTES)))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(SHUFFLE_PARTITION_BYTES),

@@ -203,3 +203,11 @@ def test_distinct_rows_is_exact_on_both_paths(spark):
         assert (got.rows, got.distinct_rows) == (8, 5)
         empty = distinct_rows(df.limit(0), max_broadcast=bound).first()
         assert (empty.rows, empty.distinct_rows) == (0, 0)
+
+
+def test_scale_settings_bound_the_partition_count():
+    from blotter.session import scale_settings
+
+    assert scale_settings(10 * 1024**2)["spark.sql.shuffle.partitions"] == "200"
+    assert scale_settings(1024**4)["spark.sql.shuffle.partitions"] == "4096"
+    assert scale_settings(100 * 1024**4)["spark.sql.shuffle.partitions"] == "100000"
