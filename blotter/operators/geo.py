@@ -144,6 +144,27 @@ def extreme_cells(grid: DataFrame, k: int = 5, highest: bool = True) -> DataFram
     )
 
 
+def top_cells_per_area(grid: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` highest-ratio cells within each area (the NULL area is one group).
+
+    Ties go by lat, lon, crimes and arrests ascending, NULLs last.  The filter
+    on the row number lets Spark keep only ``k`` rows per area in each task
+    before the shuffle (a window group limit), so a busy area never moves
+    whole.
+    """
+    order = Window.partitionBy("area").orderBy(
+        F.col("arrest_ratio").desc_nulls_last(),
+        F.col("lat").asc_nulls_last(),
+        F.col("lon").asc_nulls_last(),
+        F.col("crimes").asc_nulls_last(),
+        F.col("arrests").asc_nulls_last(),
+    )
+    ranked = grid.withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= k).select(
+        "area", "rank", "lat", "lon", "crimes", "arrests", "arrest_ratio"
+    )
+
+
 def hotspot_labels(grid: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` highest- and ``k`` lowest-ratio cells, labelled as on the map.
 

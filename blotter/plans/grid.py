@@ -72,6 +72,11 @@ def hotspot_labels(spark: SparkSession, folder: str) -> DataFrame:
     return geo.hotspot_labels(grid_from(Extracts(spark, folder)), TOP_CELLS)
 
 
+def area_top_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest-ratio grid cells within each area, for per-area hotspot maps."""
+    return geo.top_cells_per_area(grid_from(Extracts(spark, folder)), TOP_CELLS)
+
+
 def crime_points(crimes: DataFrame) -> DataFrame:
     """Geocoded crimes as map points: float lat, lon, description, occurrence time."""
     return geo.geocoded(crimes).select(
@@ -111,6 +116,7 @@ def arrest_heat_bins(spark: SparkSession, folder: str) -> DataFrame:
 
 # The jobs of this module, each a function (spark, folder) -> DataFrame.
 JOBS = (
+    "area_top_cells",
     "crime_cell_counts",
     "arrest_cell_counts",
     "cell_outer_join",

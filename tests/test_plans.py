@@ -51,3 +51,8 @@ def test_key_set_joins_broadcast_the_key_set(spark, data_dir):
         assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_per_area_top_cells_limit_each_group_before_the_shuffle(spark, data_dir):
+    text = plan_text(grid.area_top_cells(spark, f"{data_dir}/sf0.001"))
+    assert "WindowGroupLimit" in text
