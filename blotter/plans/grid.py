@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.numeric import round_half_up
 from blotter.operators import cleaning, geo
 from blotter.sources.extracts import Extracts
 
@@ -77,6 +78,39 @@ def area_top_cells(spark: SparkSession, folder: str) -> DataFrame:
     return geo.top_cells_per_area(grid_from(Extracts(spark, folder)), TOP_CELLS)
 
 
+def cell_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid crimes and arrests per grid cell and month, to show how hotspots move.
+
+    Cells are (area name, round4 lat, round4 lon) as in the ratio grid; the
+    month is the first day of the month of the occurrence or arrest time.
+    Crime and arrest counts are taken per side first and joined on all four
+    keys; a side without rows in a cell and month keeps a NULL count, and
+    NULL keys never match.
+    """
+    ex = Extracts(spark, folder)
+
+    def monthly(rows: DataFrame, stamp, name: str) -> DataFrame:
+        counted = geo.geocoded(rows).groupBy(
+            F.col("area_name").alias("area"),
+            round_half_up(F.col("lat"), geo.CELL_DIGITS).alias("lat"),
+            round_half_up(F.col("lon"), geo.CELL_DIGITS).alias("lon"),
+            F.trunc(stamp.cast("date"), "month").alias("month"),
+        ).agg(F.count(F.lit(1)).alias(name))
+        return counted.select(*[F.col(c).alias(f"{name}_{c}") for c in ("area", "lat", "lon", "month")], name)
+
+    crimes = monthly(_crimes(ex), cleaning.occurrence_time(), "crimes")
+    arrests = monthly(_arrests(ex), cleaning.arrest_time(), "arrests")
+    keys = ("area", "lat", "lon", "month")
+    on = None
+    for k in keys:
+        same = F.col(f"crimes_{k}") == F.col(f"arrests_{k}")
+        on = same if on is None else on & same
+    joined = crimes.join(arrests, on, "full")
+    return joined.select(
+        *[F.coalesce(f"crimes_{k}", f"arrests_{k}").alias(k) for k in keys], "crimes", "arrests"
+    )
+
+
 def crime_points(crimes: DataFrame) -> DataFrame:
     """Geocoded crimes as map points: float lat, lon, description, occurrence time."""
     return geo.geocoded(crimes).select(
@@ -116,6 +150,7 @@ def arrest_heat_bins(spark: SparkSession, folder: str) -> DataFrame:
 
 # The jobs of this module, each a function (spark, folder) -> DataFrame.
 JOBS = (
+    "cell_trends",
     "area_top_cells",
     "crime_cell_counts",
     "arrest_cell_counts",
