@@ -223,6 +223,40 @@ def monthly_arrest_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def area_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Per area name and month: valid crimes, cleared crimes, valid arrests and clearance rate.
+
+    Crimes count in the month they occurred, arrests in the month of arrest.
+    Both sides are counted first and then full-outer-joined on area and
+    month; NULL keys never match, and a side without rows keeps NULL counts.
+    """
+    ex = Extracts(spark, folder)
+    crimes = flagged_crimes(ex).groupBy(
+        F.col("area_name").alias("c_area"),
+        F.trunc(cleaning.occurrence_time().cast("date"), "month").alias("c_month"),
+    ).agg(
+        F.count(F.lit(1)).alias("crimes"),
+        F.count_if(F.col("wasArrested")).alias("cleared"),
+    )
+    arrests = cleaning.valid_arrests(ex.arrests()).groupBy(
+        F.col("area_name").alias("a_area"),
+        F.trunc(cleaning.arrest_time().cast("date"), "month").alias("a_month"),
+    ).agg(F.count(F.lit(1)).alias("arrests"))
+    joined = crimes.join(
+        arrests,
+        (F.col("c_area") == F.col("a_area")) & (F.col("c_month") == F.col("a_month")),
+        "full",
+    )
+    return joined.select(
+        F.coalesce("c_area", "a_area").alias("area"),
+        F.coalesce("c_month", "a_month").alias("month"),
+        "crimes",
+        "cleared",
+        "arrests",
+        metrics.clearance_rate(F.col("cleared"), F.col("crimes")).alias("clearance_rate"),
+    )
+
+
 def hours_between(start, end):
     """``end - start`` in hours for wall-clock timestamps, independent of any time zone."""
 
@@ -277,6 +311,7 @@ def reporting_delay_by_area(spark: SparkSession, folder: str) -> DataFrame:
 
 # The jobs of this module, each a function (spark, folder) -> DataFrame.
 JOBS = (
+    "area_trends",
     "monthly_arrest_counts",
     "neighborhood_safety",
     "crime_area_stats",
