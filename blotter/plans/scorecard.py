@@ -9,7 +9,7 @@ repeated rows; "valid" means the age and sex filter of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.datetime import date_from_text
@@ -257,6 +257,22 @@ def area_trends(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def charge_group_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid arrests per area name and charge group, with the group's share of the area.
+
+    ``share`` is the group's arrests divided by all valid arrests of the area
+    (NULL groups and names are groups of their own).  The share is taken over
+    the counted groups, one row per charge group, so no area's arrests are
+    gathered in one place.
+    """
+    arrests = cleaning.valid_arrests(Extracts(spark, folder).arrests())
+    groups = arrests.groupBy(
+        F.col("area_name").alias("area"), "charge_group_description"
+    ).agg(F.count(F.lit(1)).alias("arrests"))
+    area_total = F.sum("arrests").over(Window.partitionBy("area"))
+    return groups.withColumn("share", F.col("arrests").cast("double") / area_total)
+
+
 def hours_between(start, end):
     """``end - start`` in hours for wall-clock timestamps, independent of any time zone."""
 
@@ -311,6 +327,7 @@ def reporting_delay_by_area(spark: SparkSession, folder: str) -> DataFrame:
 
 # The jobs of this module, each a function (spark, folder) -> DataFrame.
 JOBS = (
+    "charge_group_mix",
     "area_trends",
     "monthly_arrest_counts",
     "neighborhood_safety",
