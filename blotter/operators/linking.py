@@ -24,6 +24,10 @@ _KEY = "__arrest_key"
 # longs before the hash table's overhead.
 MAX_BROADCAST_KEYS = 4_000_000
 
+# Largest set of narrow rows (a key plus a short text and a timestamp)
+# broadcast to a join: about 40 MB.
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def bounded_broadcast(keys: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``keys`` marked for broadcast when counting shows at most ``max_rows`` rows.

@@ -164,7 +164,8 @@ def arrest_match_rate(spark: SparkSession, folder: str) -> DataFrame:
         crimes.where(F.col("area_name").isNotNull())
         .select(F.col("dr_no").alias("__pkey"), F.col("area_name").alias("__parea"))
         .distinct()
-        .withColumn("__same", F.lit(True))
+        .withColumn("__same", F.lit(True)),
+        linking.MAX_BROADCAST_ROWS,
     )
     parts = []
     for name, df in ex.each_arrest_file():
@@ -297,7 +298,9 @@ def crime_arrest_pairs(spark: SparkSession, folder: str) -> DataFrame:
         F.col("area_name").alias("arrest_area"),
         cleaning.arrest_time().alias("ArrestDateTime"),
     )
-    pairs = linking.matched_pairs(crimes, linking.bounded_broadcast(arrests))
+    pairs = linking.matched_pairs(
+        crimes, linking.bounded_broadcast(arrests, linking.MAX_BROADCAST_ROWS)
+    )
     lag = hours_between(F.col("DATETIMEOCC"), F.col("ArrestDateTime"))
     return pairs.select(
         "dr_no",
