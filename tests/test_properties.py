@@ -99,3 +99,15 @@ def test_global_rank_matches_sorted_positions(spark, values, parts):
     ranked = with_rank(df, [F.col("v").desc(), F.col("i").asc()]).collect()
     expected = sorted(range(len(values)), key=lambda i: (-values[i], i))
     assert sorted((r["rank"], r.i) for r in ranked) == [(pos + 1, i) for pos, i in enumerate(expected)]
+
+
+small = st.one_of(st.none(), st.integers(0, 3))
+
+
+@FEW
+@given(st.lists(st.tuples(small, small), max_size=40), st.sampled_from([0, 1000]))
+def test_distinct_rows_match_a_set(spark, rows, bound):
+    from blotter.operators.duplicates import distinct_rows
+
+    got = distinct_rows(spark.createDataFrame(rows, "a int, b int"), max_broadcast=bound).first()
+    assert (got.rows, got.distinct_rows) == (len(rows), len(set(rows)))
