@@ -1,5 +1,6 @@
 """Run one job from the command line.
 
+    python -m blotter --list
     python -m blotter neighborhood_safety /data/extracts --show 30
     python -m blotter ratio_grid /data/extracts --write /data/out/ratio_grid
     spark-submit --py-files blotter.zip blotter/__main__.py full_refresh /data/extracts
@@ -12,6 +13,7 @@ rows or writes its result as Parquet.  Tables that a job publishes go under
 from __future__ import annotations
 
 import argparse
+import sys
 
 from blotter.plans import find_job, job_names
 from blotter.session import build_session
@@ -19,7 +21,14 @@ from blotter.session import build_session
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="blotter", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=job_names())
+    if argv is None:
+        argv = sys.argv[1:]
+    if argv[:1] == ["--list"]:
+        for name in job_names():
+            doc = (find_job(name).__doc__ or "").strip().splitlines()
+            print(f"{name:32s} {doc[0] if doc else ''}")
+        return
+    parser.add_argument("job", choices=job_names(), help="job to run; --list shows them all")
     parser.add_argument("folder", help="folder holding crime_2010, crime_2020, arrest_2010, arrest_2020")
     parser.add_argument("--output", help="root folder for published tables")
     parser.add_argument("--show", type=int, default=20, help="rows to print")

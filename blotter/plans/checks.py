@@ -329,8 +329,7 @@ def duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    """Report numbers present in both crime extracts, their row counts, and
-    whether all of their rows are identical.
+    """Report numbers in both crime extracts, with row counts and whether all rows are equal.
 
     The numbers present in both files are found first on the key column
     alone; only rows with such a number are then compared on all columns.
@@ -356,8 +355,12 @@ def extract_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def area_code_consistency(spark: SparkSession, folder: str) -> DataFrame:
-    """Every (area number, area name) pairing with its crime and arrest rows,
-    and how many distinct names each number carries across all files."""
+    """Every (area number, area name) pairing with its rows and the names per number.
+
+    ``crime_rows`` and ``arrest_rows`` count the pairing's rows in the crime
+    and arrest files; ``names_for_id`` counts the distinct non-NULL names
+    seen with that number in any file.
+    """
     ex = Extracts(spark, folder)
     pairs = cleaning.union_by_position(
         ex.crimes().select(
