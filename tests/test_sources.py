@@ -33,3 +33,13 @@ def test_raw_style_headers_normalize_without_clashes(spark, data_dir):
     assert cleaning.normalize_headers(headed).columns == [
         raw_style(c).replace(" ", "") for c in original.columns
     ]
+
+
+def test_command_line_lists_every_job(capsys):
+    from blotter.__main__ import main
+    from blotter.plans import job_names
+
+    main(["--list"])
+    lines = capsys.readouterr().out.strip().splitlines()
+    assert [line.split()[0] for line in lines] == job_names()
+    assert all(len(line.split()) > 1 for line in lines)
