@@ -5,7 +5,8 @@ A text is split into words; each word starts as one part per byte.  Next to the
 parts lies an array of ranks, one for each boundary between two parts: the rank
 of the merge that would delete it.  The lowest rank is looked up again and
 again, its boundary deleted and the ranks on both sides refreshed, until no
-boundary has a rank.
+boundary has a rank.  Words of similar length do this together, a row of a matrix
+for each.
 
 Vocabularies are given, never trained here.
 """
@@ -26,12 +27,15 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
 
+from blotter.llm.words import slices
+
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 WORD_END = "</w>"
-#: From this many parts on, a word's ranks are kept in a heap, as a scan for each merge would be too slow.
-LONG_WORD = 200
-#: A Python worker remembers the ids of so many strings of up to so many characters.
-REMEMBERED, REMEMBERED_CHARS = 400_000, 48
+#: Words up to these lengths are merged together; longer ones keep their ranks in a heap.
+LENGTHS = (4, 8, 12, 16, 24, 40)
+ROWS = 20_000
+#: A Python worker remembers the ids of so many strings.
+REMEMBERED = 600_000
 #: Characters that str.split() takes for white space but the vocabulary doesn't.
 NOT_SPACES = "\x1c\x1d\x1e\x1f"
 SPACES = regex.compile(r"[\s--[\x1c-\x1f]]+", regex.V1)
@@ -44,10 +48,17 @@ class Vocabulary:
     name: str
     tokens: dict[int, str]
     special: dict[str, int]
-    first: list[int]  # id of each byte inside a word
-    last: list[int]  # and at its end
-    ranks: dict[int, int]  # left id * 2^32 + right id -> rank of the merge
-    merged: list[int]  # id that each merge makes, by rank
+    first: np.ndarray  # id of each byte inside a word
+    last: np.ndarray  # and at its end
+    pairs: np.ndarray  # left id * 2^32 + right id of each merge, ordered
+    ranks: np.ndarray  # rank of each of these merges
+    merged: np.ndarray  # id that each merge makes, by rank
+
+    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The ranks of the merges of ``left`` and ``right``; the number of merges where there is none."""
+        pair = left << 32 | right
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pair, self.ranks[at], len(self.merged))
 
 
 def _byte_characters() -> list[str]:
@@ -67,90 +78,152 @@ def load_vocabulary(path: str) -> Vocabulary:
     ids, merges = content["model"]["vocab"], content["model"]["merges"]
     special = {t["content"]: t["id"] for t in content["added_tokens"]}
     pairs = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in merges]
-    ranks: dict[int, int] = {}
-    for rank, (left, right) in enumerate(pairs):
-        ranks[ids[left] << 32 | ids[right]] = rank
+    keys = np.array([ids[left] << 32 | ids[right] for left, right in pairs])
+    order = np.argsort(keys)
     characters = _byte_characters()
     return Vocabulary(
         name=hashlib.sha256(raw).hexdigest(),
         tokens={i: t for t, i in {**ids, **special}.items()},
         special=special,
-        first=[ids[c] for c in characters],
-        last=[ids[c + WORD_END] for c in characters],
-        ranks=ranks,
-        merged=[ids[left + right] for left, right in pairs],
+        first=np.array([ids[c] for c in characters]),
+        last=np.array([ids[c + WORD_END] for c in characters]),
+        pairs=keys[order],
+        ranks=order,
+        merged=np.array([ids[left + right] for left, right in pairs]),
     )
 
 
-def merge_parts(parts: list[int], vocabulary: Vocabulary) -> list[int]:
-    """Merge the parts of one word, lowest rank first, leftmost first among equals."""
-    find, merged = vocabulary.ranks.get, vocabulary.merged
-    if len(parts) >= LONG_WORD:
-        return _merge_long(parts, vocabulary)
-    none = len(merged)
-    ranks = [find(a << 32 | b, none) for a, b in zip(parts, parts[1:])]
-    while ranks and (lowest := min(ranks)) < none:
-        i = ranks.index(lowest)
-        parts[i] = merged[lowest]
-        del parts[i + 1], ranks[i]
-        if i:
-            ranks[i - 1] = find(parts[i - 1] << 32 | parts[i], none)
-        if i < len(ranks):
-            ranks[i] = find(parts[i] << 32 | parts[i + 1], none)
-    return parts
-
-
-def _merge_long(parts: list[int], vocabulary: Vocabulary) -> list[int]:
-    find, merged = vocabulary.ranks.get, vocabulary.merged
-    n = len(parts)
-    before, after = list(range(-1, n - 1)), list(range(1, n + 1))
-    waiting = [(r, i) for i in range(n - 1) if (r := find(parts[i] << 32 | parts[i + 1])) is not None]
+def merge_words(words: list[bytes], vocabulary: Vocabulary) -> list[bytes]:
+    """The ids of each word, as little-endian 32-bit integers.
+
+    Merges go by rank, the leftmost first among equals.
+    """
+    out = [b""] * len(words)
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    shortest = 0
+    for longest in LENGTHS:
+        own = np.flatnonzero((lengths > shortest) & (lengths <= longest))
+        for some in np.split(own, range(ROWS, len(own), ROWS)):
+            ids, sizes = _merge_rows([words[i] for i in some], lengths[some], longest, vocabulary)
+            ends = np.cumsum(sizes) * 4
+            for i, end, size in zip(some.tolist(), ends.tolist(), (sizes * 4).tolist()):
+                out[i] = ids[end - size : end]
+        shortest = longest
+    for i in np.flatnonzero(lengths > shortest):
+        out[i] = _merge_long(words[i], vocabulary)
+    return out
+
+
+def _merge_rows(words: list[bytes], sizes: np.ndarray, width: int, vocabulary: Vocabulary) -> tuple[bytes, np.ndarray]:
+    """Merge words of up to ``width`` bytes; returns all their ids and how many each word has."""
+    raw = np.frombuffer(b"".join(words), np.uint8)
+    column = np.arange(width + 1)
+    parts = np.full((len(words), width + 1), -1)
+    parts[column < sizes[:, None]] = vocabulary.first[raw]
+    row = np.arange(len(words))
+    parts[row, sizes - 1] = vocabulary.last[raw[np.cumsum(sizes) - 1]]
+    # A boundary beyond the end of a word has no rank, as its right part is -1.
+    none = len(vocabulary.merged)
+    ranks = np.full((len(words), width), none)
+    inner = column[:width] < sizes[:, None] - 1
+    ranks[inner] = vocabulary.rank(parts[:, :-1][inner], parts[:, 1:][inner])
+    done, done_sizes = parts.copy(), sizes.copy()
+    alive = row
+    while len(alive):
+        row = np.arange(len(alive))
+        at = ranks.argmin(axis=1)
+        lowest = ranks[row, at]
+        going = lowest < none
+        if not going.all():
+            done[alive[~going]] = parts[~going]
+            done_sizes[alive[~going]] = sizes[~going]
+            alive, parts, ranks, sizes, at, lowest = (x[going] for x in (alive, parts, ranks, sizes, at, lowest))
+            row = row[: len(alive)]
+        parts[row, at] = vocabulary.merged[lowest]
+        sizes = sizes - 1
+        behind = column[:width] > at[:, None]
+        parts[:, :-1] = np.where(behind, parts[:, 1:], parts[:, :-1])
+        ranks[:, :-1] = np.where(behind[:, 1:] | (column[: width - 1] == at[:, None]), ranks[:, 1:], ranks[:, :-1])
+        left = at > 0
+        ranks[row[left], at[left] - 1] = vocabulary.rank(parts[row[left], at[left] - 1], parts[row[left], at[left]])
+        right = at < sizes - 1
+        ranks[row[right], at[right]] = vocabulary.rank(parts[row[right], at[right]], parts[row[right], at[right] + 1])
+    return done[column < done_sizes[:, None]].astype("<u4").tobytes(), done_sizes
+
+
+def _merge_long(word: bytes, vocabulary: Vocabulary) -> bytes:
+    raw = np.frombuffer(word, np.uint8)
+    parts = vocabulary.first[raw]
+    parts[-1] = vocabulary.last[raw[-1]]
+    none, n = len(vocabulary.merged), len(parts)
+    ranks = vocabulary.rank(parts[:-1], parts[1:])
+    waiting = [(r, i) for i, r in enumerate(ranks.tolist()) if r < none]
     heapq.heapify(waiting)
+    parts, ranks, merged = parts.tolist(), [*ranks.tolist(), none], vocabulary.merged
+    known = dict(zip(vocabulary.pairs.tolist(), vocabulary.ranks.tolist())) if waiting else {}
+    before, after = list(range(-1, n - 1)), list(range(1, n + 1))
     while waiting:
         rank, i = heapq.heappop(waiting)
+        if ranks[i] != rank:
+            continue  # one of the two parts has changed since
         j = after[i]
-        if parts[i] < 0 or j >= n or find(parts[i] << 32 | parts[j]) != rank:
-            continue  # one of the two has changed since
-        parts[i], parts[j], after[i] = merged[rank], -1, after[j]
+        parts[i], parts[j], ranks[j], after[i] = int(merged[rank]), -1, none, after[j]
         if after[i] < n:
             before[after[i]] = i
         for a, b in ((before[i], i), (i, after[i])):
-            if a >= 0 and b < n and (r := find(parts[a] << 32 | parts[b])) is not None:
-                heapq.heappush(waiting, (r, a))
-    return [p for p in parts if p >= 0]
+            if a >= 0:
+                ranks[a] = known.get(parts[a] << 32 | parts[b], none) if b < n else none
+                if ranks[a] < none:
+                    heapq.heappush(waiting, (ranks[a], a))
+    return np.array([p for p in parts if p >= 0], "<u4").tobytes()
 
 
-class Encoder(dict):
-    """Ids of strings without white space, as little-endian 32-bit integers; remembers short strings."""
+class Encoder:
+    """Encodes texts and remembers the ids of the strings between white space."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.marks = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")") if vocabulary.special else None
-
-    def __missing__(self, string: str) -> bytes:
-        first, last = self.vocabulary.first, self.vocabulary.last
-        ids: list[int] = []
-        # Letter by letter, as lower() treats a sigma at the end of a word differently.
-        lowered = unicodedata.normalize("NFC", string)
-        lowered = lowered.lower() if lowered.isascii() else "".join(map(str.lower, lowered))
-        for word in WORDS.findall(lowered):
-            raw = word.encode()
-            ids += merge_parts([*(first[b] for b in raw[:-1]), last[raw[-1]]], self.vocabulary)
-        out = np.array(ids, "<u4").tobytes()
-        if len(string) <= REMEMBERED_CHARS:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[string] = out
-        return out
-
-    def encode(self, text: str | None) -> bytes:
+        self.special = {text: i.to_bytes(4, "little") for text, i in vocabulary.special.items()}
+        self.marks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
+        self.known = dict(self.special)
+
+    def _split(self, text: str | None) -> list[str]:
         if not text:
-            return b""
+            return []
         if self.marks and "<|" in text and len(pieces := self.marks.split(text)) > 1:
-            special = self.vocabulary.special
-            return b"".join(special[x].to_bytes(4, "little") if x in special else self.encode(x) for x in pieces)
-        odd = any(c in text for c in NOT_SPACES)
-        return b"".join(map(self.__getitem__, filter(None, SPACES.split(text)) if odd else text.split()))
+            return [x for p in pieces for x in ([p] if p in self.special else self._split(p))]
+        if any(c in text for c in NOT_SPACES):
+            return list(filter(None, SPACES.split(text)))
+        return text.split()
+
+    def _learn(self, strings: list[str]) -> None:
+        words: dict[str, int] = {}
+        single, several = {}, {}
+        for string in strings:
+            # Letter by letter, as lower() treats a sigma at the end of a word differently.
+            lowered = string if string.isascii() else unicodedata.normalize("NFC", string)
+            lowered = lowered.lower() if "\u03a3" not in lowered else "".join(map(str.lower, lowered))
+            if lowered.isalpha():
+                single[string] = words.setdefault(lowered, len(words))
+            elif lowered[-1] in ",." and lowered[:-1].isalpha():
+                several[string] = words.setdefault(lowered[:-1], len(words)), words.setdefault(lowered[-1], len(words))
+            else:
+                several[string] = tuple([words.setdefault(w, len(words)) for w in WORDS.findall(lowered)])
+        ids = merge_words([w.encode() for w in words], self.vocabulary)
+        self.known.update(zip(single, map(ids.__getitem__, single.values())))
+        self.known.update((string, b"".join([ids[i] for i in parts])) for string, parts in several.items())
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text, as little-endian 32-bit integers."""
+        texts = [self._split(t) for t in texts]
+        new = set().union(*texts).difference(self.known)
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known = dict(self.special)
+            new = set().union(*texts).difference(self.known)
+        if new:
+            self._learn(list(new))
+        find = self.known.__getitem__
+        return [b"".join(map(find, t)) for t in texts]
 
 
 _encoders: dict[str, Encoder] = {}
@@ -167,7 +240,8 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoders.setdefault(vocabulary.name, Encoder(vocabulary))
         for texts in batches:
-            yield pa.array((encoder.encode(t.as_py()) for t in texts), pa.binary(), size=len(texts))
+            ids = [x for i, j in slices(texts) for x in encoder.encode(texts[i:j].to_pylist())]
+            yield pa.array(ids, pa.binary())
 
     return ids(text)
 

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm.graph import connected_components
 from blotter.llm.staging import settle
-from blotter.llm.words import byte_values, find_words, mix, ngrams, sliced
+from blotter.llm.words import byte_values, distinct, find_words, mix, ngrams, sliced
 from blotter.operators.linking import bounded_broadcast
 
 WORDS = 4
@@ -55,7 +55,7 @@ def shingle_sets(texts: pa.Array, size: int = WORDS) -> tuple[np.ndarray, np.nda
             whole = words.counts[words.text[first]] == length
             grams = np.concatenate([grams, mix(short[whole] + np.uint64(length))])
             text = np.concatenate([text, words.text[first[whole]]])
-    keys = np.unique(text.astype(np.uint64) << GRAM_BITS | grams >> np.uint64(12))
+    keys = distinct(text.astype(np.uint64) << GRAM_BITS | grams >> np.uint64(12))
     return (keys >> GRAM_BITS).astype(np.int64), keys & GRAM
 
 
@@ -120,7 +120,7 @@ def _count_shared(tiles: pa.Table) -> pa.Table:
     """How many n-grams of each row, in one block of columns, occur in another row."""
     keys, row = np.unique(_joined(tiles["set_keys"], np.int64), return_inverse=True)
     row = np.repeat(row, _joined(tiles["counts"], np.int32))
-    entries = np.unique(_joined(tiles["grams"], np.uint32).astype(np.uint64) << np.uint64(32) | row.astype(np.uint64))
+    entries = distinct(_joined(tiles["grams"], np.uint32).astype(np.uint64) << np.uint64(32) | row.astype(np.uint64))
     column, row = entries >> np.uint64(32), (entries & np.uint64(0xFFFFFFFF)).astype(np.int64)
     same = column[1:] == column[:-1]
     shared = np.zeros(len(row), dtype=bool)

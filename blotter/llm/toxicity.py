@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.labels import held_out, training_sample
-from blotter.llm.words import NOT_ALPHANUMERIC, byte_values, find_words, mix, ngrams, sliced
+from blotter.llm.words import NOT_ALPHANUMERIC, byte_values, distinct, find_words, mix, ngrams, sliced
 
 #: The model learns from about so many labelled documents.
 TRAINING_ROWS = 6000
@@ -93,7 +93,7 @@ def learn(rows: list[np.ndarray], labels: np.ndarray) -> Model:
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches):
         text, found = features(batch.column("text"))
-        rows = [np.unique(r).tobytes() for r in _split(text, found, len(batch))]
+        rows = [distinct(r).tobytes() for r in _split(text, found, len(batch))]
         yield pa.RecordBatch.from_arrays(
             [batch.column("turn"), batch.column("label"), pa.array(rows, pa.binary())], ["turn", "label", "features"]
         )
@@ -120,7 +120,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int =
     Without any, every score is one half.
     """
     examples = training_sample(docs, labels, label, rows).mapInArrow(_examples, "turn long, label int, features binary")
-    fitted = examples.groupBy(F.lit(0)).applyInArrow(_fit, "feature long, weight double").toPandas()
+    fitted = examples.withColumn("model", F.lit(label)).groupBy("model").applyInArrow(_fit, "feature long, weight double").toPandas()
     fitted = fitted.sort_values("feature")
     used = fitted[fitted.feature >= 0]
     constant = float(fitted.weight[fitted.feature < 0].sum())

@@ -36,6 +36,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def distinct(keys: np.ndarray) -> np.ndarray:
+    """The distinct values in order.  For many integers, sorting is faster than numpy's own hashing."""
+    keys = np.sort(keys)
+    new = np.ones(len(keys), dtype=bool)
+    new[1:] = keys[1:] != keys[:-1]
+    return keys[new]
+
+
 @lru_cache
 def byte_values(separators: bytes = WHITE_SPACE, fold_case: bool = False) -> np.ndarray:
     """A 64-bit value for each byte; 0 for separators.  ``fold_case`` reads A-Z as a-z."""
