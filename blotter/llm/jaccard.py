@@ -116,8 +116,35 @@ def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.concatenate([np.frombuffer(x.as_py(), kind) for x in column])
 
 
-def _count_shared(tiles: pa.Table) -> pa.Table:
-    """How many n-grams of each row, in one block of columns, occur in another row."""
+def _count_shared(blocks: int):
+    """How many n-grams of each row, in one block of columns, occur in another row.
+
+    The counts are packed into one line for each part of the rows, to be summed.
+    """
+
+    def run(tiles: pa.Table) -> pa.Table:
+        keys, counts = _shared(tiles)
+        part = keys % blocks
+        order = np.argsort(part, kind="stable")
+        keys, counts, part = keys[order], counts[order].astype(np.int32), part[order]
+        parts, starts = np.unique(part, return_index=True)
+        pieces = list(zip(starts, [*starts[1:], len(part)]))
+        return pa.table({
+            "part": parts,
+            "set_keys": pa.array([keys[i:j].tobytes() for i, j in pieces], pa.binary()),
+            "counts": pa.array([counts[i:j].tobytes() for i, j in pieces], pa.binary()),
+        })
+
+    return run
+
+
+def _sum_shared(counted: pa.Table) -> pa.Table:
+    keys, row = np.unique(_joined(counted["set_keys"], np.int64), return_inverse=True)
+    shared = np.bincount(row, _joined(counted["counts"], np.int32)).astype(np.int64)
+    return pa.table({"set_key": keys, "shared": shared})
+
+
+def _shared(tiles: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     keys, row = np.unique(_joined(tiles["set_keys"], np.int64), return_inverse=True)
     row = np.repeat(row, _joined(tiles["counts"], np.int32))
     entries = distinct(_joined(tiles["grams"], np.uint32).astype(np.uint64) << np.uint64(32) | row.astype(np.uint64))
@@ -127,7 +154,7 @@ def _count_shared(tiles: pa.Table) -> pa.Table:
     shared[1:] |= same
     shared[:-1] |= same
     counts = np.bincount(row[shared], minlength=len(keys))
-    return pa.table({"set_key": keys[counts > 0], "shared": counts[counts > 0]})
+    return keys[counts > 0], counts[counts > 0]
 
 
 def _grams(size: int):
@@ -219,9 +246,9 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
         docs.where("doc_id is not null")
         .mapInArrow(_tiles(words, blocks), "block long, set_keys binary, counts binary, grams binary")
         .groupBy("block")
-        .applyInArrow(_count_shared, "set_key long, shared long")
-        .groupBy("set_key")
-        .agg(F.sum("shared").alias("shared"))
+        .applyInArrow(_count_shared(blocks), "part long, set_keys binary, counts binary")
+        .groupBy("part")
+        .applyInArrow(_sum_shared, "set_key long, shared long")
     )
     possible = settle(
         classes.join(shared, "set_key")
