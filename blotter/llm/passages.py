@@ -25,8 +25,8 @@ from pyspark.sql.types import StructType
 from blotter.llm.words import Words, byte_values, find_words, ngrams, sliced
 
 WORDS = 20
-#: Text whose windows one task holds at a time: about 5 million windows.
-BLOCK_TEXT = 32 << 20
+#: Text whose windows one task holds at a time: about 2 million windows.
+BLOCK_TEXT = 12 << 20
 LATER = "__later"
 
 
@@ -76,8 +76,42 @@ def _tiles(size: int, blocks: int):
     return run
 
 
-def _find_later(tiles: pa.Table) -> pa.Table:
-    """The ranks of each document's windows, in one block of hashes, that repeat an earlier one."""
+def _find_later(blocks: int):
+    """Which windows of each document, in one block of hashes, repeat an earlier one.
+
+    A window is named by block * 2^32 + its rank among the document's windows in
+    that block.  The names are packed into one line for each part of the documents.
+    """
+
+    def run(tiles: pa.Table) -> pa.Table:
+        doc, rank = _repeats(tiles)
+        name = (tiles["block"][0].as_py() << 32) + rank.astype(np.int64)
+        part = doc % blocks
+        order = np.argsort(part, kind="stable")
+        doc, name, part = doc[order], name[order], part[order]
+        parts, starts = np.unique(part, return_index=True)
+        pieces = list(zip(starts, [*starts[1:], len(part)]))
+        return pa.table({
+            "part": parts,
+            "ids": pa.array([doc[i:j].tobytes() for i, j in pieces], pa.binary()),
+            "windows": pa.array([name[i:j].tobytes() for i, j in pieces], pa.binary()),
+        })
+
+    return run
+
+
+def _by_document(found: pa.Table) -> pa.Table:
+    """The names of each document's windows that repeat an earlier one, as 64-bit integers."""
+    doc, name = (np.concatenate([np.frombuffer(x.as_py(), np.int64) for x in found[c]]) for c in ("ids", "windows"))
+    order = np.argsort(doc, kind="stable")
+    ids, starts = np.unique(doc[order], return_index=True)
+    ends = pa.py_buffer(np.append(starts, len(doc)).astype(np.int64) * 8)
+    names = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ids), [None, ends, pa.py_buffer(name[order])])
+    return pa.table({"doc_id": ids, LATER: names.cast(pa.binary())})
+
+
+def _repeats(tiles: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Document and rank of the windows that repeat an earlier one."""
     doc, rank, repeats, hashes = [], [], [], []
     for tile in tiles.to_batches():
         for ids, counts, bits, fresh in zip(*(tile.column(c) for c in ("ids", "counts", "repeats", "hashes"))):
@@ -92,21 +126,15 @@ def _find_later(tiles: pa.Table) -> pa.Table:
     order = np.argsort(doc[fresh], kind="stable")
     fresh, hashes = fresh[order], hashes[order]
     repeats[fresh[_later(hashes, doc[fresh], rank[fresh])]] = True
-    doc, rank = doc[repeats], rank[repeats]
-    order = np.argsort(doc, kind="stable")
-    doc, rank = doc[order], rank[order]
-    ids, starts = np.unique(doc, return_index=True)
-    ends = pa.py_buffer(np.append(starts, len(doc)).astype(np.int64) * 4)
-    ranks = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ids), [None, ends, pa.py_buffer(rank)])
-    block = np.full(len(ids), tiles["block"][0].as_py())
-    return pa.table({"doc_id": ids, "block": block, "ranks": ranks.cast(pa.binary())})
+    return doc[repeats], rank[repeats]
 
 
 def _removed(words: Words, later: pa.Array, size: int, blocks: int) -> np.ndarray:
     """Which words lie in a window that is reported as a repeat."""
-    reports = later.flatten()
-    counts = later.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-    if not len(reports):
+    later = [x or b"" for x in later.to_pylist()]
+    counts = np.fromiter(map(len, later), np.int64, len(later)) // 8
+    names = np.frombuffer(b"".join(later), np.int64)
+    if not len(names):
         return np.zeros(len(words.starts), dtype=bool)
     hashes, at = ngrams(words, size)
     kept = counts[words.text[at]] > 0
@@ -114,10 +142,8 @@ def _removed(words: Words, later: pa.Array, size: int, blocks: int) -> np.ndarra
     key = words.text[at] * blocks + (hashes % np.uint64(blocks)).astype(np.int64)
     order = np.argsort(key, kind="stable")
     key = key[order]
-    ranks = reports.field("ranks")
-    ranks, lengths = np.frombuffer(b"".join(ranks.to_pylist()), np.int32), [len(x) // 4 for x in ranks.to_pylist()]
-    wanted = np.repeat(np.repeat(np.arange(len(counts)), counts) * blocks + reports.field("block").to_numpy(), lengths)
-    index = np.searchsorted(key, wanted) + ranks
+    wanted = np.repeat(np.arange(len(counts)), counts) * blocks + (names >> 32)
+    index = np.searchsorted(key, wanted) + (names & 0xFFFFFFFF)
     # A doc_id given with different texts can have ranks that one of them lacks.
     index = index[index < len(key)]
     starts = at[order[index]]
@@ -187,9 +213,9 @@ def drop_repeated_passages(docs: DataFrame, words: int = WORDS, layout: bool = T
     later = (
         texts.mapInArrow(_tiles(words, blocks), "block long, ids binary, counts binary, repeats binary, hashes binary")
         .groupBy("block")
-        .applyInArrow(_find_later, "doc_id long, block long, ranks binary")
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("block", "ranks")).alias(LATER))
+        .applyInArrow(_find_later(blocks), "part long, ids binary, windows binary")
+        .groupBy("part")
+        .applyInArrow(_by_document, f"doc_id long, {LATER} binary")
     )
     names = [n for n in docs.columns if n not in ("n_words", "n_removed")]
     result = StructType([docs.schema[n] for n in names]).add("n_words", "long").add("n_removed", "long")
