@@ -35,7 +35,7 @@ WORD_END = "</w>"
 LENGTHS = (4, 8, 12, 16, 24, 40)
 ROWS = 20_000
 #: A Python worker remembers the ids of so many strings.
-REMEMBERED = 600_000
+REMEMBERED = 150_000
 #: Characters that str.split() takes for white space but the vocabulary doesn't.
 NOT_SPACES = "\x1c\x1d\x1e\x1f"
 SPACES = regex.compile(r"[\s--[\x1c-\x1f]]+", regex.V1)
