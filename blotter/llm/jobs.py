@@ -92,11 +92,14 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The shard and place of each document, with shards of equal bytes."""
-    sharded = shards.shard_by_bytes(_read(spark, folder, "documents").select("doc_id", "text"), SHARDS)
-    return sharded.select(
-        "doc_id",
+    # What is returned of the text is taken before the rows move, so that the text needn't.
+    docs = _read(spark, folder, "documents").select(
+        "doc_id", "text",
         shards.text_size(F.col("text")).alias("size"),
         F.coalesce(F.crc32("text"), F.lit(0).cast("long")).alias("text_crc32"),
+    )
+    return shards.shard_by_bytes(docs, SHARDS).select(
+        "doc_id", "size", "text_crc32",
         F.lit("bytes").alias("law"),
         "shard",
         F.col("slot").cast("long").alias("slot"),
