@@ -35,7 +35,7 @@ from blotter.operators.linking import bounded_broadcast
 WORDS = 4
 PERCENT = 85
 #: Matrix entries that one task holds at a time, about 100 MB with its working copies.
-BLOCK_ENTRIES = 4_000_000
+BLOCK_ENTRIES = 2_000_000
 GRAM_BITS = np.uint64(52)
 GRAM = np.uint64((1 << 52) - 1)
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 NOT_ALPHANUMERIC = bytes([*range(0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 SLICE_TEXTS = 4096
 BLOCK_BYTES = 1 << 18
 BASE = 0x9E3779B97F4A7C15
@@ -137,7 +137,7 @@ def ngrams(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Ranges of rows that hold a few MB of text each (or one longer text), to bound memory."""
+    """Ranges of rows that hold about a MB of text each (or one longer text), to bound memory."""
     _, offsets = text_bytes(texts)
     i, n = 0, len(texts)
     while i < n:
@@ -148,7 +148,9 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
 
 
 def sliced(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in pieces of a few MB of text."""
+    """The rows of ``batches`` in pieces of about a MB of text."""
     for batch in batches:
         for i, j in slices(batch.column(column)):
             yield batch.slice(i, j - i)
+    # Idle Python workers stay; let them not hold on to memory.
+    pa.default_memory_pool().release_unused()
