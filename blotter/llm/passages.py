@@ -203,7 +203,7 @@ def drop_repeated_passages(docs: DataFrame, words: int = WORDS, layout: bool = T
     space.  All windows are judged on the given texts, not on what is left of
     them.  Returns the columns of ``docs`` with text cut down to what is kept (in
     its layout or joined by single spaces), then n_words and n_removed, which
-    replace columns of these names.  Null and empty texts
+    replace columns of these names.  Null and blank texts
     give an empty text; texts with fewer words stay whole.  A row given twice is
     one document and comes back twice; a row without doc_id stays whole.
     """
