@@ -64,7 +64,7 @@ def measure(rule: Rule) -> Column:
     if rule.rule == "coordinates":
         return F.count_if(~F.coalesce(c.between(rule.lo, rule.hi), F.lit(False)))
     if rule.rule == "values":
-        return F.count_distinct(c) + F.max(c.isNull().cast("int"))
+        return F.count_distinct(c) + F.coalesce(F.max(c.isNull().cast("int")), F.lit(0))
     raise ValueError(f"unknown rule {rule.rule!r}")
 
 

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.sources.sinks import checkpoint_root
+
 # monotonically_increasing_id puts the partition index above bit 33 and the
 # row's position inside its partition below it.
 _POSITION_BITS = 33
@@ -24,7 +26,9 @@ def with_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFra
     ``order`` should be total (break ties on enough columns); rows that tie
     on every column of ``order`` get distinct ranks in no fixed order.
     """
-    ids = df.orderBy(*order).select("*", F.monotonically_increasing_id().alias("__id"))
+    checkpoint_root(df.sparkSession)
+    # Sizes and positions must come from one sort: another can split the rows elsewhere.
+    ids = df.orderBy(*order).select("*", F.monotonically_increasing_id().alias("__id")).checkpoint()
     part = F.shiftright(F.col("__id"), _POSITION_BITS)
     sized = ids.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__size"))
     before = F.sum("__size").over(

@@ -18,33 +18,37 @@ from blotter.functions.datetime import date_from_text
 from blotter.operators import cleaning, geo, linking, metrics
 from blotter.schemas import ARREST_FILES
 from blotter.sources.extracts import Extracts
-from blotter.sources.sinks import Release, output_root, replace_table
+from blotter.sources.sinks import Release, output_root, path_exists, replace_table
 
-# How many offending keys an error message lists; the full list is the
-# result of the key-violation jobs.
+# How many offending keys an error message shows; all of them are in the table it names.
 KEYS_IN_MESSAGE = 20
 
 
 class KeyViolationError(RuntimeError):
     """A table's key is repeated or NULL on some rows; nothing was published."""
 
-    def __init__(self, table: str, key: str, total: int, sample: list):
-        self.table, self.key, self.total, self.sample = table, key, total, sample
+    def __init__(self, table: str, key: str, total: int, sample: list, path: str):
+        self.table, self.key, self.total, self.sample, self.path = table, key, total, sample, path
         shown = ", ".join(f"{k} ({n} rows)" for k, n in sample)
         more = f" and {total - len(sample)} more" if total > len(sample) else ""
         super().__init__(
             f"{table}: {total} {key} values are repeated or NULL: {shown}{more}; "
-            "nothing was published"
+            f"nothing was published (all of them are in {path})"
         )
 
 
 def check_key(df: DataFrame, key: str, table: str) -> None:
-    """Raise ``KeyViolationError`` unless ``key`` is unique and never NULL in ``df``."""
-    violations = cleaning.key_violations(df.select(key), key)
+    """Raise ``KeyViolationError`` unless ``key`` is unique and never NULL in ``df``.
+
+    All violations are written to ``<output>/key_violations/<table>`` before.
+    """
+    spark = df.sparkSession
+    root = f"{output_root(spark)}/key_violations"
+    violations = replace_table(spark, cleaning.key_violations(df.select(key), key), root, table)
     sample = violations.orderBy(F.col(key).asc_nulls_first()).limit(KEYS_IN_MESSAGE).collect()
     if sample:
         total = violations.count()
-        raise KeyViolationError(table, key, total, [(r[key], r["rows"]) for r in sample])
+        raise KeyViolationError(table, key, total, [(r[key], r["rows"]) for r in sample], f"{root}/{table}")
 
 
 def _publish_checked(spark: SparkSession, rows: DataFrame, name: str, key: str) -> DataFrame:
@@ -241,6 +245,9 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
             ),
             "hotspot_labels": release.stage("hotspot_labels", geo.hotspot_labels(grid)),
         }
+        exported = [f"export/{name}" for name in core]
+        for name, table in core.items():
+            release.stage(f"export/{name}", table)
         published = release.commit()
     tables = {
         "clean_crimes": spark.read.parquet(published["crime"]),
@@ -250,8 +257,8 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     }
     tables.update({n: spark.read.parquet(published[n]) for n in outputs})
     counts = row_counts(tables, label="output")
-    exported = spark.createDataFrame([("parquet_export", 3)], "output string, rows bigint")
-    return counts.unionByName(exported)
+    written = sum(path_exists(spark, published[name]) for name in exported)
+    return counts.unionByName(spark.createDataFrame([("parquet_export", written)], "output string, rows bigint"))
 
 
 # Partition column of the flagged crime table: the year of occurrence.  Late

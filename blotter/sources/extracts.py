@@ -32,8 +32,8 @@ def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_csv_extract(spark: SparkSession, path: str, layout: StructType) -> DataFrame:
     """A headered CSV extract, conformed by position to ``layout``.
 
-    Every field is read as text (``""`` quotes escape a quote, a malformed
-    line fails the read), spaces are deleted from the headers, and each
+    Every field is read as text (``""`` quotes escape a quote, quoted fields may
+    hold line breaks, a malformed line fails the read), spaces are deleted from the headers, and each
     column is cast to the type at its position in ``layout``.  A value that
     does not fit its type stops the job.  A missing path raises.
     """
@@ -44,6 +44,7 @@ def read_csv_extract(spark: SparkSession, path: str, layout: StructType) -> Data
         escape='"',
         mode="FAILFAST",
         enforceSchema=False,
+        multiLine=True,
     )
     return conform_by_position(normalize_headers(raw), layout)
 

@@ -45,7 +45,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         )
     folder = tempfile.mkdtemp(prefix="blotter-checkpoints-")
     spark.sparkContext.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
     return folder
 
 
@@ -143,15 +142,26 @@ class Release:
         return f"{self.root}/{name}"
 
     def commit(self) -> dict[str, str]:
-        """Move every staged table into place; returns name -> published path."""
+        """Move every staged table into place; returns name -> published path.
+
+        If a move fails, the moves before it are undone, so every earlier
+        version is back in its place when the error is raised.
+        """
         replaced = f"{self.root}/_replaced/{self.run}"
-        published = {}
-        for name, path in self.staged.items():
-            target = self.target(name)
-            if path_exists(self.spark, target):
-                _rename(self.spark, target, f"{replaced}/{name}")
-            _rename(self.spark, path, target)
-            published[name] = target
+        published, moved = {}, []
+        try:
+            for name, path in self.staged.items():
+                target = self.target(name)
+                if path_exists(self.spark, target):
+                    _rename(self.spark, target, f"{replaced}/{name}")
+                    moved.append((target, f"{replaced}/{name}"))
+                _rename(self.spark, path, target)
+                moved.append((path, target))
+                published[name] = target
+        except Exception:
+            for before, after in reversed(moved):
+                _rename(self.spark, after, before)
+            raise
         self.committed = True
         _delete_own(self.spark, self.staging)
         return published

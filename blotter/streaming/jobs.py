@@ -55,7 +55,12 @@ def stream_extract(
     """One extract read as a file stream, with the schema of its files."""
     path = extract_path(folder, name)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", files_per_batch)
+        # By default, files much older than the newest one seen are skipped.
+        .option("maxFileAge", "36500d")
+    )
     if is_directory(spark, path):
         return reader.parquet(path)
     parent, _, file_name = path.rpartition("/")

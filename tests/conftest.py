@@ -26,13 +26,10 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         # A zone with daylight saving: wall-clock results must not depend on it.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="blotter-test-checkpoints-"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="blotter-test-checkpoints-")
-        session.sparkContext.setCheckpointDir(folder)
-        session.conf.set("spark.checkpoint.dir", folder)
     yield session
     session.stop()
 

@@ -153,3 +153,38 @@ def linking_flag(spark, crimes, arrested):
 
     flagged = linking.flag_arrested(crimes, arrest_rows(spark, [dict(report_id=k) for k in arrested]))
     return flagged.withColumn("occ_year", F.substring("date_occ", 1, 4).cast("int"))
+
+
+def test_a_failed_move_brings_back_every_earlier_table(spark, output_dir, monkeypatch):
+    from blotter.sources import sinks
+
+    for name in ("a", "b"):
+        sinks.replace_table(spark, spark.range(1), output_dir, name)
+    rename = sinks._rename
+    for failing in range(4):
+        calls = []
+
+        def move(session, src, dst):
+            calls.append(dst)
+            if len(calls) == failing + 1:
+                raise OSError("made up for the test")
+            rename(session, src, dst)
+
+        monkeypatch.setattr(sinks, "_rename", move)
+        with pytest.raises(OSError), sinks.Release(spark, output_dir) as release:
+            release.stage("a", spark.range(2))
+            release.stage("b", spark.range(2))
+            release.commit()
+        monkeypatch.setattr(sinks, "_rename", rename)
+        assert [spark.read.parquet(f"{output_dir}/{n}").count() for n in ("a", "b")] == [1, 1]
+
+
+def test_ranks_of_many_wide_rows_are_gapless(spark):
+    from pyspark.sql import functions as F
+
+    from blotter.operators.ranking import with_rank
+
+    rows = spark.range(1_000_000).select("id", F.xxhash64("id").alias("v"), F.repeat(F.sha2(F.col("id").cast("string"), 256), 2).alias("text"))
+    ranked = with_rank(rows.repartition(16), [F.col("v")])
+    least, most, distinct, texts = ranked.agg(F.min("rank"), F.max("rank"), F.count_distinct("rank"), F.count_distinct("text")).first()
+    assert (least, most, distinct, texts) == (1, 1_000_000, 1_000_000, 1_000_000)

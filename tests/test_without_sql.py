@@ -101,7 +101,7 @@ def test_key_gate_counts_every_repeated_key(spark, data_dir, output_dir):
     with pytest.raises(publish.KeyViolationError) as err:
         publish.clean_crimes(spark, folder)
     assert err.value.total == checks.crime_key_violations(spark, folder).count()
-    assert len(err.value.sample) == min(err.value.total, publish.KEYS_IN_MESSAGE)
+    assert spark.read.parquet(err.value.path).count() == err.value.total
 
 
 def valid_crimes_pd(data_dir, scale) -> pd.DataFrame:
