@@ -33,7 +33,7 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 WORD_END = "</w>"
 #: Words up to these lengths are merged together; longer ones keep their ranks in a heap.
 LENGTHS = (4, 8, 12, 16, 24, 40)
-ROWS = 20_000
+ROWS = 8_000
 #: A Python worker remembers the ids of so many strings.
 REMEMBERED = 150_000
 #: Characters that str.split() takes for white space but the vocabulary doesn't.
