@@ -5,7 +5,8 @@
     python -m blotter ratio_grid /data/extracts --write /data/out/ratio_grid
     spark-submit --py-files blotter.zip blotter/__main__.py full_refresh /data/extracts
 
-The job reads the four extracts from the folder and either shows its first
+The job reads the four extracts from the folder (publishing jobs read the
+month's new download there, ``crime_2010_next`` and so on) and either shows its first
 rows or writes its result as Parquet.  Tables that a job publishes go under
 ``--output`` (default: ``<spark.checkpoint.dir>/blotter``).
 """
@@ -16,6 +17,7 @@ import argparse
 import sys
 
 from blotter.plans import find_job, job_names
+from blotter.plans.checks import GATED, run_gated
 from blotter.session import build_session
 
 
@@ -38,7 +40,10 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(f"blotter-{args.job}")
     if args.output:
         spark.conf.set("blotter.output.dir", args.output)
-    result = find_job(args.job)(spark, args.folder)
+    if args.job in GATED:
+        result = run_gated(spark, args.folder, args.job)
+    else:
+        result = find_job(args.job)(spark, args.folder)
     if args.write:
         result.write.mode("errorifexists").parquet(args.write)
     else:

@@ -5,11 +5,10 @@ crime counts as cleared when some valid arrest has ``report_id = dr_no``,
 whatever its area or date.  The arrest side is reduced to its distinct
 report numbers before the join, so the join keeps the crime row count.
 
-Key sets are joined with ``bounded_broadcast``: the set is counted first
-and broadcast only when it has at most a fixed number of rows, so the large
-side is never shuffled for a key set that fits in memory.  A larger set is
-joined by shuffle, and the distinct step has already hash-partitioned it on
-the key.
+Key sets are joined with ``bounded_broadcast``: the set is computed once, into
+the shared checkpoint folder, and broadcast only when it has at most a fixed
+number of rows, so the large side is never shuffled for a key set that fits in
+memory.  A larger set is joined by shuffle.
 """
 
 from __future__ import annotations
@@ -17,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.sources.sinks import checkpoint_root
+
 _HIT = "__arrest_hit"
 _KEY = "__arrest_key"
 
@@ -32,10 +33,13 @@ MAX_BROADCAST_ROWS = 1_000_000
 def bounded_broadcast(keys: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``keys`` marked for broadcast when counting shows at most ``max_rows`` rows.
 
-    The count is a proof of size taken before planning the join; a larger
-    set is returned unmarked and joined by shuffle.  ``max_rows`` defaults to
-    ``MAX_BROADCAST_KEYS``.
+    The keys are checkpointed first, so that counting and joining them don't
+    compute them twice.  The count is a proof of size taken before planning the
+    join; a larger set is returned unmarked and joined by shuffle.  ``max_rows``
+    defaults to ``MAX_BROADCAST_KEYS``.
     """
+    checkpoint_root(keys.sparkSession)
+    keys = keys.checkpoint()
     limit = MAX_BROADCAST_KEYS if max_rows is None else max_rows
     return F.broadcast(keys) if keys.count() <= limit else keys
 

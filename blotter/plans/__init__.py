@@ -31,6 +31,8 @@ _JOB_MODULES = (
     "blotter.plans.checks",
     "blotter.plans.staging",
     "blotter.plans.publish",
+    "blotter.plans.hotspots",
+    "blotter.plans.downloads",
     "blotter.plans.approx",
     "blotter.streaming.jobs",
 )

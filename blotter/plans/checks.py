@@ -186,36 +186,48 @@ def distinct_code_values(spark: SparkSession, folder: str) -> DataFrame:
     return _union(parts)
 
 
-def _publish_and_enforce(spark: SparkSession, report: DataFrame, name: str) -> DataFrame:
-    root = f"{output_root(spark)}/quality"
-    written = replace_table(spark, report, root, name)
-    enforce(written, where=f"{root}/{name}")
-    return written
+#: Jobs whose report decides whether a run may go on.
+GATED = ("crime_quality_report", "arrest_quality_report", "quality_report_all_extracts")
+
+
+def _publish(spark: SparkSession, report: DataFrame, name: str) -> DataFrame:
+    return replace_table(spark, report, f"{output_root(spark)}/quality", name)
+
+
+def run_gated(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Run one of the ``GATED`` jobs, then fail once if its written report has failed error rules."""
+    report = {
+        "crime_quality_report": crime_quality_report,
+        "arrest_quality_report": arrest_quality_report,
+        "quality_report_all_extracts": quality_report_all_extracts,
+    }[name](spark, folder)
+    enforce(report, where=f"{output_root(spark)}/quality/{name}")
+    return report
 
 
 def crime_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """The incident checker's 22 rules on the older crime extract.
 
-    The report is written first; then the job fails once if any error rule
-    failed, naming each of them.
+    The report is written and returned whole; ``run_gated`` then fails the run
+    if any error rule failed, naming each of them.
     """
     report = quality_report(Extracts(spark, folder).read(CRIME_FILES[0]), CRIME_RULES)
-    return _publish_and_enforce(spark, report, "crime_quality_report")
+    return _publish(spark, report, "crime_quality_report")
 
 
 def arrest_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The arrest checker's 16 rules on the older arrest extract, then the gate."""
+    """The arrest checker's 16 rules on the older arrest extract, written and returned."""
     report = quality_report(Extracts(spark, folder).read(ARREST_FILES[0]), ARREST_RULES)
-    return _publish_and_enforce(spark, report, "arrest_quality_report")
+    return _publish(spark, report, "arrest_quality_report")
 
 
 def quality_report_all_extracts(spark: SparkSession, folder: str) -> DataFrame:
-    """Both checkers' rules on every extract (76 rows), then one gate over all of them."""
+    """Both checkers' rules on every extract (76 rows), written and returned."""
     parts = []
     for name, kind, df in _files(Extracts(spark, folder)):
         rules = CRIME_RULES if kind == "crime" else ARREST_RULES
         parts.append(quality_report(df, rules).select(F.lit(name).alias("file"), "*"))
-    return _publish_and_enforce(spark, _union(parts), "quality_report_all_extracts")
+    return _publish(spark, _union(parts), "quality_report_all_extracts")
 
 
 def header_alignment(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,9 @@ folder of the run, its key is checked by reading back the key column alone
 (a cheap, pruned scan of the written files instead of a second evaluation of
 the whole cleaning plan), and only then is it moved into place.  A failed
 check leaves the published tables as they were.
+
+The monthly jobs read the month's new download, files with the suffix
+``DOWNLOAD_SUFFIX``; pass ``suffix=""`` to publish the stored extracts.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 from blotter.functions.datetime import date_from_text
 from blotter.operators import cleaning, geo, linking, metrics
 from blotter.schemas import ARREST_FILES
-from blotter.sources.extracts import Extracts
+from blotter.sources.extracts import DOWNLOAD_SUFFIX, Extracts
 from blotter.sources.sinks import Release, output_root, path_exists, replace_table
 
 # How many offending keys an error message shows; all of them are in the table it names.
@@ -60,20 +63,20 @@ def _publish_checked(spark: SparkSession, rows: DataFrame, name: str, key: str)
     return spark.read.parquet(path)
 
 
-def clean_crimes(spark: SparkSession, folder: str) -> DataFrame:
+def clean_crimes(spark: SparkSession, folder: str, suffix: str = DOWNLOAD_SUFFIX) -> DataFrame:
     """Both crime extracts as the published, typed ``crime`` table.
 
     Rows are matched by position, invalid victims are dropped before any
     time is parsed or key checked, and a report number on several kept rows
     (or a NULL one) fails the job, naming the numbers, with nothing published.
     """
-    rows = cleaning.clean_crime_rows(Extracts(spark, folder).crimes())
+    rows = cleaning.clean_crime_rows(Extracts(spark, folder, suffix).crimes())
     return _publish_checked(spark, rows, "crime", "dr_no")
 
 
-def clean_arrests(spark: SparkSession, folder: str) -> DataFrame:
+def clean_arrests(spark: SparkSession, folder: str, suffix: str = DOWNLOAD_SUFFIX) -> DataFrame:
     """Both arrest extracts as the published, typed ``arrest`` table, with the key gate."""
-    rows = cleaning.clean_arrest_rows(Extracts(spark, folder).arrests())
+    rows = cleaning.clean_arrest_rows(Extracts(spark, folder, suffix).arrests())
     return _publish_checked(spark, rows, "arrest", "report_id")
 
 
@@ -198,14 +201,14 @@ def _stage_core(release: Release, ex: Extracts) -> dict[str, DataFrame]:
     }
 
 
-def parquet_export(spark: SparkSession, folder: str) -> DataFrame:
+def parquet_export(spark: SparkSession, folder: str, suffix: str = DOWNLOAD_SUFFIX) -> DataFrame:
     """Write the published crime (with ``wasArrested``), arrest and scorecard tables.
 
     Three unpartitioned Parquet folders under ``<output>/export`` replace the
     previous ones together; when a key check fails nothing is written.
     Returns one row per folder with the rows written.
     """
-    ex = Extracts(spark, folder)
+    ex = Extracts(spark, folder, suffix)
     root = f"{output_root(spark)}/export"
     with Release(spark, root) as release:
         _stage_core(release, ex)
@@ -213,7 +216,7 @@ def parquet_export(spark: SparkSession, folder: str) -> DataFrame:
     return row_counts({n: spark.read.parquet(p) for n, p in published.items()})
 
 
-def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def full_refresh(spark: SparkSession, folder: str, suffix: str = DOWNLOAD_SUFFIX) -> DataFrame:
     """The monthly rebuild of every output from the four extracts.
 
     Clean tables with the arrest flag, scorecard, both heat layers, the
@@ -223,7 +226,7 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     together.  Outputs depend on the extracts alone, so a rerun (also after
     a stop part-way) gives the same outputs.  Returns each output's rows.
     """
-    ex = Extracts(spark, folder)
+    ex = Extracts(spark, folder, suffix)
     with Release(spark, output_root(spark)) as release:
         core = _stage_core(release, ex)
         crimes, arrests = core["crime"], core["arrest"]
@@ -264,10 +267,7 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
 # Partition column of the flagged crime table: the year of occurrence.  Late
 # arrests mostly concern recent crimes, so a merge touches few partitions.
 FLAG_PARTITION = "occ_year"
-
-
-def _partition_folder(column: str, value) -> str:
-    return f"{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+FLAGGED_TABLE = "flagged_crime"
 
 
 def merge_arrest_flags(
@@ -282,8 +282,8 @@ def merge_arrest_flags(
     Crimes whose number is the report ID of one of ``arrests`` get
     ``wasArrested`` set; flags never turn false and other rows keep their
     values.  When the table is partitioned by ``partition_by``, only the
-    partitions holding a flag that changes are rewritten (each read alone,
-    thanks to partition pruning) and swapped in; all other partition folders
+    partitions holding a flag that changes are rewritten, all in one write, and
+    swapped in; all other partition folders
     stay as they are.  A ``<table>_changes`` table (one row per report number
     whose flag turned true, with its crime rows) is published in the same
     release.  Merging the same arrests again finds nothing to change.
@@ -293,29 +293,47 @@ def merge_arrest_flags(
     partitioned = partition_by is not None and partition_by in before.columns
     hits = linking.bounded_broadcast(linking.arrest_keys(arrests))
     merged = before.join(hits, F.col("dr_no") == F.col("__arrest_key"), "left")
-    turned = ~F.col("wasArrested") & F.col("__arrest_hit").isNotNull()
-    changes = merged.where(turned).groupBy("dr_no").agg(F.count(F.lit(1)).alias("crime_rows"))
-    updated = merged.withColumn(
-        "wasArrested", F.col("wasArrested") | F.col("__arrest_hit").isNotNull()
-    ).drop("__arrest_key", "__arrest_hit")
+    hit = F.col("__arrest_hit").isNotNull()
+    turned = merged.where(~F.col("wasArrested") & hit)
+    updated = merged.withColumn("wasArrested", F.col("wasArrested") | hit).drop("__arrest_key", "__arrest_hit")
     with Release(spark, root) as release:
-        release.stage(f"{table}_changes", changes)
         if not partitioned:
+            changes = turned.groupBy("dr_no").agg(F.count(F.lit(1)).alias("crime_rows"))
+            release.stage(f"{table}_changes", changes)
             release.stage(table, updated)
         else:
+            found = turned.groupBy("dr_no", partition_by).agg(F.count(F.lit(1)).alias("crime_rows")).checkpoint()
+            changes = found.groupBy("dr_no").agg(F.sum("crime_rows").alias("crime_rows"))
+            release.stage(f"{table}_changes", changes)
             # One value per partition holding a change: bounded by the
             # number of partitions, not by the data.
-            touched = [r[0] for r in merged.where(turned).select(partition_by).distinct().collect()]
-            for value in touched:
-                same = F.col(partition_by).isNull() if value is None else F.col(partition_by) == value
-                release.stage(
-                    f"{table}/{_partition_folder(partition_by, value)}",
-                    updated.where(same).drop(partition_by),
-                )
+            touched = [r[0] for r in found.select(partition_by).distinct().collect()]
+            if touched:
+                same = F.col(partition_by).isin([v for v in touched if v is not None])
+                rows = updated.where(same | F.col(partition_by).isNull() if None in touched else same)
+                release.stage_partitions(table, rows, partition_by)
         published = release.commit()
     return spark.read.parquet(published[f"{table}_changes"])
 
 
+def publish_flagged_crimes(spark: SparkSession, ex: Extracts, arrests: DataFrame) -> DataFrame:
+    """Publish the valid crimes of ``ex`` with ``wasArrested``, partitioned by year of occurrence."""
+    crimes = cleaning.valid_crimes(ex.crimes()).withColumn(FLAG_PARTITION, F.year(date_from_text("date_occ", strict=False)))
+    flagged = linking.flag_arrested(crimes, arrests.select("report_id"))
+    return replace_table(spark, flagged, output_root(spark), FLAGGED_TABLE, FLAG_PARTITION)
+
+
+def was_arrested(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per valid crime: its number and whether a valid arrest carries it.
+
+    The flag is stored as ``wasArrested`` in the published ``flagged_crime``
+    table, which ``merge_new_arrest_flags`` keeps up to date.
+    """
+    ex = Extracts(spark, folder)
+    flagged = publish_flagged_crimes(spark, ex, cleaning.valid_arrests(ex.arrests()))
+    return flagged.select("dr_no", "wasArrested")
+
+
 def merge_new_arrest_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the current arrest extract into the crime flags; report newly flagged crimes.
 
@@ -327,21 +345,15 @@ def merge_new_arrest_flags(spark: SparkSession, folder: str) -> DataFrame:
     its valid crime rows.
     """
     ex = Extracts(spark, folder)
-    root = output_root(spark)
-    crimes = cleaning.valid_crimes(ex.crimes()).withColumn(
-        FLAG_PARTITION, F.year(date_from_text("date_occ"))
-    )
-    older = cleaning.valid_arrests(ex.read(ARREST_FILES[0])).select("report_id")
-    replace_table(
-        spark, linking.flag_arrested(crimes, older), root, "flagged_crime", FLAG_PARTITION
-    )
-    newer = cleaning.valid_arrests(ex.read(ARREST_FILES[1])).select("report_id")
-    return merge_arrest_flags(spark, root, "flagged_crime", newer)
+    publish_flagged_crimes(spark, ex, cleaning.valid_arrests(ex.read(ARREST_FILES[0])))
+    newer = cleaning.valid_arrests(ex.read(ARREST_FILES[1]))
+    return merge_arrest_flags(spark, output_root(spark), FLAGGED_TABLE, newer)
 
 
 # The jobs of this module, each a function (spark, folder) -> DataFrame.
 JOBS = (
     "quarantine_summary",
+    "was_arrested",
     "clean_crimes",
     "clean_arrests",
     "clean_crimes_with_quarantine",

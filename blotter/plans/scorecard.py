@@ -90,11 +90,6 @@ def safety_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.rank_by_safety(scorecard_from(Extracts(spark, folder)))
 
 
-def was_arrested(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per valid crime: its number and whether a valid arrest carries it."""
-    return flagged_crimes(Extracts(spark, folder)).select("dr_no", "wasArrested")
-
-
 def valid_crimes(spark: SparkSession, folder: str) -> DataFrame:
     """Crime rows passing the victim filter: dr_no, area_name, vict_age, vict_sex."""
     ex = Extracts(spark, folder)
@@ -328,6 +323,44 @@ def reporting_delay_by_area(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def victim_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid crimes per area, victim sex and age band, for the scorecard's detail view.
+
+    ``age_from`` is the band's lowest age: 0 for age 0 alone, which stands for
+    an unknown age, 1 for ages 1 to 9, then one band for every ten years.
+    """
+    age = F.col("vict_age")
+    band = F.when(age.between(1, 9), 1).otherwise(F.floor(age / 10) * 10).cast("int")
+    return (
+        cleaning.valid_crimes(Extracts(spark, folder).crimes())
+        .groupBy(F.col("area_name").alias("area"), "vict_sex", band.alias("age_from"))
+        .agg(F.count(F.lit(1)).alias("crimes"))
+    )
+
+
+# Case statuses that say someone was arrested: an adult, a juvenile.
+ARREST_STATUSES = ("AA", "JA")
+
+
+def clearance_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per area, how far the two signs of an arrest agree, to check the clearance rate.
+
+    A valid crime is ``matched`` when a valid arrest carries its report number,
+    and has an ``arrest_status`` when its case status says so.
+    """
+    status = F.coalesce(F.col("status").isin(*ARREST_STATUSES), F.lit(False))
+    return (
+        flagged_crimes(Extracts(spark, folder))
+        .groupBy(F.col("area_name").alias("area"))
+        .agg(
+            F.count(F.lit(1)).alias("crimes"),
+            F.count_if("wasArrested").alias("matched"),
+            F.count_if(status).alias("arrest_status"),
+            F.count_if(F.col("wasArrested") & status).alias("both"),
+        )
+    )
+
+
 # The jobs of this module, each a function (spark, folder) -> DataFrame.
 JOBS = (
     "charge_group_mix",
@@ -340,7 +373,6 @@ JOBS = (
     "clearance_rate",
     "safety_score",
     "safety_ranking",
-    "was_arrested",
     "valid_crimes",
     "valid_arrests",
     "rejected_counts",
@@ -349,4 +381,6 @@ JOBS = (
     "monthly_crime_counts",
     "crime_arrest_pairs",
     "reporting_delay_by_area",
+    "victim_profile",
+    "clearance_agreement",
 )

@@ -14,7 +14,7 @@ from blotter.functions.datetime import date_from_text
 from blotter.operators import cleaning
 from blotter.schemas import ARREST_FILES, CRIME_FILES
 from blotter.sources.extracts import Extracts
-from blotter.sources.sinks import Release, append_by_position, output_root
+from blotter.sources.sinks import Release, append_by_position, output_root, replace_table
 
 # Date and time texts the arrest staging table folds into two timestamps.
 ARREST_TIME_TEXTS = ("arrest_date", "arrest_time", "booking_date", "booking_time")
@@ -100,6 +100,21 @@ def load_arrest_extract(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def append_arrest_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """The arrest staging table: the older extract, then the current one appended by position.
+
+    Dates and times are folded into arrest and booking timestamps.  The table is
+    first replaced by the older extract, so a rerun gives the same rows.
+    """
+    ex = Extracts(spark, folder)
+    older = ex.read(ARREST_FILES[0])
+    newer = ex.read(ARREST_FILES[1]).toDF(*older.columns)
+    root = f"{output_root(spark)}/staging"
+    replace_table(spark, stage_arrest_rows(older), root, "arrest")
+    append_by_position(spark, stage_arrest_rows(newer), f"{root}/arrest")
+    return spark.read.parquet(f"{root}/arrest")
+
+
 # The jobs of this module, each a function (spark, folder) -> DataFrame.
 JOBS = (
     "union_crimes",
@@ -111,4 +126,5 @@ JOBS = (
     "report_date",
     "append_crime_extract",
     "load_arrest_extract",
+    "append_arrest_extract",
 )

@@ -4,7 +4,8 @@ Adaptive execution re-plans joins and aggregations from the sizes measured
 at run time: it broadcasts a join side only when its measured size is under
 the broadcast threshold, merges small shuffle partitions, and splits a
 partition that holds a hot report number (one key may carry a large share
-of the rows) into several tasks.  Jobs never hint a broadcast themselves.
+of the rows) into several tasks.  Jobs hint a broadcast only for key sets whose
+rows they have counted (``operators.linking.bounded_broadcast``).
 """
 
 from __future__ import annotations
@@ -34,11 +35,11 @@ def scale_settings(input_bytes: int) -> dict[str, str]:
     """Partition settings for extracts of ``input_bytes`` in total.
 
     The initial shuffle partition count gives each partition about 256 MB
-    of input (between 200 and 100,000 partitions); adaptive execution then
+    of input (at least 200 partitions); adaptive execution then
     merges partitions that turn out small, so a task's share of a shuffle
     stays within executor memory even when a few keys dominate.
     """
-    partitions = max(200, min(100_000, -(-input_bytes // SHUFFLE_PARTITION_BYTES)))
+    partitions = max(200, -(-input_bytes // SHUFFLE_PARTITION_BYTES))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(SHUFFLE_PARTITION_BYTES),

@@ -10,11 +10,13 @@ numbers by schema inference.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter.operators.cleaning import (
     conform_by_position,
     normalize_headers,
+    quoted,
     union_by_position,
 )
 from blotter.schemas import ARREST_FILES, CRIME_FILES
@@ -33,9 +35,10 @@ def read_csv_extract(spark: SparkSession, path: str, layout: StructType) -> Data
     """A headered CSV extract, conformed by position to ``layout``.
 
     Every field is read as text (``""`` quotes escape a quote, quoted fields may
-    hold line breaks, a malformed line fails the read), spaces are deleted from the headers, and each
-    column is cast to the type at its position in ``layout``.  A value that
-    does not fit its type stops the job.  A missing path raises.
+    hold line breaks, a malformed line fails the read), spaces are deleted from
+    the headers, and each column is cast to the type at its position in
+    ``layout``.  Text stays as it is, but for empty text, which becomes NULL.
+    A value that does not fit its type stops the job.  A missing path raises.
     """
     raw = spark.read.csv(
         path,
@@ -46,22 +49,30 @@ def read_csv_extract(spark: SparkSession, path: str, layout: StructType) -> Data
         enforceSchema=False,
         multiLine=True,
     )
-    return conform_by_position(normalize_headers(raw), layout)
+    texts = normalize_headers(raw)
+    filled = texts.select(*[F.nullif(quoted(c), F.lit("")).alias(c) for c in texts.columns])
+    return conform_by_position(filled, layout)
+
+
+#: A month's new download lies beside the stored extracts, e.g. ``crime_2020_next.parquet``.
+DOWNLOAD_SUFFIX = "_next"
 
 
 class Extracts:
     """The four raw extracts in one folder.
 
     ``crimes()`` and ``arrests()`` give both files of a kind as one table,
-    matched by column position and keeping every row.
+    matched by column position and keeping every row.  ``suffix`` follows each
+    file's name: ``DOWNLOAD_SUFFIX`` reads a month's new download.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, suffix: str = ""):
         self.spark = spark
         self.folder = folder
+        self.suffix = suffix
 
     def read(self, name: str) -> DataFrame:
-        return read_extract(self.spark, self.folder, name)
+        return read_extract(self.spark, self.folder, name + self.suffix)
 
     def crimes(self) -> DataFrame:
         return union_by_position(*[self.read(n) for n in CRIME_FILES])

@@ -138,6 +138,16 @@ class Release:
         self.staged[name] = path
         return self.spark.read.parquet(path)
 
+    def stage_partitions(self, name: str, df: DataFrame, partition_by: str) -> None:
+        """Write ``df``, so that a commit replaces just the partitions of table ``name`` that it holds."""
+        path = f"{self.staging}/{name}"
+        df.write.mode("errorifexists").partitionBy(partition_by).parquet(path)
+        fs, jpath = _jpath(self.spark, path)
+        for status in fs.listStatus(jpath):
+            if status.isDirectory():
+                folder = status.getPath().getName()
+                self.staged[f"{name}/{folder}"] = f"{path}/{folder}"
+
     def target(self, name: str) -> str:
         return f"{self.root}/{name}"
 

@@ -75,7 +75,7 @@ def stream_kind(spark: SparkSession, folder: str, names: Sequence[str]) -> DataF
 # Version of the sink and state layout; a change to a job's sinks or
 # aggregation state gets a new number, so that a job never resumes from
 # checkpoints written by an incompatible layout.
-STATE_LAYOUT = 1
+STATE_LAYOUT = 2
 
 
 def stream_root(spark: SparkSession, job: str, folder: str) -> str:
@@ -244,18 +244,18 @@ def streaming_cell_counts(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_arrest_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Each valid crime's arrested flag while crimes and arrests both stream in.
 
-    Valid crime numbers go to one sink; each valid arrest report ID is
-    emitted once, when first seen, to a sink of flag updates (the crimes
-    with that number now count as arrested).  Nothing is dropped for
-    lateness: an arrest before its crime, or years after, still flags it.
+    Valid crime numbers go to one sink.  A number goes to the sink of flag
+    updates once, as soon as both a valid crime and a valid arrest carry it,
+    whichever came first; arrests without a crime change no flag.  Nothing is
+    dropped for lateness: an arrest years after its crime still flags it.
     Returns one row per valid crime row: dr_no, wasArrested.
     """
     root = stream_root(spark, "arrest_flags", folder)
     crimes = _valid_crime_stream(spark, folder).select("dr_no")
     arrests = stream_kind(spark, folder, ARREST_FILES).where(cleaning.valid_arrestee())
     updates = (
-        arrests.select(F.col("report_id").alias("dr_no"))
-        .dropDuplicates(["dr_no"])
+        crimes.dropDuplicates(["dr_no"])
+        .join(arrests.select(F.col("report_id").alias("dr_no")).dropDuplicates(["dr_no"]), "dr_no")
         .withColumn("wasArrested", F.lit(True))
     )
     _finish(file_sink(crimes, root, "crime_rows"), file_sink(updates, root, "flag_updates"))

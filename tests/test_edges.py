@@ -105,7 +105,7 @@ def test_repeated_key_across_extracts_publishes_nothing(spark, write_extracts, o
     folder = write_extracts({"crime_2010": crimes, "crime_2020": crimes,
                              "arrest_2010": arrests, "arrest_2020": arrest_rows(spark, [dict(report_id=2)])})
     with pytest.raises(publish.KeyViolationError, match="7 \\(2 rows\\)"):
-        publish.clean_crimes(spark, folder)
+        publish.clean_crimes(spark, folder, suffix="")
     assert not os.path.exists(os.path.join(output_dir, "crime"))
 
 
@@ -116,7 +116,7 @@ def test_key_repeated_only_on_a_dropped_row_passes(spark, write_extracts, output
         "arrest_2010": arrest_rows(spark, [dict(report_id=1)]),
         "arrest_2020": arrest_rows(spark, [dict(report_id=2)]),
     })
-    assert publish.clean_crimes(spark, folder).count() == 1
+    assert publish.clean_crimes(spark, folder, suffix="").count() == 1
 
 
 def test_two_null_keys_pass_uniqueness_but_fail_the_key_check(spark):
@@ -192,16 +192,18 @@ def test_header_alignment_of_the_extracts(spark, data_dir):
     assert all(r.same_after_normalizing and r.exact for r in rows)
 
 
-def test_distinct_rows_is_exact_on_both_paths(spark):
+def test_distinct_rows_is_exact_on_both_paths(spark, monkeypatch):
+    from blotter.operators import linking
     from blotter.operators.duplicates import distinct_rows
 
     # (1, NULL) and (NULL, 1) share a hash, since the hash skips NULLs.
     rows = [(1, None), (None, 1), (1, None), (2, 2), (2, 2), (2, 2), (None, None), (3, 4)]
     df = spark.createDataFrame(rows, "a int, b int")
     for bound in (0, 1000):
-        got = distinct_rows(df, max_broadcast=bound).first()
+        monkeypatch.setattr(linking, "MAX_BROADCAST_KEYS", bound)
+        got = distinct_rows(df).first()
         assert (got.rows, got.distinct_rows) == (8, 5)
-        empty = distinct_rows(df.limit(0), max_broadcast=bound).first()
+        empty = distinct_rows(df.limit(0)).first()
         assert (empty.rows, empty.distinct_rows) == (0, 0)
 
 
@@ -210,4 +212,4 @@ def test_scale_settings_bound_the_partition_count():
 
     assert scale_settings(10 * 1024**2)["spark.sql.shuffle.partitions"] == "200"
     assert scale_settings(1024**4)["spark.sql.shuffle.partitions"] == "4096"
-    assert scale_settings(100 * 1024**4)["spark.sql.shuffle.partitions"] == "100000"
+    assert scale_settings(100 * 1024**4)["spark.sql.shuffle.partitions"] == "409600"

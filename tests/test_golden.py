@@ -13,7 +13,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.plans import grid, scorecard, staging
+from blotter.plans import grid, publish, scorecard, staging
 from helpers import arrest_rows, as_multiset, crime_rows
 
 # Made-up incident and arrest rows, small enough to derive results by hand.
@@ -53,7 +53,7 @@ def folder(spark, write_extracts):
     })
 
 
-def test_occurrence_times_and_flags(spark, folder):
+def test_occurrence_times_and_flags(spark, folder, output_dir):
     times = dict(staging.occurrence_datetime(spark, folder).where("dr_no <= 6").collect())
     assert times == {
         1: dt.datetime(2020, 1, 1, 0, 0),
@@ -63,7 +63,7 @@ def test_occurrence_times_and_flags(spark, folder):
         5: None,
         6: dt.datetime(2020, 3, 2, 23, 59),
     }
-    flags = dict(scorecard.was_arrested(spark, folder).collect())
+    flags = dict(publish.was_arrested(spark, folder).collect())
     assert flags == {1: True, 2: False, 3: False, 4: False, 5: True, 6: False}
 
 

@@ -47,7 +47,7 @@ def test_key_set_joins_broadcast_the_key_set(spark, data_dir):
     # Turn off size-based broadcasting so only the counted bound can choose it.
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        text = plan_text(scorecard.was_arrested(spark, f"{data_dir}/sf0.001"))
+        text = plan_text(scorecard.flagged_crimes(Extracts(spark, f"{data_dir}/sf0.001")).select("dr_no", "wasArrested"))
         assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.datetime import wall_clock_timestamp
 from blotter.operators import cleaning, geo, linking
+from blotter.sources.extracts import Extracts
 from helpers import arrest_rows, crime_rows
 
 FEW = settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
@@ -79,12 +80,12 @@ def test_key_joins_give_the_same_rows_without_broadcast(spark, data_dir, output_
     from helpers import as_multiset
 
     folder = f"{data_dir}/odd"
-    broadcast = as_multiset(scorecard.was_arrested(spark, folder).collect())
+    broadcast = as_multiset(scorecard.flagged_crimes(Extracts(spark, folder)).select("dr_no", "wasArrested").collect())
     summary = as_multiset(publish.quarantine_summary(spark, folder).collect())
     monkeypatch.setattr(linking, "MAX_BROADCAST_KEYS", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        assert as_multiset(scorecard.was_arrested(spark, folder).collect()) == broadcast
+        assert as_multiset(scorecard.flagged_crimes(Extracts(spark, folder)).select("dr_no", "wasArrested").collect()) == broadcast
         assert as_multiset(publish.quarantine_summary(spark, folder).collect()) == summary
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
@@ -105,9 +106,9 @@ small = st.one_of(st.none(), st.integers(0, 3))
 
 
 @FEW
-@given(st.lists(st.tuples(small, small), max_size=40), st.sampled_from([0, 1000]))
-def test_distinct_rows_match_a_set(spark, rows, bound):
+@given(st.lists(st.tuples(small, small), max_size=40))
+def test_distinct_rows_match_a_set(spark, rows):
     from blotter.operators.duplicates import distinct_rows
 
-    got = distinct_rows(spark.createDataFrame(rows, "a int, b int"), max_broadcast=bound).first()
+    got = distinct_rows(spark.createDataFrame(rows, "a int, b int")).first()
     assert (got.rows, got.distinct_rows) == (len(rows), len(set(rows)))

@@ -37,9 +37,9 @@ def snapshot(spark, path):
 
 
 def test_full_refresh_counts_match_the_jobs_and_reruns_are_identical(spark, unique_folder, output_dir):
-    counts = {r.output: r.rows for r in publish.full_refresh(spark, unique_folder).collect()}
+    counts = {r.output: r.rows for r in publish.full_refresh(spark, unique_folder, suffix="").collect()}
     assert counts["clean_crimes"] == cleaning.valid_crimes(Extracts(spark, unique_folder).crimes()).count()
-    assert counts["was_arrested"] == scorecard.was_arrested(spark, unique_folder).count()
+    assert counts["was_arrested"] == publish.was_arrested(spark, unique_folder).count()
     assert counts["ratio_heat_layer"] == grid.ratio_heat_layer(spark, unique_folder).count()
     layer = spark.read.parquet(f"{output_dir}/crime_heat_layer")
     assert as_multiset(layer.collect()) == as_multiset(grid.crime_heat_layer(spark, unique_folder).collect())
@@ -50,7 +50,7 @@ def test_full_refresh_counts_match_the_jobs_and_reruns_are_identical(spark, uniq
     crime = spark.read.parquet(f"{output_dir}/crime")
     assert crime.columns[-2:] == ["DATETIMEOCC", "wasArrested"] and len(crime.columns) == 28
     before = {n: snapshot(spark, f"{output_dir}/{n}") for n in ("crime", "arrest", "neighborhood_safety", "hotspot_labels")}
-    publish.full_refresh(spark, unique_folder)
+    publish.full_refresh(spark, unique_folder, suffix="")
     after = {n: snapshot(spark, f"{output_dir}/{n}") for n in before}
     assert before == after
     assert not os.listdir(f"{output_dir}/_staging")
@@ -60,7 +60,7 @@ def test_full_refresh_counts_match_the_jobs_and_reruns_are_identical(spark, uniq
 
 
 def test_failed_refresh_keeps_previous_outputs(spark, unique_folder, output_dir, write_extracts):
-    publish.full_refresh(spark, unique_folder)
+    publish.full_refresh(spark, unique_folder, suffix="")
     before = snapshot(spark, f"{output_dir}/neighborhood_safety")
     ex = Extracts(spark, unique_folder)
     first = cleaning.valid_crimes(ex.read("crime_2010")).limit(1)
@@ -71,13 +71,13 @@ def test_failed_refresh_keeps_previous_outputs(spark, unique_folder, output_dir,
         "arrest_2020": ex.read("arrest_2020"),
     })
     with pytest.raises(publish.KeyViolationError):
-        publish.full_refresh(spark, broken)
+        publish.full_refresh(spark, broken, suffix="")
     assert snapshot(spark, f"{output_dir}/neighborhood_safety") == before
     assert not os.listdir(f"{output_dir}/_staging")
 
 
 def test_parquet_export_reads_back_as_the_sources(spark, unique_folder, output_dir):
-    counts = {r.name: r.rows for r in publish.parquet_export(spark, unique_folder).collect()}
+    counts = {r.name: r.rows for r in publish.parquet_export(spark, unique_folder, suffix="").collect()}
     card = scorecard.scorecard_from(Extracts(spark, unique_folder))
     assert snapshot(spark, f"{output_dir}/export/neighborhood_safety") == as_multiset(card.collect())
     assert counts["neighborhood_safety"] == card.count()
@@ -101,7 +101,7 @@ def test_merge_of_the_same_extract_is_a_no_op(spark, data_dir, output_dir):
     changes = publish.merge_new_arrest_flags(spark, folder)
     assert changes.count() > 0
     flagged = spark.read.parquet(f"{output_dir}/flagged_crime")
-    expected = scorecard.was_arrested(spark, folder)
+    expected = scorecard.flagged_crimes(Extracts(spark, folder)).select("dr_no", "wasArrested")
     assert as_multiset(flagged.select("dr_no", "wasArrested").collect()) == as_multiset(expected.collect())
     before = snapshot(spark, f"{output_dir}/flagged_crime")
     newer = cleaning.valid_arrests(Extracts(spark, folder).read("arrest_2020"))
@@ -110,6 +110,13 @@ def test_merge_of_the_same_extract_is_a_no_op(spark, data_dir, output_dir):
     assert snapshot(spark, f"{output_dir}/flagged_crime") == before
 
 
+def test_the_flag_is_stored_with_the_published_crimes(spark, data_dir, output_dir):
+    flags = publish.was_arrested(spark, f"{data_dir}/odd")
+    stored = spark.read.parquet(f"{output_dir}/flagged_crime")
+    assert "area_name" in stored.columns
+    assert as_multiset(stored.select("dr_no", "wasArrested").collect()) == as_multiset(flags.collect())
+
+
 def test_append_keeps_positions_and_repeats(spark, write_extracts, output_dir):
     from blotter.plans import staging
     crimes = crime_rows(spark, [dict(dr_no=1), dict(dr_no=1)])

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 
 from blotter.operators import cleaning
-from blotter.plans import grid, scorecard
+from blotter.plans import grid, publish, scorecard
 from blotter.sources.extracts import Extracts
 from blotter.streaming import jobs
 from helpers import as_multiset
@@ -33,7 +33,10 @@ def test_intake_resumes_with_new_files_exactly_once(spark, data_dir, output_dir)
 def test_arrest_flags_and_area_stats_match_batch(spark, data_dir, output_dir):
     folder = f"{data_dir}/odd"
     flags = jobs.streaming_arrest_flags(spark, folder)
-    assert as_multiset(flags.collect()) == as_multiset(scorecard.was_arrested(spark, folder).collect())
+    assert as_multiset(flags.collect()) == as_multiset(publish.was_arrested(spark, folder).collect())
+    updates = spark.read.parquet(f"{jobs.stream_root(spark, 'arrest_flags', folder)}/flag_updates")
+    arrested = flags.where("wasArrested and dr_no is not null").select("dr_no").distinct()
+    assert as_multiset(updates.select("dr_no").collect()) == as_multiset(arrested.collect())
     stats = jobs.streaming_crime_area_stats(spark, folder)
     batch = scorecard.crime_area_stats(spark, folder).drop("cleared_crimes")
     assert as_multiset(stats.collect()) == as_multiset(batch.collect())

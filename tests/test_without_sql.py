@@ -77,7 +77,7 @@ def test_checker_reports_are_written_then_fail(spark, data_dir, output_dir, scal
         expected = as_report(measures(read(data_dir, scale, name)))
         failed = sorted(f"{r} {c}" for (r, c), (_, sev, ok) in expected.items() if not ok)
         with pytest.raises(QualityGateError) as err:
-            job(spark, folder)
+            checks.run_gated(spark, folder, job.__name__)
         assert sorted(f.rsplit(" (", 1)[0] for f in err.value.failures) == failed
         written = spark.read.parquet(f"{output_dir}/quality/{job.__name__}").collect()
         assert {(r.rule, r.column_name): (r.observed, r.severity, r.passed) for r in written} == expected
@@ -86,7 +86,7 @@ def test_checker_reports_are_written_then_fail(spark, data_dir, output_dir, scal
 def test_all_extract_report_covers_every_file(spark, data_dir, output_dir):
     folder = f"{data_dir}/odd"
     with pytest.raises(QualityGateError):
-        checks.quality_report_all_extracts(spark, folder)
+        checks.run_gated(spark, folder, "quality_report_all_extracts")
     written = spark.read.parquet(f"{output_dir}/quality/quality_report_all_extracts").collect()
     assert len(written) == 76
     got = {(r.file, r.rule, r.column_name): (r.observed, r.severity, r.passed) for r in written}
@@ -99,7 +99,7 @@ def test_all_extract_report_covers_every_file(spark, data_dir, output_dir):
 def test_key_gate_counts_every_repeated_key(spark, data_dir, output_dir):
     folder = f"{data_dir}/odd"
     with pytest.raises(publish.KeyViolationError) as err:
-        publish.clean_crimes(spark, folder)
+        publish.clean_crimes(spark, folder, suffix="")
     assert err.value.total == checks.crime_key_violations(spark, folder).count()
     assert spark.read.parquet(err.value.path).count() == err.value.total
 
