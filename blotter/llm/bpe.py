@@ -229,6 +229,19 @@ class Encoder:
 _encoders: dict[str, Encoder] = {}
 
 
+def _encode(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    if vocabulary.name not in _encoders:
+        _encoders[vocabulary.name] = Encoder(vocabulary)
+    encode = _encoders[vocabulary.name].encode
+    return pa.array([x for i, j in slices(texts) for x in encode(texts[i:j].to_pylist())], pa.binary())
+
+
+def _decode(ids: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    token = vocabulary.tokens.__getitem__
+    lists = (np.frombuffer(r.as_py() or b"", "<u4").tolist() for r in ids)
+    return pa.array((" ".join(map(token, x)) for x in lists), pa.string(), size=len(ids))
+
+
 def encode(text: Column, vocabulary: Vocabulary) -> Column:
     """The ids of ``text`` as binary: one little-endian unsigned 32-bit integer each.
 
@@ -238,10 +251,8 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
 
     @arrow_udf("binary")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoders.setdefault(vocabulary.name, Encoder(vocabulary))
         for texts in batches:
-            ids = [x for i, j in slices(texts) for x in encoder.encode(texts[i:j].to_pylist())]
-            yield pa.array(ids, pa.binary())
+            yield _encode(texts, vocabulary)
 
     return ids(text)
 
@@ -251,9 +262,24 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
 
     @arrow_udf("string")
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = vocabulary.tokens.__getitem__
-        for rows in batches:
-            lists = (np.frombuffer(r.as_py() or b"", "<u4").tolist() for r in rows)
-            yield pa.array((" ".join(map(token, x)) for x in lists), pa.string(), size=len(rows))
+        for some in batches:
+            yield _decode(some, vocabulary)
 
     return text(ids)
+
+
+def encode_and_decode(text: Column, vocabulary: Vocabulary) -> Column:
+    """The ``token_ids`` of ``text`` and the text ``decoded`` from them, as ``encode`` and ``decode`` give them.
+
+    Both come from one Python worker, which takes half the memory of two.
+    """
+
+    @arrow_udf("token_ids binary, decoded string")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            ids = _encode(texts, vocabulary)
+            yield pa.StructArray.from_arrays([ids, _decode(ids, vocabulary)], ["token_ids", "decoded"])
+            # Idle workers stay; let them not hold on to memory.
+            pa.default_memory_pool().release_unused()
+
+    return both(text)

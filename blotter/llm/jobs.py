@@ -61,8 +61,8 @@ def tokenize_documents(spark: SparkSession, folder: str, vocabulary: str | None
 def summarize_tokens(docs: DataFrame, vocabulary: bpe.Vocabulary) -> DataFrame:
     """Encode the texts of ``docs`` and decode them again: doc_id, token_ids, n_tokens and two digests."""
     return (
-        docs.select("doc_id", bpe.encode(F.col("text"), vocabulary).alias("token_ids"))
-        .withColumn("decoded", bpe.decode(F.col("token_ids"), vocabulary))
+        docs.select("doc_id", bpe.encode_and_decode(F.col("text"), vocabulary).alias("tokens"))
+        .select("doc_id", "tokens.*")
         .select(
             "doc_id", "token_ids",
             F.floor(F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
