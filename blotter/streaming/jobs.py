@@ -107,7 +107,7 @@ def update_log(df: DataFrame, root: str, name: str, after_batch=None) -> Streami
     written under ``_attempts`` (ignored by readers) and renamed into place
     only if no earlier attempt got there first.  A replayed batch recomputes
     the same groups from the checkpointed state, so either copy is the same.
-    ``after_batch(batch, n)`` runs after the write.
+    ``after_batch(batch, n)`` runs after the write, on what was written.
     """
     path = f"{root}/{name}"
 
@@ -118,7 +118,8 @@ def update_log(df: DataFrame, root: str, name: str, after_batch=None) -> Streami
             batch.write.mode("errorifexists").parquet(attempt)
             move_into_place(spark_of(batch), attempt, target)
         if after_batch is not None:
-            after_batch(batch, batch_id)
+            # From the written copy, as the batch itself would be computed again.
+            after_batch(spark_of(batch).read.schema(batch.schema).parquet(target), batch_id)
 
     return (
         df.writeStream.outputMode("update")
