@@ -51,7 +51,7 @@ def unescape(text: Column) -> Column:
 def format_conversations(turns: DataFrame, template: Template = Template()) -> DataFrame:
     """One row for each conversation of ``turns`` (conv_id, turn, role, text; others are ignored).
 
-    Turns are ordered by number, then by role and text; repeated rows stay.
+    Turns are ordered by number (null first), then by role and text; repeated rows stay.
     Null roles and texts read as empty.  Returns conv_id, segments (pieces of text
     with the flag ``learned``), formatted (the pieces joined) and in_order
     (whether the roles follow the template's order).  Conversations that don't
