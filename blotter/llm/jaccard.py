@@ -32,8 +32,8 @@ from blotter.llm.staging import settle
 from blotter.llm.words import byte_values, distinct, find_words, mix, ngrams, sliced
 from blotter.operators.linking import bounded_broadcast
 
-WORDS = 4
-PERCENT = 85
+WORDS = 5
+PERCENT = 80
 #: Matrix entries that one task holds at a time, about 100 MB with its working copies.
 BLOCK_ENTRIES = 2_000_000
 GRAM_BITS = np.uint64(52)

@@ -86,8 +86,8 @@ def screen_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """The group of near duplicates that each document belongs to."""
-    return jaccard.near_duplicates(_read(spark, folder, "documents"))
+    """The group of near duplicates that each document belongs to, by 85 % of their four-word n-grams."""
+    return jaccard.near_duplicates(_read(spark, folder, "documents"), words=4, percent=85)
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:

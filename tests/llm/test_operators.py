@@ -51,11 +51,12 @@ def docs(spark, texts):
     return spark.createDataFrame([(i, t, "en", "s", 1, "x", "y") for i, t in texts.items()], SCHEMA).repartition(5)
 
 
-def test_near_duplicates_match_all_pairs(spark, docs, texts):
+@pytest.mark.parametrize("size, percent", [(4, 85), (5, 80)])
+def test_near_duplicates_match_all_pairs(spark, docs, texts, size, percent):
     sets = {}
     for i, text in texts.items():
         words = WORD.findall(folded(text))
-        sets[i] = {tuple(words[k : k + 4]) for k in range(max(len(words) - 3, 1))} if words else set()
+        sets[i] = {tuple(words[k : k + size]) for k in range(max(len(words) - size + 1, 1))} if words else set()
     root = {i: i for i in sets}
 
     def find(i):
@@ -63,13 +64,20 @@ def test_near_duplicates_match_all_pairs(spark, docs, texts):
 
     for i in sets:
         for j in sets:
-            if j < i and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]) > 0:
+            if j < i and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]) > 0:
                 a, b = sorted((find(i), find(j)))
                 root[b] = a
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.near_duplicates(docs).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.near_duplicates(docs, size, percent).collect()}
     assert got == {i: (len(s), find(i)) for i, s in sets.items()}
 
 
+def test_corpus_keeps_one_of_two_texts_that_share_four_fifths(spark, data_dir):
+    # Made up: a text of 100 words and its copy with 20 more, which share 96 of 116 five-word n-grams.
+    words = [f"word{i}" for i in range(120)]
+    rows = spark.createDataFrame([(1, " ".join(words[:100])), (2, " ".join(words))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, rows, data_dir).collect()] == [1]
+
+
 def test_large_groups_in_parts_give_the_same_components(spark, docs, monkeypatch):
     whole = sorted(jaccard.near_duplicates(docs).collect())
     monkeypatch.setattr(jaccard, "BLOCK_ENTRIES", 50)
