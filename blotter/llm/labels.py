@@ -26,3 +26,15 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
     grain = 1 << 20
     chosen = known.where(F.pmod("turn", F.lit(grain)) < grain * min(1.0, rows / max(total, 1)))
     return docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(chosen), "doc_id")
+
+
+def corpus_sample(docs: DataFrame, rows: int) -> DataFrame:
+    """About ``rows`` documents outside the test fold, labelled or not: (text, turn).
+
+    ``turn`` is as in ``training_sample``.  Rows without a doc_id belong to no
+    fold and aren't drawn.
+    """
+    doc_id = F.col("doc_id").cast("long")
+    known = docs.where(doc_id.isNotNull() & ~held_out(doc_id)).select("text", F.xxhash64(doc_id, F.lit("corpus")).alias("turn"))
+    grain = 1 << 40
+    return known.where(F.pmod("turn", F.lit(grain)) < grain * min(1.0, rows / max(known.count(), 1)))

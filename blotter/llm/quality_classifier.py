@@ -18,11 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.labels import held_out, training_sample
+from blotter.llm.labels import corpus_sample, held_out, training_sample
 from blotter.llm.statistics import per_text, recurring, rule_statistics
 from blotter.llm.words import byte_values, find_words, sliced
 
-#: The model learns from about so many documents.
+#: The model learns from about so many good documents, and as many of the whole corpus.
 TRAINING_ROWS = 6000
 HIDDEN, STEPS, BATCH, RATE, DECAY = 24, 1500, 512, 0.01, 1e-4
 
@@ -98,26 +98,50 @@ def learn(good: np.ndarray, unlabelled: np.ndarray, prior: float, seed: int = 0)
     return Model(mean, scale, tuple(w))
 
 
+def estimate_prior(good: np.ndarray, unlabelled: np.ndarray, rounds: int = 2) -> float:
+    """The share of good rows among the unlabelled; both come in random order.
+
+    A model learned from one half of the rows scores the other.  Above any score,
+    the unlabelled rows hold at least their good ones, so the share is at most
+    the ratio of unlabelled to good rows there.  It comes close where hardly any
+    bad row scores as high.
+    """
+    other_good, other = (x[1::2] if len(x) > 1 else x for x in (good, unlabelled))
+    prior = 0.5
+    for _ in range(rounds):
+        model = learn(good[::2], unlabelled[::2], prior)
+        known, scores = model.score(other_good), model.score(other)
+        # Half of the good rows lie above the highest cut, enough for a steady ratio.
+        cuts = np.quantile(known, np.linspace(0, 0.5, 100))
+        ratio = min((scores >= cut).mean() / (known >= cut).mean() for cut in cuts)
+        prior = float(np.clip(ratio, 1 / len(unlabelled), 1))
+    return prior
+
+
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches):
         rows = pa.array(list(profile(batch.column("text"))), pa.list_(pa.float64()))
-        yield pa.RecordBatch.from_arrays([batch.column("turn"), batch.column("label"), rows], ["turn", "label", "profile"])
+        yield pa.RecordBatch.from_arrays([batch.column("turn"), rows], ["turn", "profile"])
+
+
+def _collect_profiles(texts: DataFrame) -> np.ndarray:
+    rows = texts.select("text", "turn").mapInArrow(_profiles, "turn long, profile array<double>").toPandas()
+    return np.array(rows.sort_values("turn").profile.to_list())
 
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "quality", rows: int = TRAINING_ROWS) -> Model | None:
-    """Learn from about ``rows`` labelled documents outside the test fold.
+    """Learn from about ``rows`` documents labelled good and as many of the whole corpus.
 
-    The ones labelled good are the trusted positives.  All of them, good or bad,
-    serve as the unlabelled text; of the other labels, only their share is used, to
-    estimate the prior.  Without any good document there is no model.
+    Both samples lie outside the test fold.  The second is drawn whether or not
+    its documents have labels, and the share of good ones in it is estimated
+    from the texts; labels of bad documents aren't used.  Without any good
+    document there is no model.
     """
-    known = training_sample(docs, labels, label, rows).mapInArrow(_profiles, "turn long, label int, profile array<double>")
-    known = known.toPandas().sort_values("turn")
-    good = known.label.to_numpy() == 1
-    if not good.any():
+    good = _collect_profiles(training_sample(docs, labels.where(F.col(label).cast("int") == 1), label, rows))
+    if not len(good):
         return None
-    profiles = np.stack(known.profile.to_numpy())
-    return learn(profiles[good], profiles, float(good.mean()))
+    unlabelled = _collect_profiles(corpus_sample(docs, rows))
+    return learn(good, unlabelled, estimate_prior(good, unlabelled))
 
 
 def score_quality(docs: DataFrame, model: Model | None, threshold: float = 0.3) -> DataFrame:

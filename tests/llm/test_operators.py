@@ -179,6 +179,17 @@ def test_classifiers_on_held_out_documents(spark, data_dir):
     assert screened.agg(F.avg(F.col("kept").cast("int"))).first()[0] > 0.99
 
 
+def test_quality_is_learned_from_the_whole_corpus(spark):
+    # Made up: half of the documents are junk, and only good ones have labels.
+    rng = random.Random(3)
+    prose = lambda: " ".join(rng.choices(["the", "river", "runs", "along", "old", "stone", "walls", "quietly"], k=rng.randrange(60, 200)))
+    junk = lambda: " ".join(rng.choices(["#$%", "9921", "<|>", "AAAA", "x*&", "=="], k=rng.randrange(60, 200)))
+    docs = spark.createDataFrame([(i, junk() if i % 2 else prose()) for i in range(1000)], "doc_id long, text string")
+    labels = spark.range(0, 1000, 4).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality"))
+    scored = quality_classifier.score_quality(docs, quality_classifier.train(docs, labels))
+    assert scored.where("held_out and predicted = doc_id % 2").count() == 0
+
+
 def test_classifiers_without_labels(spark, docs):
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert {r.score for r in toxicity.score_toxicity(docs, toxicity.train(docs, none)).collect()} == {0.5}
