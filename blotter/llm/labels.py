@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.llm.staging import settle
+from blotter.operators.linking import bounded_broadcast
+
 FOLDS = 5
 
 
@@ -13,15 +16,25 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % FOLDS == 0, F.lit(False))
 
 
+def _known(labels: DataFrame, label: str) -> DataFrame:
+    known = labels.select(F.col("doc_id").cast("long"), F.col(label).cast("int").alias("label"))
+    known = known.where(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
+    return known.groupBy("doc_id").agg(F.max("label").alias("label"))
+
+
+def all_labelled(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+    """Every labelled document outside the test fold: (doc_id, text, label)."""
+    known = bounded_broadcast(settle(_known(labels, label)))
+    return docs.select(F.col("doc_id").cast("long"), "text").join(known, "doc_id")
+
+
 def training_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
     """About ``rows`` labelled documents outside the test fold: (doc_id, text, label, turn).
 
     ``turn`` is a random-looking but fixed order.  The sample's ids are few
     enough to be broadcast, so no text is shuffled to find it.
     """
-    known = labels.select(F.col("doc_id").cast("long"), F.col(label).cast("int").alias("label"))
-    known = known.where(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
-    known = known.groupBy("doc_id").agg(F.max("label").alias("label")).withColumn("turn", F.xxhash64("doc_id", F.lit(label)))
+    known = _known(labels, label).withColumn("turn", F.xxhash64("doc_id", F.lit(label)))
     total = known.count()
     grain = 1 << 20
     chosen = known.where(F.pmod("turn", F.lit(grain)) < grain * min(1.0, rows / max(total, 1)))

@@ -13,11 +13,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.labels import training_sample
+from blotter.llm.labels import all_labelled, training_sample
 from blotter.llm.statistics import rule_statistics
 from blotter.llm.words import sliced
 
@@ -26,7 +27,7 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 MINIMUM_WORDS = 50
 MAXIMUM_REPEATED = 50  # percent of the words
 
-#: The forest and its threshold are fitted on about so many labelled documents.
+#: The forest grows on about so many labelled documents; its thresholds follow from all of them.
 TRAINING_ROWS = 6000
 TREES, TREE_ROWS = 100, 64  # for each statistic
 #: Share of the labelled good documents that each threshold may reject.
@@ -100,18 +101,18 @@ def grow(rows: np.ndarray, trees: int = TREES, tree_rows: int = TREE_ROWS, seed:
     return Forest(value, path, np.full(shape[0], -np.inf))
 
 
-def calibrate(forest: Forest, rows: np.ndarray, good: np.ndarray, rejected: float = GOOD_REJECTED) -> Forest:
+def calibrate(forest: Forest, lengths: pd.DataFrame, rejected: float = GOOD_REJECTED) -> Forest:
     """Set the thresholds that tell the labelled bad rows from the good ones best.
 
-    At most the share ``rejected`` of the good ones may fall below each.  A
-    statistic that can't tell them apart rejects nothing.
+    ``lengths`` has the numbers of good and bad rows for each statistic and mean
+    path length.  At most the share ``rejected`` of the good ones may fall below
+    each threshold.  A statistic that can't tell them apart rejects nothing.
     """
-    thresholds = np.full(rows.shape[1], -np.inf)
-    if good.any() and not good.all():
-        for column, lengths in enumerate(forest.path_lengths(rows).T):
-            cuts = np.unique(lengths)
-            below_good = np.searchsorted(np.sort(lengths[good]), cuts, side="right") / good.sum()
-            below_bad = np.searchsorted(np.sort(lengths[~good]), cuts, side="right") / (~good).sum()
+    thresholds = np.full(len(forest.thresholds), -np.inf)
+    for column, counts in lengths.sort_values("length").groupby("statistic"):
+        cuts, good, bad = (counts[c].to_numpy() for c in ("length", "good", "bad"))
+        if good.any() and bad.any():
+            below_good, below_bad = np.cumsum(good) / good.sum(), np.cumsum(bad) / bad.sum()
             gain = np.where(below_good <= rejected, below_bad - below_good, 0)
             best = int(np.argmax(gain))
             if gain[best] > 0:
@@ -128,15 +129,40 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _count_lengths(forest: Forest):
+    """How many good and bad rows have each path length, by statistic."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            good = batch.column("label").to_numpy() == 1
+            for column, lengths in enumerate(forest.path_lengths(shares(rule_statistics(batch.column("text")))).T):
+                own, at = np.unique(lengths, return_inverse=True)
+                counts = [np.bincount(at[kind], minlength=len(own)) for kind in (good, ~good)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(own), column)), pa.array(own), *map(pa.array, counts)],
+                    ["statistic", "length", "good", "bad"],
+                )
+
+    return run
+
+
 def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", rows: int = TRAINING_ROWS) -> Forest:
-    """Grow and calibrate a forest on about ``rows`` labelled documents (label 1: good).
+    """Grow a forest on about ``rows`` labelled documents and calibrate it on all (label 1: good).
 
-    Without labels of both kinds, no document is unusual.
+    Documents of the test fold are left out.  Without labels of both kinds, no
+    document is unusual.
     """
     known = training_sample(docs, labels, label, rows).mapInArrow(_measure, "turn long, label int, shares array<double>")
     known = known.toPandas().sort_values("turn")
-    measured = np.array(known.shares.to_list()).reshape(len(known), SHARES)
-    return calibrate(grow(measured), measured, known.label.to_numpy() == 1)
+    forest = grow(np.array(known.shares.to_list()).reshape(len(known), SHARES))
+    # The trees' splits bound the number of different path lengths, however many documents there are.
+    lengths = (
+        all_labelled(docs, labels, label)
+        .mapInArrow(_count_lengths(forest), "statistic long, length double, good long, bad long")
+        .groupBy("statistic", "length")
+        .agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+    )
+    return calibrate(forest, lengths.toPandas())
 
 
 def screen_documents(docs: DataFrame, forest: Forest) -> DataFrame:

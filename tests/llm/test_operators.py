@@ -179,6 +179,14 @@ def test_classifiers_on_held_out_documents(spark, data_dir):
     assert screened.agg(F.avg(F.col("kept").cast("int"))).first()[0] > 0.99
 
 
+def test_thresholds_of_unusual_documents_cover_all_labels(spark, data_dir):
+    docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
+    screened = quality_rules.screen_documents(docs, quality_rules.fit(docs, labels, rows=200))
+    good = screened.join(labels.where("quality = 1"), "doc_id").where("crc32(cast(cast(doc_id as string) as binary)) % 5 <> 0")
+    unusual = good.agg(F.avg((F.col("margin") < 0).cast("int"))).first()[0]
+    assert unusual <= quality_rules.SHARES * quality_rules.GOOD_REJECTED
+
+
 def test_quality_is_learned_from_the_whole_corpus(spark):
     # Made up: half of the documents are junk, and only good ones have labels.
     rng = random.Random(3)
