@@ -1,7 +1,8 @@
-"""Corpus jobs over a folder of tables: documents, labels, pages and benchmark.
+"""Corpus jobs over a folder of tables: documents, labels, pages, benchmark and embeddings.
 
 Each job takes the session and the folder, applies one operator to a whole table
-and returns a row for each of its documents or pages.
+and returns a row for each of its documents or pages.  The jobs on embeddings
+return some rows for each vector.
 """
 
 from __future__ import annotations
@@ -14,14 +15,18 @@ from pyspark.sql import functions as F
 from blotter.llm import (
     bpe,
     decontamination,
+    exact_search,
     jaccard,
+    merkle,
     passages,
     quality_classifier,
     quality_rules,
     shards,
     toxicity,
     url_filter,
+    whitening,
 )
+from blotter.llm.vectors import in_steps, is_complete
 
 VOCABULARY = "word_bpe_49k.json"
 SHARDS = 16
@@ -122,3 +127,64 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     """How good each document's text is, by a model learned from good and unlabelled ones."""
     docs = _read(spark, folder, "documents")
     return quality_classifier.score_quality(docs, quality_classifier.train(docs, _read(spark, folder, "labels")))
+
+
+def summarize_manifest(docs: DataFrame) -> DataFrame:
+    """A manifest of ``docs`` by source, and whether the texts received agree with it.
+
+    ``docs`` has the columns of documents and ``received_text``.  A row is ``verified`` if
+    its digest, made with the text received, leads to the manifest's root.
+    """
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    # Most texts arrive as they were, and need no second digest.
+    differs = ~F.col("text").eqNullSafe(F.col("received_text"))
+    leaves = docs.select(
+        "doc_id", "source",
+        merkle.row_digest(*fields, F.col("text")).alias("leaf"),
+        F.when(differs, merkle.row_digest(*fields, F.col("received_text"))).alias("received"),
+    )
+    proven = merkle.with_proofs(leaves, group="source", key="doc_id", digest="leaf")
+    folded = proven.withColumn("folded_root", merkle.fold(F.coalesce("received", "leaf"), F.col("proof")))
+    return folded.select(
+        "doc_id", "leaf", "subroot", "root",
+        F.sha2(merkle.proof_text(F.col("proof")), 256).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def find_similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five other embeddings with the highest inner product, for every fiftieth one, in steps of 1/256."""
+    embeddings = _read(spark, folder, "embeddings").where(is_complete(F.col("embedding")))
+    vectors = embeddings.select(F.col("vec_id").alias("id"), in_steps(F.col("embedding"), 256).alias("vector"))
+    found = exact_search.most_similar(vectors, F.col("id") % 50 == 0, k=5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first eight whitened components of every embedding, one row for each.
+
+    Components are counted in steps of 1/1024 from a common offset that makes them
+    positive; whitening takes it off again.
+    """
+    embeddings = _read(spark, folder, "embeddings").where(is_complete(F.col("embedding")))
+    steps = F.transform(in_steps(F.col("embedding"), 1024), lambda x: x + 100_000)
+    vectors = embeddings.select("vec_id", steps.alias("vector"))
+    model = whitening.fit(vectors, components=8)
+    columns = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    if model is None:
+        return spark.createDataFrame([], columns)
+    shares = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances])
+    return vectors.select(
+        "vec_id",
+        whitening.squared_deviation(F.col("vector"), model).alias("deviation"),
+        F.posexplode(whitening.whiten(F.col("vector"), model)).alias("place", "whitened"),
+    ).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(shares, F.col("place")).alias("explained"),
+        F.lit(whitening.identity_error(vectors, model)).alias("identity_error"),
+    )
