@@ -20,11 +20,12 @@ from blotter.sources.sinks import checkpoint_root
 _POSITION_BITS = 33
 
 
-def with_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
+def with_rank(df: DataFrame, order: list[Column], name: str = "rank", kind: str = "int") -> DataFrame:
     """``df`` with ``name``: each row's 1-based position in ``order``.
 
     ``order`` should be total (break ties on enough columns); rows that tie
-    on every column of ``order`` get distinct ranks in no fixed order.
+    on every column of ``order`` get distinct ranks in no fixed order.  Pass
+    ``kind="long"`` for tables that may exceed 2^31 rows.
     """
     checkpoint_root(df.sparkSession)
     # Sizes and positions must come from one sort: another can split the rows elsewhere.
@@ -39,6 +40,6 @@ def with_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFra
     return (
         ids.withColumn("__part", part)
         .join(F.broadcast(offsets), "__part")
-        .withColumn(name, (F.col("__offset") + position + 1).cast("int"))
+        .withColumn(name, (F.col("__offset") + position + 1).cast(kind))
         .drop("__id", "__part", "__offset")
     )
