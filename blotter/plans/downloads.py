@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -12,6 +12,7 @@ from blotter.operators.cleaning import quoted
 from blotter.operators.linking import bounded_broadcast
 from blotter.schemas import ARREST_FILES, CRIME_FILES, RAW_ARREST, RAW_CRIME
 from blotter.sources.extracts import DOWNLOAD_SUFFIX, read_csv_extract, read_extract
+from blotter.sources.csv_records import read_csv_texts
 from blotter.sources.sinks import Release, output_root
 
 LAYOUTS = {name: RAW_CRIME for name in CRIME_FILES} | {name: RAW_ARREST for name in ARREST_FILES}
@@ -55,6 +56,93 @@ def load_csv_downloads(spark: SparkSession, folder: str) -> DataFrame:
     ])
 
 
+ISO_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}\z"
+US_TIME = r"\A\d\d/\d\d/\d{4} (0[1-9]|1[0-2]):\d\d:\d\d [AP]M\z"
+
+
+def _as_time(text: Column) -> Column:
+    """A wall-clock time written like 2020-01-31T23:59:00.000 or 01/31/2020 11:59:00 PM; else NULL."""
+    part = lambda start, length: F.substring(text, start, length)
+    hour = part(12, 2).try_cast("int") % 12 + F.when(part(21, 2) == "PM", 12).otherwise(0)
+    day = F.concat_ws("-", part(7, 4), part(1, 2), part(4, 2))
+    iso = F.concat(day, F.lit(" "), F.lpad(hour.cast("string"), 2, "0"), part(14, 6))
+    return F.when(text.rlike(ISO_TIME), text.try_cast("timestamp_ntz")).when(text.rlike(US_TIME), iso.try_cast("timestamp_ntz"))
+
+
+def _typed_readings(text: Column) -> dict[str, Column]:
+    """What ``text`` is as a value of each type, from the narrowest; NULL where it doesn't fit.
+
+    Numbers with needless leading zeros don't fit, since as clock times or codes they must keep them.
+    """
+    return {
+        "bigint": F.when(text.rlike(r"\A(0|-?[1-9][0-9]{0,17})\z"), text.try_cast("bigint")),
+        "double": F.when(text.rlike(r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"), text.try_cast("double")),
+        "date": F.when(text.rlike(r"\A\d{4}-\d\d-\d\d\z"), text.try_cast("date")),
+        "timestamp_ntz": _as_time(text),
+    }
+
+
+def find_types(texts: DataFrame) -> dict[str, str]:
+    """For each text column, the first type that fits all its values; string if none does or it has no value."""
+    counts = []
+    for i, name in enumerate(texts.columns):
+        counts.append(F.count(quoted(name)).alias(f"{i} string"))
+        counts += [F.count(value).alias(f"{i} {kind}") for kind, value in _typed_readings(quoted(name)).items()]
+    found = texts.agg(*counts).first().asDict()
+    kinds = list(_typed_readings(F.lit("")))
+    return {
+        name: next((k for k in kinds if found[f"{i} {k}"] == found[f"{i} string"] > 0), "string")
+        for i, name in enumerate(texts.columns)
+    }
+
+
+def distinct_counts(table: DataFrame) -> DataFrame:
+    """For each column's ``position``: its non-NULL values, and how many of them are distinct.
+
+    Values are counted one by one, so neither a frequent value nor a column gathers in one task.
+    """
+    cells = [F.struct(F.lit(i).alias("position"), quoted(c).cast("string").alias("value")) for i, c in enumerate(table.columns, 1)]
+    values = table.select(F.inline(F.array(*cells))).groupBy("position", "value").agg(F.count(F.lit(1)).alias("rows"))
+    return values.groupBy("position").agg(
+        F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("rows"))), F.lit(0)).alias("filled"),
+        F.count("value").alias("distinct_values"),
+    )
+
+
+def load_csv_without_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the four CSV downloads in ``folder`` knowing only their paths; report the types found.
+
+    A column's type is the first of bigint, double, date, timestamp_ntz and string
+    that fits all its values in the file.  The tables replace earlier ones in
+    ``<output>/untyped_extracts`` together; a missing file replaces none.  One row per file and
+    column: its type, filled and distinct values.
+    """
+    names = [f"{name}{DOWNLOAD_SUFFIX}" for name in LAYOUTS]
+    texts = {name: read_csv_texts(spark, f"{folder}/{name}.csv") for name in names}
+    reports = []
+    with Release(spark, f"{output_root(spark)}/untyped_extracts") as release:
+        for name, table in texts.items():
+            types = find_types(table)
+            readings = [{**_typed_readings(quoted(c)), "string": quoted(c)}[kind].alias(c) for c, kind in types.items()]
+            release.stage(f"{name}.parquet", table.select(*readings))
+            reports.append((name, types))
+        published = release.commit()
+    parts = []
+    for name, types in reports:
+        known = spark.createDataFrame(
+            [(name, c, i, kind) for i, (c, kind) in enumerate(types.items(), 1)],
+            "file string, column_name string, position int, type string",
+        )
+        counted = distinct_counts(spark.read.parquet(published[f"{name}.parquet"]))
+        parts.append(
+            known.join(F.broadcast(counted), "position", "left").select(
+                "file", "column_name", "position", "type",
+                *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("filled", "distinct_values")],
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
 def changed_reports(stored: DataFrame, downloaded: DataFrame, key: str) -> DataFrame:
     """Reports that differ between two versions of an extract.
 
@@ -119,4 +207,4 @@ def apply_download(spark: SparkSession, stored: str, folder: str) -> DataFrame:
 
 
 # The jobs of this module, each a function (spark, folder) -> DataFrame.
-JOBS = ("load_csv_downloads",)
+JOBS = ("load_csv_downloads", "load_csv_without_layout")

@@ -10,16 +10,15 @@ numbers by schema inference.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter.operators.cleaning import (
     conform_by_position,
     normalize_headers,
-    quoted,
     union_by_position,
 )
 from blotter.schemas import ARREST_FILES, CRIME_FILES
+from blotter.sources.csv_records import read_csv_texts
 
 
 def extract_path(folder: str, name: str) -> str:
@@ -34,24 +33,11 @@ def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_csv_extract(spark: SparkSession, path: str, layout: StructType) -> DataFrame:
     """A headered CSV extract, conformed by position to ``layout``.
 
-    Every field is read as text (``""`` quotes escape a quote, quoted fields may
-    hold line breaks, a malformed line fails the read), spaces are deleted from
-    the headers, and each column is cast to the type at its position in
-    ``layout``.  Text stays as it is, but for empty text, which becomes NULL.
-    A value that does not fit its type stops the job.  A missing path raises.
+    Spaces are deleted from the headers, and each column is cast to the type at its
+    position in ``layout``.  A value that does not fit its type stops the job.  For
+    the rest see ``read_csv_texts``, which reads a large file with many tasks.
     """
-    raw = spark.read.csv(
-        path,
-        header=True,
-        inferSchema=False,
-        escape='"',
-        mode="FAILFAST",
-        enforceSchema=False,
-        multiLine=True,
-    )
-    texts = normalize_headers(raw)
-    filled = texts.select(*[F.nullif(quoted(c), F.lit("")).alias(c) for c in texts.columns])
-    return conform_by_position(filled, layout)
+    return conform_by_position(normalize_headers(read_csv_texts(spark, path)), layout)
 
 
 #: A month's new download lies beside the stored extracts, e.g. ``crime_2020_next.parquet``.

@@ -72,3 +72,24 @@ def test_a_download_lists_its_changes_and_applies_once(spark, output_dir, write_
     ]
     assert as_multiset(spark.read.parquet(f"{root}/crime_2020.parquet").collect()) == as_multiset(new.collect())
     assert downloads.apply_download(spark, root, folder).count() == 0
+
+
+def test_types_are_found_from_all_values(spark):
+    # Made up for the test: texts of each type, and texts that only look like one.
+    columns = {
+        "bigint": ["0", "-12", "123456789012345678", None],
+        "double": ["1", "0.50", "-1.0E-4", None],
+        "date": ["2020-02-29", "1999-12-31", None, None],
+        "timestamp_ntz": ["2020-02-29T23:59:00.000", "02/29/2020 12:05:00 AM", "12/31/1999 12:00:00 PM", None],
+        "string": ["0030", "1", None, None],
+        "string 2": ["2021-02-29", "2020-01-01", None, None],
+        "string 3": [" 1", "2", "3", "4"],
+        "string 4": [None] * 4,
+        "string 5": ["1234567890123456789x", "1", "1", "1"],
+    }
+    table = spark.createDataFrame(list(zip(*columns.values())), ", ".join(f"`{c}` string" for c in columns))
+    assert downloads.find_types(table) == {c: c.split()[0] for c in columns}
+    times = table.select(downloads._typed_readings(table["timestamp_ntz"])["timestamp_ntz"].cast("string"))
+    assert [r[0] for r in times.collect()] == ["2020-02-29 23:59:00", "2020-02-29 00:05:00", "1999-12-31 12:00:00", None]
+    counts = [tuple(r) for r in downloads.distinct_counts(table).orderBy("position").collect()]
+    assert counts[0] == (1, 3, 3) and counts[7] == (8, 0, 0) and counts[8] == (9, 4, 2)
