@@ -286,10 +286,13 @@ def merge_arrest_flags(
     swapped in; all other partition folders
     stay as they are.  A ``<table>_changes`` table (one row per report number
     whose flag turned true, with its crime rows) is published in the same
-    release.  Merging the same arrests again finds nothing to change.
-    Returns the changes.
+    release.  Merging the same arrests again finds nothing to change and
+    rewrites nothing.  A table without flags gets them.  Returns the changes.
     """
     before = spark.read.parquet(f"{root}/{table}")
+    unflagged = "wasArrested" not in before.columns
+    if unflagged:
+        before = before.withColumn("wasArrested", F.lit(False))
     partitioned = partition_by is not None and partition_by in before.columns
     hits = linking.bounded_broadcast(linking.arrest_keys(arrests))
     merged = before.join(hits, F.col("dr_no") == F.col("__arrest_key"), "left")
@@ -299,8 +302,9 @@ def merge_arrest_flags(
     with Release(spark, root) as release:
         if not partitioned:
             changes = turned.groupBy("dr_no").agg(F.count(F.lit(1)).alias("crime_rows"))
-            release.stage(f"{table}_changes", changes)
-            release.stage(table, updated)
+            found = release.stage(f"{table}_changes", changes)
+            if unflagged or not found.isEmpty():
+                release.stage(table, updated)
         else:
             found = turned.groupBy("dr_no", partition_by).agg(F.count(F.lit(1)).alias("crime_rows")).checkpoint()
             changes = found.groupBy("dr_no").agg(F.sum("crime_rows").alias("crime_rows"))
@@ -323,14 +327,24 @@ def publish_flagged_crimes(spark: SparkSession, ex: Extracts, arrests: DataFrame
     return replace_table(spark, flagged, output_root(spark), FLAGGED_TABLE, FLAG_PARTITION)
 
 
+def flag_published_crimes(spark: SparkSession, arrests: DataFrame) -> None:
+    """Merge ``arrests`` into the flags of the published ``crime`` table, if there is one."""
+    root = output_root(spark)
+    if path_exists(spark, f"{root}/crime"):
+        merge_arrest_flags(spark, root, "crime", arrests, partition_by=None)
+
+
 def was_arrested(spark: SparkSession, folder: str) -> DataFrame:
     """One row per valid crime: its number and whether a valid arrest carries it.
 
     The flag is stored as ``wasArrested`` in the published ``flagged_crime``
-    table, which ``merge_new_arrest_flags`` keeps up to date.
+    table, which keeps repeated report numbers, and in the ``crime`` table, if one
+    has been published.  ``merge_new_arrest_flags`` keeps both up to date.
     """
     ex = Extracts(spark, folder)
-    flagged = publish_flagged_crimes(spark, ex, cleaning.valid_arrests(ex.arrests()))
+    arrests = cleaning.valid_arrests(ex.arrests())
+    flagged = publish_flagged_crimes(spark, ex, arrests)
+    flag_published_crimes(spark, arrests)
     return flagged.select("dr_no", "wasArrested")
 
 
@@ -341,12 +355,13 @@ def merge_new_arrest_flags(spark: SparkSession, folder: str) -> DataFrame:
     by year of occurrence) is first built from the older arrest extract's
     valid arrests; then the current extract's valid arrests are merged into
     it with ``merge_arrest_flags``, which rewrites only the years whose flags
-    change.  Returns one row per report number whose flag turned true, with
-    its valid crime rows.
+    change.  A published ``crime`` table gets the same flags.  Returns one row per
+    report number whose flag turned true, with its valid crime rows.
     """
     ex = Extracts(spark, folder)
     publish_flagged_crimes(spark, ex, cleaning.valid_arrests(ex.read(ARREST_FILES[0])))
     newer = cleaning.valid_arrests(ex.read(ARREST_FILES[1]))
+    flag_published_crimes(spark, newer)
     return merge_arrest_flags(spark, output_root(spark), FLAGGED_TABLE, newer)
 
 

@@ -20,6 +20,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.operators.cleaning import conform_by_position
 
@@ -97,6 +98,15 @@ def _delete_own(spark: SparkSession, path: str) -> None:
         fs.delete(jpath, True)
 
 
+def _write(df: DataFrame, path: str, partition_by: str | None) -> None:
+    """Write ``df``; partitions get a few large files, not one from each task."""
+    if partition_by:
+        # Spark divides a large partition over several tasks again, and merges small ones.
+        df = df.hint("rebalance", F.col(partition_by))
+    writer = df.write.mode("errorifexists")
+    (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
+
+
 class Release:
     """Stage several tables, then publish them together.
 
@@ -131,17 +141,14 @@ class Release:
         ``crime/year=2024``, so that a commit replaces that partition only.
         """
         path = f"{self.staging}/{name}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(path)
+        _write(df, path, partition_by)
         self.staged[name] = path
         return self.spark.read.parquet(path)
 
     def stage_partitions(self, name: str, df: DataFrame, partition_by: str) -> None:
         """Write ``df``, so that a commit replaces just the partitions of table ``name`` that it holds."""
         path = f"{self.staging}/{name}"
-        df.write.mode("errorifexists").partitionBy(partition_by).parquet(path)
+        _write(df, path, partition_by)
         fs, jpath = _jpath(self.spark, path)
         for status in fs.listStatus(jpath):
             if status.isDirectory():

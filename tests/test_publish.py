@@ -12,7 +12,8 @@ from blotter.operators import cleaning
 from blotter.plans import grid, publish, scorecard
 from blotter.schemas import ARREST_FILES, CRIME_FILES
 from blotter.sources.extracts import Extracts
-from helpers import as_multiset, crime_rows
+from blotter.sources.sinks import replace_table
+from helpers import arrest_rows, as_multiset, crime_rows
 
 
 def without_repeated_keys(frames: dict, key: str) -> dict:
@@ -195,3 +196,26 @@ def test_ranks_of_many_wide_rows_are_gapless(spark):
     ranked = with_rank(rows.repartition(16), [F.col("v")])
     least, most, distinct, texts = ranked.agg(F.min("rank"), F.max("rank"), F.count_distinct("rank"), F.count_distinct("text")).first()
     assert (least, most, distinct, texts) == (1, 1_000_000, 1_000_000, 1_000_000)
+
+
+def test_partitioned_writes_make_few_files(spark, output_dir):
+    rows = spark.range(5000).withColumn("year", (F.col("id") % 7).cast("int")).repartition(50)
+    replace_table(spark, rows, output_dir, "by_year", "year")
+    for year in range(7):
+        files = [f for f in os.listdir(f"{output_dir}/by_year/year={year}") if f.endswith(".parquet")]
+        assert 1 <= len(files) <= 3
+    assert spark.read.parquet(f"{output_dir}/by_year").count() == 5000
+
+
+def test_flags_of_the_published_crimes_stay_current(spark, output_dir):
+    crimes = crime_rows(spark, [dict(dr_no=i) for i in range(6)])
+    replace_table(spark, cleaning.clean_crime_rows(crimes), output_dir, "crime")
+    flags = lambda: dict(spark.read.parquet(f"{output_dir}/crime").select("dr_no", "wasArrested").collect())
+    publish.flag_published_crimes(spark, arrest_rows(spark, [dict(report_id=2), dict(report_id=99)]))
+    assert flags() == {i: i == 2 for i in range(6)}
+    newer = arrest_rows(spark, [dict(report_id=2), dict(report_id=4)])
+    publish.flag_published_crimes(spark, newer)
+    assert flags() == {i: i in (2, 4) for i in range(6)}
+    before = sorted(os.listdir(f"{output_dir}/crime"))
+    publish.flag_published_crimes(spark, newer)
+    assert sorted(os.listdir(f"{output_dir}/crime")) == before
