@@ -31,6 +31,7 @@ _JOB_MODULES = (
     "blotter.plans.checks",
     "blotter.plans.staging",
     "blotter.plans.publish",
+    "blotter.plans.refresh",
     "blotter.plans.hotspots",
     "blotter.plans.downloads",
     "blotter.plans.approx",
