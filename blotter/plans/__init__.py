@@ -32,7 +32,10 @@ _JOB_MODULES = (
     "blotter.plans.staging",
     "blotter.plans.publish",
     "blotter.plans.refresh",
+    "blotter.plans.links",
     "blotter.plans.hotspots",
+    "blotter.plans.tiles",
+    "blotter.plans.uncertainty",
     "blotter.plans.downloads",
     "blotter.plans.approx",
     "blotter.streaming.jobs",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from blotter.functions.datetime import date_from_text
 from blotter.functions.numeric import round_half_up
 from blotter.operators import cleaning
+from blotter.operators.components import connected_components
 from blotter.sources.extracts import Extracts
 from blotter.sources.sinks import checkpoint_root
 
@@ -66,6 +67,49 @@ def hotspot_significance(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# A cell is a hotspot if chance alone gives such a score in one case of twenty, two-sided.
+HOT_SCORE = 1.96
+# Half of a cell's neighbours; the other half have it as their neighbour.
+NEXT_CELLS = ((0, 1), (1, -1), (1, 0), (1, 1))
+_COLUMN_BITS = 32
+
+
+def join_regions(cells: DataFrame) -> DataFrame:
+    """Join touching hot ``cells`` (lat, lon, crimes, z_score) into regions.
+
+    Cells touch if they share an edge or a corner.  One row for each region: its first cell
+    (lowest lat, then lon), its size, crimes and limits, and its cell with the highest score.
+    """
+    index = lambda degrees: F.round(F.col(degrees) * 100, 0).cast("long")
+    # Numbers in the order of lat, then lon: the smallest one names the region.
+    number = lambda i, j: F.shiftleft(i, _COLUMN_BITS) + j + (1 << (_COLUMN_BITS - 1))
+    checkpoint_root(cells.sparkSession)
+    hot = cells.where(F.col("z_score") >= HOT_SCORE).withColumns({"i": index("lat"), "j": index("lon")})
+    hot = hot.withColumn("node", number(F.col("i"), F.col("j"))).checkpoint()
+    near = F.array(*[number(F.col("i") + di, F.col("j") + dj) for di, dj in NEXT_CELLS])
+    pairs = hot.select(F.col("node").alias("a"), F.explode(near).alias("b")).join(hot.select(F.col("node").alias("b")), "b", "left_semi")
+    first = F.coalesce("component", "node")
+    peak = F.max(F.struct("z_score", (-F.col("i")).alias("i"), (-F.col("j")).alias("j")))
+    regions = hot.join(connected_components(pairs), "node", "left").groupBy(first.alias("first")).agg(
+        F.min(F.struct("i", "j")).alias("start"),
+        F.count(F.lit(1)).alias("cells"),
+        F.sum("crimes").alias("crimes"),
+        F.max("i").alias("north"),
+        F.max("j").alias("east"),
+        peak.alias("peak"),
+    )
+    return regions.select(
+        (F.col("start.i") / 100).alias("first_lat"), (F.col("start.j") / 100).alias("first_lon"), "cells", "crimes",
+        (F.col("north") / 100).alias("north"), (F.col("east") / 100).alias("east"),
+        (-F.col("peak.i") / 100).alias("peak_lat"), (-F.col("peak.j") / 100).alias("peak_lon"), F.col("peak.z_score").alias("peak_z"),
+    )
+
+
+def hotspot_regions(spark: SparkSession, folder: str) -> DataFrame:
+    """Neighbouring significant hotspots joined into regions, so that patrols get a few areas."""
+    return join_regions(hotspot_significance(spark, folder))
+
+
 def _distance(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
     """Great-circle distance in metres between points in degrees."""
     a1, a2 = F.radians(lat1), F.radians(lat2)
@@ -136,4 +180,4 @@ def near_repeat_risk(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # The jobs of this module, each a function (spark, folder) -> DataFrame.
-JOBS = ("hotspot_significance", "near_repeat_risk")
+JOBS = ("hotspot_significance", "hotspot_regions", "near_repeat_risk")
