@@ -8,6 +8,8 @@ its transpose.  The product is never made in full:
 2. The columns are dealt out in blocks.  Each block counts how many n-grams of
    a row occur in other rows, too.  A row whose sum stays below the overlap that
    its size demands of any partner is linked with nothing and drops out.
+   Columns that very many rows hold are known from a sample and count as shared
+   right away, so none of them fills a task.
 3. Of each remaining row, the rarest n-grams are looked at.  A pair that shares
    none of them can't reach the overlap either.  This splits the rows into small
    candidate groups.
@@ -27,9 +29,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.llm.graph import connected_components
+from blotter.llm.common import common_hashes, places_in
 from blotter.llm.staging import settle
 from blotter.llm.words import byte_values, distinct, find_words, mix, ngrams, sliced
+from blotter.operators.components import connected_components
 from blotter.operators.linking import bounded_broadcast
 
 WORDS = 5
@@ -71,21 +74,22 @@ def _set_keys(text: np.ndarray, grams: np.ndarray, n: int) -> tuple[np.ndarray,
     return sizes, keys[0].view(np.int64), keys[1].view(np.int64)
 
 
-def _sets(size: int):
+def _sets(size: int, common: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             text, grams = shingle_sets(batch.column("text"), size)
             sizes, key, check = _set_keys(text, grams, len(batch))
+            n_common = np.bincount(text[places_in(common, grams) >= 0], minlength=len(batch))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes), pa.array(key), pa.array(check)],
-                ["doc_id", "n_shingles", "set_key", "set_check"],
+                [batch.column("doc_id"), *map(pa.array, (sizes, key, check, n_common))],
+                ["doc_id", "n_shingles", "set_key", "set_check", "n_common"],
             )
 
     return run
 
 
-def _tiles(size: int, blocks: int):
-    """Cut the matrix into tiles: some rows by one block of columns."""
+def _tiles(size: int, blocks: int, common: np.ndarray):
+    """Cut the matrix, without its common columns, into tiles: some rows by one block of columns."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
@@ -93,7 +97,8 @@ def _tiles(size: int, blocks: int):
             _, key, _ = _set_keys(text, grams, len(batch))
             first = np.zeros(len(batch), dtype=bool)
             first[np.unique(key, return_index=True)[1]] = True
-            text, grams = text[first[text]], grams[first[text]]
+            own = first[text] & (places_in(common, grams) < 0)
+            text, grams = text[own], grams[own]
             block = (grams % np.uint64(blocks)).astype(np.uint16 if blocks <= 1 << 16 else np.int64)
             order = np.argsort(block, kind="stable")
             text, grams, block = text[order], (grams // np.uint64(blocks)).astype(np.uint32)[order], block[order]
@@ -157,13 +162,13 @@ def _shared(tiles: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return keys[counts > 0], counts[counts > 0]
 
 
-def _grams(size: int):
+def _grams(size: int, column: str = "grams"):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             text, grams = shingle_sets(batch.column("text"), size)
             ends = np.searchsorted(text, np.arange(len(batch) + 1)).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(grams.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", "grams"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", column])
 
     return run
 
@@ -234,25 +239,30 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     has a null component.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
+    common = common_hashes(docs, _grams(words, "hashes"))
     sets = settle(
-        docs.mapInArrow(_sets(words), "doc_id long, n_shingles long, set_key long, set_check long")
+        docs.mapInArrow(_sets(words, common), "doc_id long, n_shingles long, set_key long, set_check long, n_common long")
     )
     entries = sets.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
     blocks = max(1, -(-entries // BLOCK_ENTRIES))
 
     key = ["set_key", "set_check", "n_shingles"]
-    classes = sets.where("n_shingles > 0 and doc_id is not null").groupBy(key).agg(F.min("doc_id").alias("first_id"))
+    classes = sets.where("n_shingles > 0 and doc_id is not null").groupBy(key).agg(
+        F.min("doc_id").alias("first_id"), F.first("n_common").alias("n_common")
+    )
     shared = (
         docs.where("doc_id is not null")
-        .mapInArrow(_tiles(words, blocks), "block long, set_keys binary, counts binary, grams binary")
+        .mapInArrow(_tiles(words, blocks, common), "block long, set_keys binary, counts binary, grams binary")
         .groupBy("block")
         .applyInArrow(_count_shared(blocks), "part long, set_keys binary, counts binary")
         .groupBy("part")
         .applyInArrow(_sum_shared, "set_key long, shared long")
     )
+    # Other rows hold the common n-grams, too.
+    overlap = F.coalesce("shared", F.lit(0)) + F.col("n_common")
     possible = settle(
-        classes.join(shared, "set_key")
-        .where(F.col("shared") * 100 >= F.col("n_shingles") * percent)
+        classes.join(shared, "set_key", "left")
+        .where(overlap * 100 >= F.col("n_shingles") * percent)
         .select(F.col("first_id").alias("doc_id"), "n_shingles")
     )
     rows = settle(
@@ -262,7 +272,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     links = connected_components(_links(rows, percent))
 
     component = F.coalesce("component", "first_id", "doc_id")
-    copies = sets.join(classes, key, "left")
+    copies = sets.join(classes.drop("n_common"), key, "left")
     return copies.join(links.withColumnRenamed("node", "first_id"), "first_id", "left").select(
         "doc_id", "n_shingles", component.alias("component_id")
     )

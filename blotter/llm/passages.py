@@ -8,8 +8,10 @@ Within a block, the windows are ordered by hash, document and position, and all
 but the first of each hash are reported back to their documents.  A window's
 position isn't sent along: its rank among the document's windows in that block
 says the same.  Windows that already recur within a slice of the corpus are
-sent once for the slice, so a passage that many documents share costs a few
-bits for each of them.
+sent once for the slice.
+
+Windows that very many documents share are known from a sample.  They aren't sent at all:
+each task reports the first place of each, and the least of these is the one that stays.
 """
 
 from __future__ import annotations
@@ -22,7 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from blotter.llm.words import Words, byte_values, find_words, ngrams, sliced
+from blotter.llm.common import common_hashes, places_in
+from blotter.llm.words import Words, byte_values, find_words, mix, ngrams, sliced
 
 WORDS = 20
 #: Text whose windows one task holds at a time: about 2 million windows.
@@ -45,7 +48,49 @@ def _later(hashes: np.ndarray, doc: np.ndarray, place: np.ndarray) -> np.ndarray
     return later
 
 
-def _tiles(size: int, blocks: int):
+def _windows(size: int):
+    """The distinct windows of each document."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            words = find_words(batch.column("text"), byte_values())
+            hashes, at = ngrams(words, size)
+            order = np.lexsort((hashes, words.text[at]))
+            hashes, text = hashes[order], words.text[at[order]]
+            new = np.ones(len(hashes), dtype=bool)
+            new[1:] = (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])
+            ends = np.searchsorted(text[new], np.arange(len(batch) + 1)).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes[new].view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", "hashes"])
+
+    return run
+
+
+def _first_places(size: int, common: np.ndarray):
+    """The first document and place of each common window among the rows of a task."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = np.full((len(common), 2), np.iinfo(np.int64).max)
+        for batch in sliced(batches):
+            batch = batch.filter(batch.column("doc_id").is_valid())
+            words = find_words(batch.column("text"), byte_values())
+            hashes, at = ngrams(words, size)
+            window = places_in(common, hashes)
+            at, window = at[window >= 0], window[window >= 0]
+            doc = batch.column("doc_id").to_numpy()[words.text[at]]
+            place = at - (np.cumsum(words.counts) - words.counts)[words.text[at]]
+            order = np.lexsort((place, doc, window))
+            own, index = np.unique(window[order], return_index=True)
+            here = np.stack([doc[order][index], place[order][index]], axis=1)
+            before = (here[:, 0] < first[own, 0]) | (here[:, 0] == first[own, 0]) & (here[:, 1] < first[own, 1])
+            first[own[before]] = here[before]
+        found = np.flatnonzero(first[:, 1] < np.iinfo(np.int64).max)
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (found, *first[found].T)], ["window", "doc", "place"])
+
+    return run
+
+
+def _tiles(size: int, blocks: int, common: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             batch = batch.filter(batch.column("doc_id").is_valid())
@@ -53,6 +98,8 @@ def _tiles(size: int, blocks: int):
             ids = batch.column("doc_id").to_numpy()
             words = find_words(batch.column("text"), byte_values())
             hashes, at = ngrams(words, size)
+            rare = places_in(common, hashes) < 0
+            hashes, at = hashes[rare], at[rare]
             text = words.text[at]
             first_word = np.cumsum(words.counts) - words.counts
             later = _later(hashes, ids[text], at - first_word[text])
@@ -86,7 +133,7 @@ def _find_later(blocks: int):
     def run(tiles: pa.Table) -> pa.Table:
         doc, rank = _repeats(tiles)
         name = (tiles["block"][0].as_py() << 32) + rank.astype(np.int64)
-        part = doc % blocks
+        part = (mix(doc.view(np.uint64)) % np.uint64(blocks)).astype(np.int64)
         order = np.argsort(part, kind="stable")
         doc, name, part = doc[order], name[order], part[order]
         parts, starts = np.unique(part, return_index=True)
@@ -129,24 +176,30 @@ def _repeats(tiles: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return doc[repeats], rank[repeats]
 
 
-def _removed(words: Words, later: pa.Array, size: int, blocks: int) -> np.ndarray:
-    """Which words lie in a window that is reported as a repeat."""
+def _removed(words: Words, ids: pa.Array, later: pa.Array, size: int, blocks: int, common: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Which words lie in a window that is reported as a repeat, or in a common one that isn't the first."""
+    hashes, at = ngrams(words, size)
+    window = places_in(common, hashes)
+    often, window = at[window >= 0], window[window >= 0]
+    place = often - (np.cumsum(words.counts) - words.counts)[words.text[often]]
+    doc = ids.fill_null(0).to_numpy(zero_copy_only=False)[words.text[often]]
+    known = ids.is_valid().to_numpy(zero_copy_only=False)[words.text[often]]
+    starts = often[known & ((doc != first[window, 0]) | (place != first[window, 1]))]
+
     later = [x or b"" for x in later.to_pylist()]
     counts = np.fromiter(map(len, later), np.int64, len(later)) // 8
     names = np.frombuffer(b"".join(later), np.int64)
-    if not len(names):
-        return np.zeros(len(words.starts), dtype=bool)
-    hashes, at = ngrams(words, size)
-    kept = counts[words.text[at]] > 0
-    hashes, at = hashes[kept], at[kept]
-    key = words.text[at] * blocks + (hashes % np.uint64(blocks)).astype(np.int64)
-    order = np.argsort(key, kind="stable")
-    key = key[order]
-    wanted = np.repeat(np.arange(len(counts)), counts) * blocks + (names >> 32)
-    index = np.searchsorted(key, wanted) + (names & 0xFFFFFFFF)
-    # A doc_id given with different texts can have ranks that one of them lacks.
-    index = index[index < len(key)]
-    starts = at[order[index]]
+    if len(names):
+        kept = (counts[words.text[at]] > 0) & (places_in(common, hashes) < 0)
+        hashes, at = hashes[kept], at[kept]
+        key = words.text[at] * blocks + (hashes % np.uint64(blocks)).astype(np.int64)
+        order = np.argsort(key, kind="stable")
+        key = key[order]
+        wanted = np.repeat(np.arange(len(counts)), counts) * blocks + (names >> 32)
+        index = np.searchsorted(key, wanted) + (names & 0xFFFFFFFF)
+        # A doc_id given with different texts can have ranks that one of them lacks.
+        index = index[index < len(key)]
+        starts = np.concatenate([starts, at[order[index]]])
     depth = np.bincount(starts, minlength=len(words.starts) + 1) - np.bincount(starts + size, minlength=len(words.starts) + 1)
     return np.cumsum(depth)[:-1] > 0
 
@@ -182,11 +235,11 @@ def keep_words(words: Words, kept: np.ndarray, layout: bool) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(words.counts), out[1], out[2]).cast(pa.string())
 
 
-def _cut(size: int, blocks: int, layout: bool):
+def _cut(size: int, blocks: int, common: np.ndarray, first: np.ndarray, layout: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             words = find_words(batch.column("text"), byte_values())
-            removed = _removed(words, batch.column(LATER), size, blocks)
+            removed = _removed(words, batch.column("doc_id"), batch.column(LATER), size, blocks, common, first)
             n_removed = np.bincount(words.text[removed], minlength=len(batch))
             new = {"text": keep_words(words, ~removed, layout), "n_words": pa.array(words.counts), "n_removed": pa.array(n_removed)}
             names = [n for n in batch.schema.names if n not in (LATER, "n_words", "n_removed")]
@@ -210,8 +263,14 @@ def drop_repeated_passages(docs: DataFrame, words: int = WORDS, layout: bool = T
     texts = docs.select("doc_id", "text")
     volume = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     blocks = max(1, -(-volume // BLOCK_TEXT))
+    common = common_hashes(texts, _windows(words))
+    first = np.zeros((len(common), 2), np.int64)
+    if len(common):
+        found = texts.mapInArrow(_first_places(words, common), "window long, doc long, place long")
+        for r in found.groupBy("window").agg(F.min(F.struct("doc", "place")).alias("at")).collect():
+            first[r["window"]] = r["at"]
     later = (
-        texts.mapInArrow(_tiles(words, blocks), "block long, ids binary, counts binary, repeats binary, hashes binary")
+        texts.mapInArrow(_tiles(words, blocks, common), "block long, ids binary, counts binary, repeats binary, hashes binary")
         .groupBy("block")
         .applyInArrow(_find_later(blocks), "part long, ids binary, windows binary")
         .groupBy("part")
@@ -219,4 +278,4 @@ def drop_repeated_passages(docs: DataFrame, words: int = WORDS, layout: bool = T
     )
     names = [n for n in docs.columns if n not in ("n_words", "n_removed")]
     result = StructType([docs.schema[n] for n in names]).add("n_words", "long").add("n_removed", "long")
-    return docs.select(names).join(later, "doc_id", "left").select(*names, LATER).mapInArrow(_cut(words, blocks, layout), result)
+    return docs.select(names).join(later, "doc_id", "left").select(*names, LATER).mapInArrow(_cut(words, blocks, common, first, layout), result)

@@ -15,12 +15,12 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.labels import all_labelled, training_sample
 from blotter.llm.statistics import rule_statistics
-from blotter.llm.words import sliced
+from blotter.llm.words import sliced, slices
 
 SHARES = 7
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -189,3 +189,18 @@ def screen_documents(docs: DataFrame, forest: Forest) -> DataFrame:
         .withColumn("base_failed", (F.col("n_words") < MINIMUM_WORDS) | repeated)
         .withColumn("kept", ~F.col("base_failed") & (F.col("margin") >= 0))
     )
+
+
+def passes(text: Column, forest: Forest) -> Column:
+    """Whether ``screen_documents`` would keep a document with this text."""
+
+    @F.arrow_udf("boolean")
+    def run(texts: pa.Array) -> pa.Array:
+        kept = [np.zeros(0, dtype=bool)]
+        for i, j in slices(texts):
+            counts = rule_statistics(texts.slice(i, j - i))
+            failed = (counts["n_words"] < MINIMUM_WORDS) | (counts["n_repeat_words"] * 100 > counts["n_words"] * MAXIMUM_REPEATED)
+            kept.append(~failed & (forest.margin(shares(counts)) >= 0))
+        return pa.array(np.concatenate(kept))
+
+    return run(text)

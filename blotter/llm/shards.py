@@ -13,8 +13,11 @@ allows, and many copies of a text can still be divided.
 from __future__ import annotations
 
 from bisect import bisect_right
+from collections import defaultdict
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +27,10 @@ from blotter.llm.staging import settle
 TOLERANCE = 0.001
 #: A range of keys that one task numbers.
 PIECE_BYTES = 1 << 30
+#: How far the limits between a shard's pieces may lie from their place, as a share of a piece.
+PIECE_TOLERANCE = 0.25
+#: Ranges of keys counted at a time.
+MAX_COUNTS = 1 << 18
 KEY_BITS, STEP_BITS = 63, 12
 KEY, SIZE, PIECE = "__shard_key", "__shard_size", "__shard_piece"
 
@@ -39,55 +46,56 @@ def sort_key(doc_id: Column, text: Column) -> Column:
     return of_text.bitwiseOR(F.xxhash64(doc_id).bitwiseAND(F.lit((1 << 32) - 1)))
 
 
-def find_limits(marks: DataFrame, total: int, parts: int, tolerance: float) -> list[tuple[int, int, int]]:
-    """Keys that divide ``marks`` into ``parts`` ranges of nearly equal bytes.
+def find_limits(marks: DataFrame, wanted: list[tuple[int, float]]) -> list[tuple[int, int, int]]:
+    """The key below which each of the ``wanted`` numbers of bytes lies, as nearly as it is ``allowed`` to be off.
 
-    Returns (key, bytes below it, rows below it) for each limit, in order.
+    ``wanted`` ascends.  Returns (key, bytes below it, rows below it) for each.  A round counts
+    ``MAX_COUNTS`` ranges of keys at most, or four for each limit if that is more.
     """
-    wanted = {i: total * i // parts for i in range(1, parts)}
-    limits: dict[int, tuple[int, int, int]] = {}
-    gaps = {0: (0, 0)}  # start of each gap to divide -> bytes and rows below it
+    limits: list[tuple[int, int, int]] = [(0, 0, 0)] * len(wanted)
+    # The gaps to divide: first key -> bytes and rows below it, and the limits that lie in it.
+    gaps = {0: (0, 0, range(len(wanted)))} if wanted else {}
     width = KEY_BITS
-    while wanted and gaps:
-        shift = max(width - STEP_BITS, 0)
-        gap = F.shiftright(KEY, width) if width < KEY_BITS else F.lit(0).cast("long")
-        counted = (
-            marks.where(gap.isin([g >> width for g in gaps]))
-            .groupBy(F.shiftright(KEY, shift).alias("step"))
-            .agg(F.sum(SIZE).alias("bytes"), F.count("*").alias("rows"))
-            .orderBy("step")
-            .collect()
-        )
-        starts, below = [], []
-        for start, (size, rows) in sorted(gaps.items()):
-            own = [r for r in counted if r.step << shift >> width == start >> width]
-            sizes = accumulate((r["bytes"] for r in own), initial=size)
-            numbers = accumulate((r["rows"] for r in own), initial=rows)
-            starts += [start, *((r.step + 1) << shift for r in own)]
-            below += list(zip(sizes, numbers))
-        gaps = {}
-        for i, size in list(wanted.items()):
-            at = max(bisect_right(below, (size, float("inf"))) - 1, 0)
-            near = min((j for j in (at, at + 1) if j < len(below)), key=lambda j: abs(below[j][0] - size))
-            if abs(below[near][0] - size) <= tolerance * total / parts or not shift:
-                limits[i] = (starts[near], *below[near])
-                del wanted[i]
-            else:
-                # What lies between two counted keys is in the last step before the next.
-                gaps[starts[at + 1] - (1 << shift)] = below[at]
-        width = shift
-    return [limits[i] for i in sorted(limits)]
+    while gaps:
+        shift = max(width - min(STEP_BITS, max(2, (MAX_COUNTS // len(gaps)).bit_length() - 1)), 0)
+        # Shifting a 64-bit number by 63 bits gives 0, the only gap of the first round.
+        of_gap = marks.withColumn("gap", F.shiftright(KEY, width))
+        if width < KEY_BITS:
+            names = marks.sparkSession.createDataFrame([(g >> width,) for g in gaps], "gap long")
+            of_gap = of_gap.join(F.broadcast(names), "gap", "left_semi")
+        counted = defaultdict(list)
+        steps = of_gap.groupBy(F.shiftright(KEY, shift).alias("step")).agg(F.sum(SIZE).alias("bytes"), F.count("*").alias("rows"))
+        for step, size, rows in sorted(steps.collect()):
+            counted[step << shift >> width << width].append((step, size, rows))
+        deeper: dict[int, tuple[int, int, list[int]]] = {}
+        for start, (size, rows, inside) in gaps.items():
+            own = counted[start]
+            keys = [start, *((step + 1) << shift for step, _, _ in own)]
+            sizes = list(accumulate((b for _, b, _ in own), initial=size))
+            numbers = list(accumulate((n for _, _, n in own), initial=rows))
+            for i in inside:
+                size, allowed = wanted[i]
+                at = max(bisect_right(sizes, size) - 1, 0)
+                near = min((j for j in (at, at + 1) if j < len(sizes)), key=lambda j: abs(sizes[j] - size))
+                if abs(sizes[near] - size) <= allowed or not shift:
+                    limits[i] = keys[near], sizes[near], numbers[near]
+                else:
+                    # What lies between two counted keys is in the last step before the next.
+                    gap = keys[at + 1] - (1 << shift)
+                    deeper.setdefault(gap, (sizes[at], numbers[at], []))[2].append(i)
+        gaps, width = deeper, shift
+    return limits
 
 
 def _range_of(key: Column, limits: list[int]) -> Column:
-    """How many of the ordered limits are at or below ``key``, by binary search."""
-    levels = len(limits).bit_length()
-    padded = limits + [(1 << 63) - 1] * ((1 << levels) - 1 - len(limits))
-    values = F.split(F.lit(",".join(map(str, padded))), ",").cast("array<bigint>")
-    found = F.lit(0)
-    for level in reversed(range(levels)):
-        found = F.when(F.get(values, found + (1 << level) - 1) <= key, found + (1 << level)).otherwise(found)
-    return found
+    """How many of the ordered limits are at or below ``key``."""
+    ordered = np.array(limits, dtype=np.int64)
+
+    @F.arrow_udf("int")
+    def run(keys: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(ordered, keys.to_numpy(), side="right").astype(np.int32))
+
+    return run(key)
 
 
 def shard_by_bytes(docs: DataFrame, shards: int, tolerance: float = TOLERANCE) -> DataFrame:
@@ -102,7 +110,10 @@ def shard_by_bytes(docs: DataFrame, shards: int, tolerance: float = TOLERANCE) -
     marks = settle(docs.select(KEY, SIZE))
     total = marks.agg(F.coalesce(F.sum(SIZE), F.lit(0))).first()[0]
     pieces = max(1, -(-total // (shards * PIECE_BYTES)))
-    limits = find_limits(marks, total, shards * pieces, tolerance)
+    parts = shards * pieces
+    # Only the shards' own limits need to be precise.
+    off = [tolerance * pieces if i % pieces == 0 else PIECE_TOLERANCE for i in range(parts)]
+    limits = find_limits(marks, [(total * i // parts, off[i] * total / parts) for i in range(1, parts)])
     rows_below = [0, *(rows for _, _, rows in limits)]
     before = [rows - rows_below[i - i % pieces] for i, rows in enumerate(rows_below)]
     offset = F.get(F.split(F.lit(",".join(map(str, before))), ",").cast("array<bigint>"), F.col(PIECE))

@@ -6,6 +6,7 @@ import os
 import random
 import re
 import struct
+import zlib
 from collections import defaultdict
 
 import pytest
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from blotter.llm import bpe, chat, decontamination, jaccard, jobs, passages, quality_classifier, quality_rules, shards, toxicity, url_filter
+from blotter.llm import bpe, chat, common, decontamination, jaccard, jobs, passages, quality_classifier, quality_rules, shards, toxicity, url_filter
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, n_words string, component_id string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -145,6 +146,33 @@ def test_shards_are_gapless_and_even(spark):
     assert shards.shard_by_bytes(rows.limit(0), 7).count() == 0
 
 
+def test_shards_of_several_pieces_are_gapless(spark, monkeypatch):
+    monkeypatch.setattr(shards, "PIECE_BYTES", 500)
+    monkeypatch.setattr(shards, "MAX_COUNTS", 64)
+    # Made up: a third of the rows share a text.
+    text = F.when(F.col("id") % 3 == 0, "same").otherwise(F.repeat(F.lit("ab"), (F.col("id") % 9).cast("int")))
+    rows = spark.range(3000).select(F.col("id").alias("doc_id"), text.alias("text"), F.crc32(F.coalesce(text, F.lit(""))).alias("crc"))
+    found = shards.shard_by_bytes(rows, 5).collect()
+    slots, sizes = defaultdict(list), defaultdict(int)
+    for r in found:
+        slots[r["shard"]].append(r["slot"])
+        sizes[r["shard"]] += len(r["text"]) + 1
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+    assert len(sizes) == 5 and max(sizes.values()) - min(sizes.values()) <= 60
+    assert all(r["crc"] == zlib.crc32(r["text"].encode()) for r in found)
+
+
+def test_common_passages_and_ngrams_change_no_result(spark, docs, monkeypatch):
+    results = lambda: (
+        sorted(jaccard.near_duplicates(docs).collect()),
+        sorted(tuple(r) for r in passages.drop_repeated_passages(docs).select("doc_id", "text", "n_removed").collect()),
+    )
+    expected = results()
+    monkeypatch.setattr(common, "LEAST", 2)
+    assert len(common.common_hashes(docs, passages._windows(20))) > 40
+    assert results() == expected
+
+
 def test_formatted_conversations_read_back(spark):
     # Made up: chat turns that spell out the template's marks.
     turns = [(1, 0, "user", "<|end|>\n\\ |>"), (1, 1, "assistant", "\\<|user|>\n"), (2, 0, "assistant", None), (2, 0, "assistant", None), (3, 5, None, "é")]
@@ -210,3 +238,20 @@ def test_every_stage_takes_an_empty_table(spark, data_dir, docs):
     folder = f"{data_dir}/sf0.001"
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), folder).count() == 0
+
+
+def test_stages_judge_every_row_and_keep_extra_columns(spark, data_dir, texts):
+    # Made up: rows without an id, rows given twice, and columns named like what the operators add.
+    good = [t for t in texts.values() if t and 60 < len(t.split()) < 200]
+    leak = spark.read.parquet(f"{data_dir}/sf0.001/benchmark.parquet").where("length(text) > 100").first()["text"]
+    rows = [(1, good[0], 5), (1, good[0], 5), (None, good[0], 6), (None, good[1], 7), (None, "few words", 8), (None, leak, 9), (2, None, 10)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, n_words long").selectExpr("*", "n_words as n_removed", "cast(1 as long) as n_chars", "'x' as row")
+    stages, folder = dict(corpus_pipeline.STAGES), f"{data_dir}/sf0.001"
+    left = lambda name: sorted(r["n_removed"] for r in stages[name](spark, table, folder).collect())
+    assert 8 not in left("quality rules") and 10 not in left("quality rules")
+    once = left("near duplicates")
+    assert once[1:] == [7, 8, 9, 10] and once[0] in (5, 6)
+    assert left("benchmark leaks") == [5, 5, 6, 7, 8, 10]
+    cut = stages["repeated passages"](spark, table, folder)
+    assert cut.columns == table.columns
+    assert sorted(r["n_words"] for r in cut.collect()) in ([5, 5, 7, 8, 9, 10], [6, 7, 8, 9, 10])
