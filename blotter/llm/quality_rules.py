@@ -2,15 +2,16 @@
 
 An isolation forest splits the statistics of some documents at random values
 again and again.  An unusual document ends up alone after few splits, so a
-short mean path marks it.  Some trees look at each statistic, so that one that
-is far off isn't hidden by the others.  Below which path length a document is
-rejected is read off labelled documents, for each statistic.
+short mean path marks it.  Some trees look at a single statistic, so that one that
+is far off isn't hidden by the others.  The rest look at all of them, and find what is
+unusual only in combination.  Below which path length a document is
+rejected is read off labelled documents, for each statistic and for all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -57,25 +58,33 @@ def expected_path(n: np.ndarray | int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Forest:
-    """Random trees as arrays (statistic, tree, node); the children of node i are 2i + 1 and 2i + 2."""
+    """Random trees as arrays (group, tree, node); the children of node i are 2i + 1 and 2i + 2.
+
+    Each statistic has a group of trees of its own; the last group looks at all statistics.
+    """
 
     value: np.ndarray  # where a node splits; NaN in a leaf
+    column: np.ndarray  # the statistic that it splits
     path: np.ndarray  # path length that a row has if it ends here
-    thresholds: np.ndarray  # a shorter mean path over a statistic's trees is unusual
+    thresholds: np.ndarray  # a shorter mean path over a group's trees is unusual
 
     def path_lengths(self, rows: np.ndarray) -> np.ndarray:
-        """Mean path length of each row over each statistic's trees."""
-        lengths = np.zeros(rows.shape)
-        for column, (values, paths) in enumerate(zip(self.value, self.path)):
-            # Many texts share a value, such as no symbols at all.
-            own, back = np.unique(rows[:, column], return_inverse=True)
-            total = np.zeros(len(own))
-            for value, path in zip(values, paths):
+        """Mean path length of each row over each group's trees."""
+        lengths = np.zeros((len(rows), len(self.thresholds)))
+        for group, (values, columns, paths) in enumerate(zip(self.value, self.column, self.path)):
+            own, back = rows, slice(None)
+            if group < rows.shape[1]:
+                # Many texts share a value, such as no symbols at all.
+                one, back = np.unique(rows[:, group], return_inverse=True)
+                own = np.repeat(one[:, None], rows.shape[1], axis=1)
+            total, each = np.zeros(len(own)), np.arange(len(own))
+            for value, column, path in zip(values, columns, paths):
                 at = np.zeros(len(own), dtype=np.int64)
                 while (inner := ~np.isnan(value[at])).any():
-                    at = np.where(inner, 2 * at + 1 + (own >= value[at]), at)
+                    at = np.where(inner, 2 * at + 1 + (own[each, column[at]] >= value[at]), at)
                 total += path[at]
-            lengths[:, column] = (total / len(values))[back]
+            # Hundredths are enough, and bound the number of different lengths.
+            lengths[:, group] = np.round(total / len(values), 2)[back]
         return lengths
 
     def margin(self, rows: np.ndarray) -> np.ndarray:
@@ -84,29 +93,33 @@ class Forest:
 
 
 def grow(rows: np.ndarray, trees: int = TREES, tree_rows: int = TREE_ROWS, seed: int = 0) -> Forest:
-    """Grow ``trees`` random trees for each column, each on some of ``rows``."""
+    """Grow ``trees`` random trees for each column and for all together, each on some of ``rows``."""
     random = np.random.default_rng(seed)
     depth = int(np.ceil(np.log2(max(tree_rows, 2))))
-    shape = (rows.shape[1], trees, (1 << (depth + 1)) - 1)
-    value, path = np.full(shape, np.nan), np.zeros(shape)
-    for column in range(shape[0]):
+    groups = [[column] for column in range(rows.shape[1])] + [list(range(rows.shape[1]))]
+    shape = (len(groups), trees, (1 << (depth + 1)) - 1)
+    value, column, path = np.full(shape, np.nan), np.zeros(shape, dtype=np.int64), np.zeros(shape)
+    for group, allowed in enumerate(groups):
         for tree in range(trees):
-            waiting = [(0, 0, rows[random.permutation(len(rows))[:tree_rows], column])]
+            waiting = [(0, 0, rows[random.permutation(len(rows))[:tree_rows]])]
             while waiting:
                 node, level, own = waiting.pop()
-                path[column, tree, node] = level + expected_path(len(own))
-                if level < depth and len(own) and own.min() < own.max():
-                    value[column, tree, node] = split = random.uniform(own.min(), own.max())
-                    waiting += [(2 * node + 1, level + 1, own[own < split]), (2 * node + 2, level + 1, own[own >= split])]
-    return Forest(value, path, np.full(shape[0], -np.inf))
+                path[group, tree, node] = level + expected_path(len(own))
+                varied = [c for c in allowed if len(own) and own[:, c].min() < own[:, c].max()]
+                if level < depth and varied:
+                    column[group, tree, node] = c = varied[random.integers(len(varied))] if len(varied) > 1 else varied[0]
+                    value[group, tree, node] = split = random.uniform(own[:, c].min(), own[:, c].max())
+                    below = own[:, c] < split
+                    waiting += [(2 * node + 1, level + 1, own[below]), (2 * node + 2, level + 1, own[~below])]
+    return Forest(value, column, path, np.full(len(groups), -np.inf))
 
 
 def calibrate(forest: Forest, lengths: pd.DataFrame, rejected: float = GOOD_REJECTED) -> Forest:
     """Set the thresholds that tell the labelled bad rows from the good ones best.
 
-    ``lengths`` has the numbers of good and bad rows for each statistic and mean
+    ``lengths`` has the numbers of good and bad rows for each group of trees and mean
     path length.  At most the share ``rejected`` of the good ones may fall below
-    each threshold.  A statistic that can't tell them apart rejects nothing.
+    each threshold.  A group that can't tell them apart rejects nothing.
     """
     thresholds = np.full(len(forest.thresholds), -np.inf)
     for column, counts in lengths.sort_values("length").groupby("statistic"):
@@ -117,7 +130,7 @@ def calibrate(forest: Forest, lengths: pd.DataFrame, rejected: float = GOOD_REJE
             best = int(np.argmax(gain))
             if gain[best] > 0:
                 thresholds[column] = (cuts[best] + cuts[min(best + 1, len(cuts) - 1)]) / 2 + 1e-9
-    return Forest(forest.value, forest.path, thresholds)
+    return replace(forest, thresholds=thresholds)
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,7 +168,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", rows: int =
     known = training_sample(docs, labels, label, rows).mapInArrow(_measure, "turn long, label int, shares array<double>")
     known = known.toPandas().sort_values("turn")
     forest = grow(np.array(known.shares.to_list()).reshape(len(known), SHARES))
-    # The trees' splits bound the number of different path lengths, however many documents there are.
+    # There are few different path lengths, however many documents there are.
     lengths = (
         all_labelled(docs, labels, label)
         .mapInArrow(_count_lengths(forest), "statistic long, length double, good long, bad long")

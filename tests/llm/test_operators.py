@@ -9,6 +9,8 @@ import struct
 import zlib
 from collections import defaultdict
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -212,7 +214,8 @@ def test_thresholds_of_unusual_documents_cover_all_labels(spark, data_dir):
     screened = quality_rules.screen_documents(docs, quality_rules.fit(docs, labels, rows=200))
     good = screened.join(labels.where("quality = 1"), "doc_id").where("crc32(cast(cast(doc_id as string) as binary)) % 5 <> 0")
     unusual = good.agg(F.avg((F.col("margin") < 0).cast("int"))).first()[0]
-    assert unusual <= quality_rules.SHARES * quality_rules.GOOD_REJECTED
+    # One threshold for each statistic and one for all of them.
+    assert unusual <= (quality_rules.SHARES + 1) * quality_rules.GOOD_REJECTED
 
 
 def test_quality_is_learned_from_the_whole_corpus(spark):
@@ -255,3 +258,34 @@ def test_stages_judge_every_row_and_keep_extra_columns(spark, data_dir, texts):
     cut = stages["repeated passages"](spark, table, folder)
     assert cut.columns == table.columns
     assert sorted(r["n_words"] for r in cut.collect()) in ([5, 5, 7, 8, 9, 10], [6, 7, 8, 9, 10])
+
+
+def test_forest_finds_what_is_unusual_only_in_combination():
+    # Made up: two statistics that go together, but for the bad rows.
+    rng = np.random.default_rng(6)
+    x = rng.random(2000)
+    good = np.stack([x, x + rng.normal(0, 0.02, 2000)], axis=1)
+    bad = np.stack([rng.uniform(0, 0.2, 200), rng.uniform(0.8, 1, 200)], axis=1)
+    forest = quality_rules.grow(np.vstack([good, bad[:5]]))
+    lengths = [(group, length, 1 - kind, kind) for kind, rows in enumerate((good, bad)) for row in forest.path_lengths(rows) for group, length in enumerate(row)]
+    counts = pd.DataFrame(lengths, columns=["statistic", "length", "good", "bad"]).groupby(["statistic", "length"], as_index=False).sum()
+    forest = quality_rules.calibrate(forest, counts, rejected=0.02)
+    unusual = forest.path_lengths(bad) < forest.thresholds
+    assert unusual[:, 2].mean() > 0.8 and unusual[:, :2].mean() < 0.1
+    assert (forest.margin(good) < 0).mean() < 0.05
+
+
+def test_rule_counts_match_a_plain_count(spark, docs, texts):
+    odd = {1000: "a b c a b c d", 1001: "x\nx\n \n \ny x\nx", 1002: "#*$ %&| <> é é é é", 1003: "a b\na b\na b"}
+    every = {**texts, **odd}
+    table = docs.select("doc_id", "text").union(spark.createDataFrame(list(odd.items()), "doc_id long, text string"))
+    none = spark.createDataFrame([], "doc_id long, quality int")
+    for r in quality_rules.screen_documents(table, quality_rules.fit(table, none)).collect():
+        text = every[r["doc_id"]] or ""
+        words = WORD.findall(text)
+        windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
+        inside = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(3)} if len(words) < 2000 else None
+        lines = [line for line in text.split("\n") if WORD.search(line)]
+        assert (r["n_words"], r["word_chars"]) == (len(words), sum(map(len, words)))
+        assert r["n_symbols"] == len(re.findall(r"[#*$%&|<>]", text)) and r["n_dup_lines"] == len(lines) - len(set(lines))
+        assert inside is None or r["n_repeat_words"] == len(inside)
