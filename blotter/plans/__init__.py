@@ -34,6 +34,8 @@ _JOB_MODULES = (
     "blotter.plans.refresh",
     "blotter.plans.links",
     "blotter.plans.hotspots",
+    "blotter.plans.breaks",
+    "blotter.plans.summaries",
     "blotter.plans.tiles",
     "blotter.plans.uncertainty",
     "blotter.plans.downloads",
