@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 #: Hashes count as common if at least LEAST of about SAMPLE documents hold them.  What is missed
 #: costs time, but changes no result.
-SAMPLE, LEAST = 8192, 16
+SAMPLE, LEAST = 2048, 8
 
 
 def common_hashes(docs: DataFrame, hashes_of) -> np.ndarray:

@@ -28,8 +28,8 @@ from blotter.llm.common import common_hashes, places_in
 from blotter.llm.words import Words, byte_values, find_words, mix, ngrams, sliced
 
 WORDS = 20
-#: Text whose windows one task holds at a time: about 2 million windows.
-BLOCK_TEXT = 12 << 20
+#: Text whose windows one task holds at a time: more than a million windows.
+BLOCK_TEXT = 8 << 20
 LATER = "__later"
 
 
