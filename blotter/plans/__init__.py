@@ -26,6 +26,7 @@ def duckdb_sql_names() -> list[str]:
 
 # Modules holding the jobs, each a function (spark, folder) -> DataFrame.
 _JOB_MODULES = (
+    "blotter.plans.addresses",
     "blotter.plans.scorecard",
     "blotter.plans.grid",
     "blotter.plans.checks",
