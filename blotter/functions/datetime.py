@@ -144,3 +144,9 @@ def clock_time_class(text: Column | str) -> Column:
         .when(text.rlike(r"\A[0-9]{1,3}\z") & valid, F.lit("unpadded"))
         .otherwise(F.lit("invalid"))
     )
+
+
+def month_number(date: Column | str) -> Column:
+    """The months from January of year 0 to the month of ``date``."""
+    date = _col(date)
+    return F.year(date) * 12 + F.month(date) - 1

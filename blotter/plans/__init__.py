@@ -36,6 +36,7 @@ _JOB_MODULES = (
     "blotter.plans.links",
     "blotter.plans.hotspots",
     "blotter.plans.breaks",
+    "blotter.plans.forecast",
     "blotter.plans.summaries",
     "blotter.plans.tiles",
     "blotter.plans.uncertainty",

@@ -6,10 +6,10 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.datetime import date_from_text
+from blotter.functions.datetime import date_from_text, month_number
 from blotter.operators import cleaning
 from blotter.sources.extracts import Extracts
 
@@ -43,10 +43,6 @@ def find_cuts(counts: np.ndarray) -> list[int]:
     return cuts[::-1]
 
 
-def _month_number(month: Column) -> Column:
-    return F.year(month) * 12 + F.month(month) - 1
-
-
 def _breaks(series: pd.DataFrame) -> pd.DataFrame:
     """The cuts of one series, which has a row for each month with reports."""
     first, last = int(series["first"].iloc[0]), int(series["last"].iloc[0])
@@ -70,7 +66,7 @@ def breaks_of(reports: DataFrame) -> DataFrame:
     A kind's series all run from its first to its last month in the city.  Rows without a day don't count.
     """
     monthly = (
-        reports.where("day is not null").groupBy("kind", "area", _month_number(F.col("day")).alias("month"))
+        reports.where("day is not null").groupBy("kind", "area", month_number("day").alias("month"))
         .agg(F.count(F.lit(1)).alias("reports"))
     )
     city = monthly.groupBy("kind", "month").agg(F.sum("reports").alias("reports")).withColumn("area", F.lit(None).cast("string"))

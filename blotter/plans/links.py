@@ -1,12 +1,13 @@
-"""Jobs on how arrests follow crimes, beyond the report numbers they share."""
+"""Jobs on how arrests follow crimes: which crime an arrest belongs to, and how soon it comes."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.datetime import date_from_text
 from blotter.operators import cleaning
+from blotter.operators.linking import MAX_BROADCAST_ROWS, bounded_broadcast
 from blotter.operators.matching import MAX_DAYS, learn_rates, link_arrests, normal_address
 from blotter.schemas import ARREST_FILES
 from blotter.sources.extracts import Extracts
@@ -14,6 +15,8 @@ from blotter.sources.sinks import Release, output_root
 
 #: Probabilities above which the quality of links is reported.
 THRESHOLDS = tuple(i / 10 for i in range(10))
+#: Days after a crime for which the share of arrests is reported.
+HORIZONS = (1, 7, 30, 90, 365)
 
 
 def _places(rows: DataFrame, number: str, area: str, district: str, address: str, date: str) -> DataFrame:
@@ -65,5 +68,46 @@ def link_by_place_and_time(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path).select(F.col("number").alias("report_id"), F.col("linked").alias("dr_no"), "probability")
 
 
+def arrested_shares(crimes: DataFrame, arrests: DataFrame, horizons: tuple[int, ...] = HORIZONS) -> DataFrame:
+    """The share of ``crimes`` (dr_no, crm_cd, day) with one of ``arrests`` (report_id, day) within each horizon.
+
+    A recent crime has been watched for a short time only, up to the latest
+    arrest; counting it as never followed by an arrest would make the share too
+    small.  So each day's chance of an arrest is taken from the crimes still
+    watched and open on that day, and the chances are combined (the Kaplan-Meier
+    estimate).  Crimes without a day or after the latest arrest are left out, an
+    arrest dated before its crime counts as on the same day, and without any
+    dated arrest there are no rows.
+    """
+    dated = arrests.where("day is not null")
+    first = dated.groupBy("report_id").agg(F.min("day").alias("arrested"))
+    end = dated.agg(F.max("day")).scalar()
+    watched = (
+        crimes.withColumn("end", end).where("day <= end")
+        .join(bounded_broadcast(first, MAX_BROADCAST_ROWS), F.col("dr_no") == F.col("report_id"), "left")
+    )
+    # What happens after the last horizon doesn't matter, so a type has few different waits.
+    wait = F.least(F.greatest(F.datediff(F.coalesce("arrested", "end"), "day"), F.lit(0)), F.lit(max(horizons) + 1))
+    waits = watched.groupBy("crm_cd", wait.alias("wait")).agg(F.count(F.lit(1)).alias("crimes"), F.count("arrested").alias("arrested"))
+    still_open = F.sum("crimes").over(Window.partitionBy("crm_cd").orderBy(F.desc("wait")))
+    days = (
+        waits.withColumn("missed", 1 - F.col("arrested") / still_open)
+        .groupBy("crm_cd")
+        .agg(F.sum("crimes").alias("crimes"), F.array_sort(F.collect_list(F.struct("wait", "missed"))).alias("chances"))
+    )
+    until = F.filter("chances", lambda c: c.wait <= F.col("days"))
+    return days.withColumn("days", F.explode(F.array(*map(F.lit, horizons)))).select(
+        "crm_cd", "days", "crimes", (1 - F.aggregate(until, F.lit(1.0), lambda open_, c: open_ * c.missed)).alias("arrested_share")
+    )
+
+
+def time_to_arrest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per crime type, the share of crimes followed by an arrest within a day, week, month, quarter and year."""
+    ex = Extracts(spark, folder)
+    crimes = cleaning.valid_crimes(ex.crimes()).select("dr_no", "crm_cd", date_from_text("date_occ").alias("day"))
+    arrests = cleaning.valid_arrests(ex.arrests()).select("report_id", date_from_text("arrest_date").alias("day"))
+    return arrested_shares(crimes, arrests)
+
+
 # The jobs of this module, each a function (spark, folder) -> DataFrame.
-JOBS = ("link_by_place_and_time",)
+JOBS = ("link_by_place_and_time", "time_to_arrest")
