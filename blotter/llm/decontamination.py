@@ -10,6 +10,8 @@ are compared with the item's.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,18 +33,17 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(lowered, F.lit("")), NOT_IN_WORDS), "")
 
 
-def with_runs(texts: DataFrame, run: int) -> DataFrame:
-    """Add ``runs``, the hash of each ``run`` words in a row, to texts with ``words``."""
-    if run == 1:
-        return texts.withColumn("runs", F.transform("words", lambda w: F.xxhash64(w)))
+def with_runs(texts: DataFrame, run: int, name: str = "runs") -> DataFrame:
+    """Add the column ``name``, the hash of each ``run`` words in a row, to texts with ``codes``."""
     codes = F.col("codes")
-    return (
-        texts.withColumn("codes", F.transform("words", lambda w: F.xxhash64(w)))
-        .withColumn("runs", F.when(F.size("words") < run, F.array().cast("array<bigint>")).otherwise(
-            F.transform(F.sequence(F.lit(0), F.size("words") - run), lambda i: F.xxhash64(*[F.get(codes, i + k) for k in range(run)]))
-        ))
-        .drop("codes")
-    )
+    return texts.withColumn(name, F.when(F.size(codes) < run, F.array().cast("array<bigint>")).otherwise(
+        F.transform(F.sequence(F.lit(0), F.size(codes) - run), lambda i: F.xxhash64(*[F.get(codes, i + k) for k in range(run)]))
+    ))
+
+
+def with_codes(texts: DataFrame) -> DataFrame:
+    """Add ``codes``, the hash of each word, to texts with ``words``."""
+    return texts.withColumn("codes", F.transform("words", lambda w: F.xxhash64(w)))
 
 
 def fingerprints(runs: Column, window: int) -> Column:
@@ -53,12 +54,11 @@ def fingerprints(runs: Column, window: int) -> Column:
     )
 
 
-def item_windows(items: DataFrame, window: int) -> DataFrame:
-    """Every window of the items (item_id, words), with its fingerprint and the fingerprint's place in it."""
-    run = min(RUN, window)
-    places = F.sequence(F.lit(1), F.size("words") - window + 1)
-    windows = items.select("item_id", F.explode(F.transform(places, lambda i: F.slice("words", i, F.lit(window)))).alias("words"))
-    return with_runs(windows, run).select(
+def item_windows(items: DataFrame, run: int) -> DataFrame:
+    """Every window of the items (item_id, words, length), with its fingerprint and the fingerprint's place in it."""
+    places = F.sequence(F.lit(1), F.size("words") - F.col("length") + 1)
+    windows = items.select("item_id", F.explode(F.transform(places, lambda i: F.slice("words", i, F.col("length")))).alias("words"))
+    return with_runs(with_codes(windows), run).select(
         "item_id",
         F.col("words").alias("window"),
         F.array_min("runs").alias("fingerprint"),
@@ -66,38 +66,47 @@ def item_windows(items: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _hits(docs: DataFrame, prints: DataFrame, windows: DataFrame, window: int) -> DataFrame:
-    """Where the windows occur: (doc_id, start, window length, item_id)."""
-    run = min(RUN, window)
-    wanted = bounded_broadcast(windows.select("fingerprint").distinct())
-    found = settle(
-        prints.select("doc_id", F.explode("prints").alias("fingerprint"))
-        .join(wanted, "fingerprint")
+def _sharing(docs: DataFrame, windows: DataFrame, shortest: dict[int, int]) -> DataFrame:
+    """The documents that share fingerprints with the windows, and which: (doc_id, shared)."""
+    texts = with_codes(docs.select("doc_id", words_of(F.col("text")).alias("words")))
+    for run in shortest:
+        texts = with_runs(texts, run, f"runs_{run}")
+    # The smallest hash of a long window is also that of every shorter window around it.
+    prints = [fingerprints(F.col(f"runs_{run}"), length - run + 1) for run, length in shortest.items()]
+    return settle(
+        texts.select("doc_id", F.explode(F.concat(*prints)).alias("fingerprint"))
+        .join(bounded_broadcast(windows.select("fingerprint").distinct()), "fingerprint")
         .groupBy("doc_id")
         .agg(F.collect_set("fingerprint").alias("shared"))
     )
-    # The words on both sides of a shared run, as far as a window around it can reach.
-    reach = window - run
-    near = lambda i: F.struct(
-        i.alias("at"),
-        F.get(F.col("runs"), i).alias("fingerprint"),
-        F.least(i, F.lit(reach)).alias("lead"),
-        F.slice("words", F.greatest(i - reach, F.lit(0)) + 1, F.lit(window + reach)).alias("around"),
-    )
-    read_again = docs.join(bounded_broadcast(found, MAX_BROADCAST_ROWS), "doc_id")
-    places = (
-        with_runs(read_again.select("doc_id", "shared", words_of(F.col("text")).alias("words")), run)
-        .withColumn("places", F.filter(
-            F.sequence(F.lit(0), F.size("runs") - 1), lambda i: F.array_contains("shared", F.get(F.col("runs"), i))
-        ))
-        .select("doc_id", F.explode(F.transform("places", near)).alias("place_of"))
-        .select("doc_id", "place_of.*")
-    )
-    same = F.slice("around", F.greatest(F.col("lead") - F.col("place"), F.lit(0)) + 1, F.lit(window)) == F.col("window")
+
+
+def _hits(docs: DataFrame, windows: DataFrame, shortest: dict[int, int], window: int) -> DataFrame:
+    """Where the windows occur: (doc_id, start, length, item_id)."""
+
+    def places(run: int) -> Column:
+        """Each place with a shared run, and the words on both sides as far as a window around it can reach."""
+        runs, reach = F.col(f"runs_{run}"), window - run if run == min(RUN, window) else 0
+        near = lambda i: F.struct(
+            i.alias("at"),
+            F.get(runs, i).alias("fingerprint"),
+            F.least(i, F.lit(reach)).alias("lead"),
+            F.slice("words", F.greatest(i - reach, F.lit(0)) + 1, F.lit(run + 2 * reach)).alias("around"),
+        )
+        all_places = F.when(F.size(runs) > 0, F.sequence(F.lit(0), F.size(runs) - 1)).otherwise(F.array().cast("array<int>"))
+        return F.transform(F.filter(all_places, lambda i: F.array_contains("shared", F.get(runs, i))), near)
+
+    read_again = docs.join(bounded_broadcast(_sharing(docs, windows, shortest), MAX_BROADCAST_ROWS), "doc_id")
+    texts = with_codes(read_again.select("doc_id", "shared", words_of(F.col("text")).alias("words")))
+    for run in shortest:
+        texts = with_runs(texts, run, f"runs_{run}")
+    found = texts.select("doc_id", F.explode(F.concat(*map(places, shortest))).alias("found")).select("doc_id", "found.*")
+    before = F.col("lead") - F.col("place")
+    same = F.slice("around", F.greatest(before, F.lit(0)) + 1, F.size("window")) == F.col("window")
     return (
-        places.join(bounded_broadcast(windows, MAX_BROADCAST_ROWS), "fingerprint")
-        .where((F.col("lead") >= F.col("place")) & same)
-        .select("doc_id", (F.col("at") - F.col("place")).alias("start"), F.lit(window).alias("length"), "item_id")
+        found.join(bounded_broadcast(windows, MAX_BROADCAST_ROWS), "fingerprint")
+        .where((before >= 0) & same)
+        .select("doc_id", (F.col("at") - F.col("place")).alias("start"), F.size("window").alias("length"), "item_id")
     )
 
 
@@ -108,34 +117,27 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataF
     one window.  Other columns are ignored.  Returns doc_id, n_words, n_hit (words
     inside any occurrence of a window) and items (the ids of the items found, as
     ordered strings).  Null and empty texts have no words.  Rows with the same
-    doc_id are one document in the count of hits.
+    doc_id are one document in the count of hits.  However many lengths the items
+    have, the documents are searched once, and those that share fingerprints are
+    read again.
     """
     docs = docs.select("doc_id", "text")
-    items = settle(items.select("item_id", words_of(F.col("text")).alias("words")).where("size(words) > 0"))
-    lengths = items.select(F.least(F.size("words"), F.lit(window)).alias("n")).distinct()
-    lengths = sorted((r.n for r in lengths.collect()), reverse=True) or [window]
-
-    words = docs.select("doc_id", words_of(F.col("text")).alias("words"))
-    prints, hits = None, None
-    for length in lengths:
-        run = min(RUN, length)
-        prints = settle(
-            with_runs(words, run).select(
-                "doc_id", F.size("words").cast("long").alias("n_words"), fingerprints(F.col("runs"), length - run + 1).alias("prints")
-            )
-        )
-        own = items.where(F.size("words") >= window if length == window else F.size("words") == length)
-        found = _hits(docs, prints, settle(item_windows(own, length)), length)
-        hits = found if hits is None else hits.union(found)
+    items = items.select("item_id", words_of(F.col("text")).alias("words")).where("size(words) > 0")
+    items = settle(items.withColumn("length", F.least(F.size("words"), F.lit(window))))
+    # Windows too short for a whole run are hashed as they are.
+    run = F.least("length", F.lit(RUN))
+    shortest = {r.run: r.length for r in items.groupBy(run.alias("run")).agg(F.min("length").alias("length")).collect()}
+    shortest = shortest or {min(RUN, window): window}
+    windows = settle(reduce(DataFrame.union, [item_windows(items.where(run == r), r) for r in shortest]))
 
     spans = F.transform("spans", lambda s: F.sequence(s.start, s.start + s.length - 1))
     leaks = (
-        hits.groupBy("doc_id")
+        _hits(docs, windows, shortest, window).groupBy("doc_id")
         .agg(F.collect_set(F.struct("start", "length")).alias("spans"), F.collect_set(F.col("item_id").cast("string")).alias("items"))
         .select("doc_id", F.size(F.array_distinct(F.flatten(spans))).cast("long").alias("n_hit"), F.array_sort("items").alias("items"))
     )
     return (
-        prints.select("doc_id", "n_words")
+        docs.select("doc_id", F.size(words_of(F.col("text"))).cast("long").alias("n_words"))
         .join(leaks, "doc_id", "left")
         .select(
             "doc_id", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),

@@ -106,6 +106,8 @@ def test_repeated_passages_match_a_scan(spark, docs, texts):
 
 def test_leaks_match_a_scan(spark, docs, texts):
     items = {1: " ".join(WORD.findall(texts[6])[50:75]), 2: "one", 3: None, 4: "changed la", 5: ""}
+    # Items of every length up to a window, each found in some text.
+    items |= {10 + n: " ".join(WORD.findall(texts[6])[100 * n : 101 * n]) for n in range(1, 12)}
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     windows = defaultdict(set)
     for item, text in items.items():
