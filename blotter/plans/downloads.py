@@ -206,5 +206,10 @@ def apply_download(spark: SparkSession, stored: str, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def update_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the current extracts in ``folder`` by the month's downloads beside them; return what changed."""
+    return apply_download(spark, folder, folder)
+
+
 # The jobs of this module, each a function (spark, folder) -> DataFrame.
-JOBS = ("load_csv_downloads", "load_csv_without_layout")
+JOBS = ("load_csv_downloads", "load_csv_without_layout", "update_extracts")

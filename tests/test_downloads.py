@@ -74,6 +74,15 @@ def test_a_download_lists_its_changes_and_applies_once(spark, output_dir, write_
     assert downloads.apply_download(spark, root, folder).count() == 0
 
 
+def test_extracts_are_replaced_by_the_downloads_beside_them(spark, write_extracts):
+    old, new = crime_rows(spark, [dict(dr_no=1)]), crime_rows(spark, [dict(dr_no=2)])
+    arrests = arrest_rows(spark, [dict(report_id=9)])
+    folder = write_extracts({"crime_2020": old, "crime_2020_next": new, "arrest_2020": arrests, "arrest_2020_next": arrests})
+    assert sorted((r.report_number, r.change) for r in downloads.update_extracts(spark, folder).collect()) == [(1, "removed"), (2, "added")]
+    assert spark.read.parquet(f"{folder}/crime_2020.parquet").first()["dr_no"] == 2
+    assert spark.read.parquet(f"{folder}/crime_2020_next.parquet").first()["dr_no"] == 2
+
+
 def test_types_are_found_from_all_values(spark):
     # Made up for the test: texts of each type, and texts that only look like one.
     columns = {

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from blotter.plans import hotspots, tiles, uncertainty
+from helpers import crime_rows
 
 
 def test_tiles_match_a_direct_sum(spark):
@@ -79,3 +80,56 @@ def test_rank_ranges_match_plain_resampling(spark):
         share = lambda place: sum(n for p, n in places[name].items() if p <= place) / 3000
         assert share(low) >= 0.012 and share(low - 1) <= 0.038
         assert share(high) >= 0.962 and share(high - 1) <= 0.988
+
+
+def located(spark, write_extracts, rows: list[dict]) -> str:
+    crimes = crime_rows(spark, rows)
+    return write_extracts({"crime_2010": crimes.limit(0), "crime_2020": crimes})
+
+
+def test_significance_matches_the_formula(spark, write_extracts):
+    rng = random.Random(8)
+    # Made up: a busy corner, scattered crimes and unknown places.
+    cells = Counter((3400 + rng.randrange(8), -11800 + rng.randrange(8)) for _ in range(40))
+    cells.update({(3401, -11799): 60, (3402, -11799): 30})
+    rows = [dict(dr_no=n, lat=i / 100, lon=j / 100) for n, (i, j) in enumerate(cells.elements())]
+    rows += [dict(lat=0.0, lon=0.0), dict(lat=None), dict(lat=34.0, lon=-118.0, vict_sex="X")]
+    values = np.array(list(cells.values()), dtype=float)
+    n, mean, deviation = len(values), values.mean(), values.std()
+    want = {}
+    for i, j in cells:
+        near = [cells[i + a, j + b] for a in (-1, 0, 1) for b in (-1, 0, 1) if (i + a, j + b) in cells]
+        w = len(near)
+        want[i, j] = (cells[i, j], (sum(near) - mean * w) / (deviation * math.sqrt((n * w - w * w) / (n - 1))))
+    found = hotspots.hotspot_significance(spark, located(spark, write_extracts, rows)).collect()
+    assert {(round(r["lat"] * 100), round(r["lon"] * 100)): (r["crimes"], r["z_score"]) for r in found} == {
+        cell: (crimes, pytest.approx(z, abs=1e-4)) for cell, (crimes, z) in want.items()
+    }
+
+
+def test_near_repeats_match_a_comparison_of_all_pairs(spark, write_extracts):
+    rng = random.Random(9)
+    # Made up: crimes within a kilometre and two months, some at the same place and day, some reported twice.
+    rows = [
+        dict(dr_no=n, crm_cd=rng.choice([310, 330]), lat=34 + rng.randrange(90) / 10_000, lon=-118 + rng.randrange(90) / 10_000,
+             date_occ=f"2020-{rng.randrange(1, 4):02}-{rng.randrange(1, 29):02}")
+        for n in range(250)
+    ]
+    rows += [{**r, "dr_no": r["dr_no"] + 1000 * (r["dr_no"] % 2)} for r in rows[:20]]
+    rows += [dict(dr_no=2000, crm_cd=440), dict(dr_no=2000, crm_cd=440), dict(dr_no=2001, crm_cd=440, date_occ=None)]
+    days = [r.get("date_occ", "2020-01-01") and np.datetime64(r.get("date_occ", "2020-01-01")).astype(int) for r in rows]
+    rows = [{"lat": 34.0522, "lon": -118.2437, **r, "day": d} for r, d in zip(rows, days) if d is not None]
+
+    def metres(a: dict, b: dict) -> float:
+        x, y = ([math.cos(math.radians(p["lat"])) * f(math.radians(p["lon"])) for f in (math.cos, math.sin)] + [math.sin(math.radians(p["lat"]))] for p in (a, b))
+        return 2 * 6_371_000 * math.asin(math.dist(x, y) / 2)
+
+    reports, followed = defaultdict(set), defaultdict(set)
+    for a in rows:
+        reports[a["crm_cd"]].add(a["dr_no"])
+        if any(a["crm_cd"] == b["crm_cd"] and a["dr_no"] != b["dr_no"] and 0 <= b["day"] - a["day"] <= 14 and metres(a, b) <= 200 for b in rows):
+            followed[a["crm_cd"]].add(a["dr_no"])
+    extracts = located(spark, write_extracts, [{k: v for k, v in r.items() if k != "day"} for r in rows])
+    found = {r["crm_cd"]: (r["reports"], r["followed"]) for r in hotspots.near_repeat_risk(spark, extracts).collect()}
+    assert found == {code: (len(own), len(followed[code])) for code, own in reports.items()}
+    assert 10 < found[310][1] < found[310][0] and found[440] == (1, 0)
