@@ -34,6 +34,7 @@ _JOB_MODULES = (
     "blotter.plans.publish",
     "blotter.plans.refresh",
     "blotter.plans.links",
+    "blotter.plans.methods",
     "blotter.plans.hotspots",
     "blotter.plans.breaks",
     "blotter.plans.forecast",

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.datetime import date_from_text
 from blotter.functions.numeric import round_half_up
 from blotter.operators import cleaning
 from blotter.operators.components import connected_components
+from blotter.operators.geo import CELL_DIGITS
 from blotter.sources.extracts import Extracts
 from blotter.sources.sinks import checkpoint_root
 
@@ -179,5 +180,37 @@ def near_repeat_risk(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def concentration(crimes: DataFrame) -> DataFrame:
+    """In how few places half of the ``crimes`` (area, year, lat, lon) of an area and year happened.
+
+    Returns area, year, crimes, places (with any crime), places_with_half (the fewest that
+    hold at least half of the crimes) and share (of the places that these are).
+    """
+    # Places with equally many crimes are alike, so an area has few rows however many places it has.
+    levels = (
+        crimes.groupBy("area", "year", "lat", "lon").agg(F.count(F.lit(1)).alias("each"))
+        .groupBy("area", "year", "each").agg(F.count(F.lit(1)).alias("n"))
+    )
+    whole = Window.partitionBy("area", "year")
+    busier = whole.orderBy(F.desc("each")).rowsBetween(Window.unboundedPreceding, -1)
+    held = F.col("each") * F.col("n")
+    before = lambda c: F.coalesce(F.sum(c).over(busier), F.lit(0))
+    levels = levels.withColumns({
+        "crimes": F.sum(held).over(whole), "places": F.sum("n").over(whole), "held_before": before(held), "n_before": before(F.col("n"))
+    })
+    lacking = F.col("crimes") - 2 * F.col("held_before")
+    half = F.col("n_before") + F.ceil(lacking / (2 * F.col("each")))
+    return levels.where((lacking > 0) & (lacking <= 2 * held)).select(
+        "area", "year", "crimes", "places", half.alias("places_with_half"), (half / F.col("places")).alias("share")
+    )
+
+
+def crime_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """Per area and year, in how few places half of the crimes happened, to see if patrols of a few places can help."""
+    degrees = lambda c: round_half_up(F.col(c), CELL_DIGITS).alias(c)
+    crimes = _located_crimes(spark, folder).where("date_occ is not null")
+    return concentration(crimes.select(F.col("area_name").alias("area"), F.year(date_from_text("date_occ")).alias("year"), degrees("lat"), degrees("lon")))
+
+
 # The jobs of this module, each a function (spark, folder) -> DataFrame.
-JOBS = ("hotspot_significance", "hotspot_regions", "near_repeat_risk")
+JOBS = ("hotspot_significance", "hotspot_regions", "near_repeat_risk", "crime_concentration")

@@ -79,13 +79,10 @@ def arrested_shares(crimes: DataFrame, arrests: DataFrame, horizons: tuple[int,
     arrest dated before its crime counts as on the same day, and without any
     dated arrest there are no rows.
     """
-    dated = arrests.where("day is not null")
-    first = dated.groupBy("report_id").agg(F.min("day").alias("arrested"))
-    end = dated.agg(F.max("day")).scalar()
-    watched = (
-        crimes.withColumn("end", end).where("day <= end")
-        .join(bounded_broadcast(first, MAX_BROADCAST_ROWS), F.col("dr_no") == F.col("report_id"), "left")
-    )
+    dated = arrests.where("day is not null").groupBy("report_id").agg(F.min("day").alias("arrested"), F.max("day").alias("latest"))
+    dated = bounded_broadcast(dated, MAX_BROADCAST_ROWS)
+    end = dated.agg(F.max("latest")).scalar()
+    watched = crimes.withColumn("end", end).where("day <= end").join(dated, F.col("dr_no") == F.col("report_id"), "left")
     # What happens after the last horizon doesn't matter, so a type has few different waits.
     wait = F.least(F.greatest(F.datediff(F.coalesce("arrested", "end"), "day"), F.lit(0)), F.lit(max(horizons) + 1))
     waits = watched.groupBy("crm_cd", wait.alias("wait")).agg(F.count(F.lit(1)).alias("crimes"), F.count("arrested").alias("arrested"))

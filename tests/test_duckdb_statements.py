@@ -10,12 +10,12 @@ import duckdb
 import pytest
 
 from blotter import plans, streaming
-from blotter.plans import approx, checks, grid, hotspots, links, publish, scorecard, staging
+from blotter.plans import approx, checks, grid, hotspots, links, methods, publish, scorecard, staging
 from blotter.streaming import jobs as streaming_jobs
 from conftest import EXTRACTS
 from helpers import as_multiset
 
-MODULES = [scorecard, grid, checks, staging, hotspots, links, publish, approx, streaming_jobs]
+MODULES = [scorecard, grid, checks, staging, hotspots, links, methods, publish, approx, streaming_jobs]
 
 DUCKDB_TYPES = {
     "BIGINT": "bigint", "INTEGER": "int", "SMALLINT": "smallint", "DOUBLE": "double",
