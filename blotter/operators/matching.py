@@ -7,16 +7,19 @@ often an arrest's crime is among its nearest candidates, and how much each week
 arrests that carry their crime's number.
 
 A busy area has far too many pairs of an arrest and a candidate to list them.  But all
-candidates of one place and day are equally likely, so crimes are counted
-per place and day, once for each of the three places.  Every arrest then looks up
-``MAX_DAYS`` + 1 days in each, however many crimes they hold.
+candidates of one place and day are equally likely, so crimes are counted per place and
+day, once for each of the three places.  Sliding windows over the days of a place add them up
+by weeks, and every arrest looks up one row at each place, however many crimes came before.
+
+The joins are hinted to shuffle.  Spark guesses a table's size from its compressed files, which are many times
+smaller than its rows in memory, and might broadcast all arrests.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.sources.sinks import checkpoint_root
@@ -41,70 +44,50 @@ def normal_address(text: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(text, r"\s+", " "), r"\A | \z", "")
 
 
-def _at_each_place(rows: DataFrame) -> DataFrame:
-    """Each row three times: at its address, in its district and in its area, with NULL for what is narrower."""
-    def at(level: int) -> Column:
-        kept = [F.when(F.lit(i <= level), F.col(p)).alias(p) for i, p in enumerate(PLACES)]
-        return F.struct(F.lit(level).alias("place"), *kept)
-
-    levels = F.array(*[at(level) for level in range(len(PLACES))])
-    others = [c for c in rows.columns if c not in PLACES]
-    found = rows.select(*others, F.inline(levels))
-    # A row without a district or an address has no such place.
-    known = F.size(F.array_compact(F.array(*[F.col(p).cast("string") for p in PLACES])))
-    return found.where(known == F.col("place") + 1)
-
+def crimes_before(arrests: DataFrame, crimes: DataFrame, place: list[str]) -> DataFrame:
+    """The crimes of the last ``MAX_DAYS`` days, for each ``place`` and day of ``arrests``.
 
-def nearby_crimes(arrests: DataFrame, crimes: DataFrame) -> DataFrame:
-    """What lies near each place and day of ``arrests`` (area, district, address, day).
-
-    ``crimes`` has the same columns and a ``number``.  For each place and each day on which it had crimes: their
-    number ``crimes`` and ``one`` of their report numbers, with the ``place`` (index in
-    PLACES) and the ``week`` between.  Crimes at an address count in its district and area, too.
+    ``place`` names the columns that make up the place; rows without one of them have no such place.  ``crimes``
+    also has a ``number``.  ``weeks`` holds, for each week back from the day, the number of ``crimes`` and ``one`` of their
+    report numbers.  Days without any crime before them are left out.
     """
-    counted = _at_each_place(crimes.where("area is not null and day is not null")).groupBy("place", *KEY).agg(
-        F.count(F.lit(1)).alias("crimes"), F.min("number").alias("one")
+    number = crimes.schema["number"].dataType
+    rows = crimes.select(*place, "day", "number", F.lit(1).alias("crime")).union(
+        arrests.select(*place, "day", F.lit(None).cast(number), F.lit(0))
     )
-    # Arrests at one place and day have the same candidates.
-    wanted = arrests.select(*KEY).where("area is not null and day is not null").distinct()
-    keyed = wanted.select(F.struct(*KEY).alias("arrest"), *KEY, F.explode(F.sequence(F.lit(0), F.lit(MAX_DAYS))).alias("days"))
-    keyed = _at_each_place(keyed.withColumn("day", F.date_sub("day", F.col("days"))))
-    place = F.xxhash64("place", *KEY)
-    left, right = keyed.withColumn("key", place), counted.withColumn("key", place)
-    same = left["key"] == right["key"]
-    for c in ("place", *KEY):
-        same = same & left[c].eqNullSafe(right[c])
-    return left.join(right, same).select(
-        "arrest", left["place"], F.floor(F.col("days") / 7).cast("int").alias("week"), "crimes", "one"
+    days = rows.dropna(subset=[*place, "day"]).groupBy(*place, "day").agg(
+        F.sum("crime").alias("crimes"), F.min("number").alias("one"), (F.min("crime") == 0).alias("asked")
     )
+    # A place has at most one row a day here, so the windows stay small.
+    by_day = Window.partitionBy(*place).orderBy(F.unix_date("day"))
 
+    def week(back: int) -> Column:
+        span = by_day.rangeBetween(-min(7 * back + 6, MAX_DAYS), -7 * back)
+        crimes = F.coalesce(F.sum("crimes").over(span), F.lit(0))
+        return F.struct(crimes.alias("crimes"), F.max("one").over(span).alias("one"))
 
-def _look_up(values: tuple[float, ...], index: str) -> Column:
-    return F.element_at(F.array(*map(F.lit, values)), F.col(index) + 1)
-
+    weeks = days.select(*place, "day", "asked", F.array(*map(week, range(WEEKS))).alias("weeks"))
+    return weeks.where(F.col("asked") & F.exists("weeks", lambda w: w.crimes > 0)).drop("asked")
 
-def _nearest(near: DataFrame, weeks: tuple[float, ...]) -> DataFrame:
-    """For each arrest, the ``place`` of its nearest candidates, the likeliest one and its ``share`` among them."""
-    weight = _look_up(weeks, "week")
-    per_place = near.groupBy("arrest", "place").agg(
-        F.sum(F.col("crimes") * weight).alias("total"), F.max(F.struct(weight.alias("weight"), "one")).alias("best")
-    )
-    nearest = per_place.groupBy("arrest").agg(F.max(F.struct("place", "total", "best")).alias("at"))
-    return nearest.select("arrest", "at.place", F.col("at.best.one").alias("linked"), (F.col("at.best.weight") / F.col("at.total")).alias("share"))
 
+def nearest_crimes(arrests: DataFrame, crimes: DataFrame) -> DataFrame:
+    """``arrests`` that have candidates, with the ``place`` (index in PLACES) of the nearest and their ``weeks``.
 
-def _same_key(left: DataFrame, right: DataFrame) -> Column:
-    """Whether an arrest of ``left`` is the one that ``right`` has under ``arrest``."""
-    same = left["area"] == right["arrest.area"]
-    for c in KEY[1:]:
-        same = same & left[c].eqNullSafe(right[f"arrest.{c}"])
-    return same
+    ``arrests`` has the columns of KEY, ``crimes`` also a ``number``; see ``crimes_before`` for the weeks.
+    """
+    found = arrests
+    for i in range(len(PLACES)):
+        place = PLACES[:i + 1]
+        before = crimes_before(arrests, crimes, [*place]).withColumnRenamed("weeks", f"weeks_{i}").hint("merge")
+        # Whatever is near in a district or at an address is also in the area.
+        found = found.join(before, [*place, "day"], "left" if i else "inner")
+    weeks = [F.col(f"weeks_{i}") for i in range(len(PLACES))]
+    nearest = F.when(weeks[2].isNotNull(), 2).when(weeks[1].isNotNull(), 1).otherwise(0)
+    return found.select(*arrests.columns, nearest.alias("place"), F.coalesce(*reversed(weeks)).alias("weeks"))
 
 
-def _counts(rows: DataFrame, key: str, size: int) -> list[int]:
-    """Rows for each value of ``key`` from 0 to size - 1."""
-    found = {r[key]: r["count"] for r in rows.groupBy(key).count().collect()}
-    return [found.get(i, 0) for i in range(size)]
+def _look_up(values: tuple[float, ...], index: Column) -> Column:
+    return F.element_at(F.array(*map(F.lit, values)), index + 1)
 
 
 def learn_rates(arrests: DataFrame, crimes: DataFrame) -> Rates:
@@ -113,23 +96,30 @@ def learn_rates(arrests: DataFrame, crimes: DataFrame) -> Rates:
     All rates are smoothed, so weeks and places without an example stay possible.
     """
     checkpoint_root(arrests.sparkSession)
-    near = nearby_crimes(arrests, crimes).checkpoint()
+    placed = nearest_crimes(arrests, crimes).select("number", *KEY, "place").checkpoint()
+    every = {r["place"]: r["count"] for r in placed.groupBy("place").count().collect()}
+
     own = crimes.select("number", *[F.col(c).alias(f"c_{c}") for c in KEY]).distinct()
     days = F.datediff("day", "c_day")
-    linked = arrests.join(own, "number").where((F.col("area") == F.col("c_area")) & days.between(0, MAX_DAYS))
+    linked = placed.join(own.hint("merge"), "number").where((F.col("area") == F.col("c_area")) & days.between(0, MAX_DAYS))
     same_district = F.coalesce(F.col("district") == F.col("c_district"), F.lit(False))
     same_address = same_district & F.coalesce(F.col("address") == F.col("c_address"), F.lit(False))
-    linked = linked.withColumns({
-        "own_place": same_district.cast("int") + same_address.cast("int"), "week": F.floor(days / 7).cast("int")
-    }).checkpoint()
-
-    pairs = near.where("place = 0").groupBy("week").agg(F.sum("crimes").alias("pairs")).collect()
-    pairs = {r["week"]: r["pairs"] for r in pairs}
-    weeks = tuple((n + 1) / (pairs.get(week, 0) + 1) for week, n in enumerate(_counts(linked, "week", WEEKS)))
-    nearest = _nearest(near, weeks).select("arrest", "place")
-    every = _counts(arrests.join(nearest, _same_key(arrests, nearest)), "place", len(PLACES))
-    right = linked.join(nearest, _same_key(linked, nearest)).where("own_place = place")
-    places = tuple((n + 0.5) / (total + 1) for n, total in zip(_counts(right, "place", len(PLACES)), every))
+    own_place = same_district.cast("int") + same_address.cast("int")
+    known = linked.groupBy(
+        F.floor(days / 7).cast("int").alias("week"), "place", (own_place == F.col("place")).alias("nearest")
+    ).count().collect()
+
+    # Arrests at one place and day have the same candidates.
+    asked = placed.select(*KEY).distinct().groupBy("area", "day").count()
+    near = asked.join(crimes_before(asked, crimes, ["area"]).hint("merge"), ["area", "day"])
+    near = near.select("count", F.posexplode("weeks").alias("week", "found"))
+    pairs = {r["week"]: r["pairs"] for r in near.groupBy("week").agg(F.sum(F.col("count") * F.col("found.crimes")).alias("pairs")).collect()}
+
+    weeks = tuple((sum(r["count"] for r in known if r["week"] == week) + 1) / (pairs.get(week, 0) + 1) for week in range(WEEKS))
+    places = tuple(
+        (sum(r["count"] for r in known if r["nearest"] and r["place"] == place) + 0.5) / (every.get(place, 0) + 1)
+        for place in range(len(PLACES))
+    )
     return Rates(places, weeks)
 
 
@@ -138,6 +128,9 @@ def link_arrests(arrests: DataFrame, crimes: DataFrame, rates: Rates) -> DataFra
 
     All columns of ``arrests`` stay; arrests at one place and day get the same crime.
     """
-    nearest = _nearest(nearby_crimes(arrests, crimes), rates.weeks)
-    chance = (_look_up(rates.places, "place") * F.col("share")).alias("probability")
-    return arrests.join(nearest, _same_key(arrests, nearest)).select(*[arrests[c] for c in arrests.columns], "linked", chance)
+    weighted = F.transform("weeks", lambda w, week: F.struct(_look_up(rates.weeks, week).alias("weight"), w.one.alias("one"), w.crimes.alias("crimes")))
+    total = F.aggregate("weighted", F.lit(0.0), lambda sum_, w: sum_ + w.weight * w.crimes)
+    best = F.array_max(F.filter("weighted", lambda w: w.crimes > 0))
+    likeliest = nearest_crimes(arrests, crimes).withColumn("weighted", weighted).withColumns({"total": total, "best": best})
+    chance = _look_up(rates.places, F.col("place")) * F.col("best.weight") / F.col("total")
+    return likeliest.select(*arrests.columns, F.col("best.one").alias("linked"), chance.alias("probability"))

@@ -37,7 +37,7 @@ def link_quality(links: DataFrame, crimes: DataFrame) -> DataFrame:
     """Precision and recall of ``links`` on the arrests whose crime is known, per least probability."""
     known = crimes.select("number", F.col("area").alias("c_area"), F.col("day").alias("c_day")).distinct()
     days = F.datediff("day", "c_day")
-    tested = links.join(known, "number").where((F.col("area") == F.col("c_area")) & days.between(0, MAX_DAYS))
+    tested = links.join(known.hint("merge"), "number").where((F.col("area") == F.col("c_area")) & days.between(0, MAX_DAYS))
     right = F.col("linked") == F.col("number")
     per = tested.select(F.explode(F.array(*map(F.lit, THRESHOLDS))).alias("least"), "probability", right.alias("right")).groupBy("least")
     kept = F.col("probability") >= F.col("least")

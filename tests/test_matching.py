@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from blotter.operators.matching import Rates, learn_rates, link_arrests, normal_address
+from blotter.operators.matching import Rates, learn_rates, link_arrests, nearest_crimes, normal_address
 
 LAYOUT = "number long, area int, district int, address string, day date"
 RATES = Rates((0.1, 0.3, 0.8), (5.0, 4.0, 3.0, 2.0, 1.0))
@@ -66,6 +66,14 @@ def test_rates_follow_the_known_crimes(spark):
     assert rates.weeks[0] == pytest.approx(11 / 201)
 
 
+def test_the_work_does_not_grow_with_the_days_before_an_arrest(spark, tables):
+    arrests, crimes = (spark.createDataFrame(rows, LAYOUT) for rows in tables)
+    found = nearest_crimes(arrests, crimes)
+    assert 0 < found.count() <= arrests.count()
+    plan = link_arrests(arrests, crimes, RATES)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan and "Generate" not in plan
+
+
 def test_addresses_are_compared_without_padding(spark):
     table = spark.createDataFrame([("  100   MAIN\t ST  ",), (None,), ("",)], "a string")
     assert [r[0] for r in table.select(normal_address(table["a"])).collect()] == ["100 MAIN ST", None, ""]
