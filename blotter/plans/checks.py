@@ -340,6 +340,17 @@ def duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def shared_numbers(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each ``dr_no`` that is on rows of both tables.
+
+    One aggregation finds them.  A join of the two tables' numbers might broadcast all of one
+    table's, as Spark guesses their size from the compressed files.
+    """
+    numbers = old.select("dr_no", F.lit(0).alias("table")).union(new.select("dr_no", F.lit(1)))
+    found = numbers.where("dr_no is not null").groupBy("dr_no").agg(F.min("table").alias("first"), F.max("table").alias("last"))
+    return found.where("first < last").select("dr_no")
+
+
 def extract_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Report numbers in both crime extracts, with row counts and whether all rows are equal.
 
@@ -348,9 +359,7 @@ def extract_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """
     ex = Extracts(spark, folder)
     (old_name, old), (new_name, new) = ex.each_crime_file()
-    both = linking.bounded_broadcast(
-        old.select("dr_no").intersect(new.select("dr_no")).where(F.col("dr_no").isNotNull())
-    )
+    both = linking.bounded_broadcast(shared_numbers(old, new))
     tagged = cleaning.union_by_position(
         old.join(both, "dr_no", "left_semi").withColumn("__old", F.lit(1)),
         new.join(both, "dr_no", "left_semi").withColumn("__old", F.lit(0)),

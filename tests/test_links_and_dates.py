@@ -62,6 +62,13 @@ def test_reports_in_both_extracts(spark, folder):
     assert as_multiset(checks.extract_overlap(spark, folder).collect()) == as_multiset([(2, 1, 1, False), (3, 1, 2, True)])
 
 
+def test_shared_report_numbers_are_found_without_a_join(spark):
+    old, new = (spark.createDataFrame([(n,) for n in numbers], "dr_no long") for numbers in ([1, 2, 2, None], [2, 3, 3, None]))
+    shared = checks.shared_numbers(old, new)
+    assert [r.dr_no for r in shared.collect()] == [2]
+    assert "Join" not in shared._jdf.queryExecution().executedPlan().toString()
+
+
 def test_arrest_and_booking_times(spark, folder):
     assert as_multiset(staging.arrest_datetime(spark, folder).collect()) == as_multiset([
         (1, dt.datetime(2019, 12, 31, 0, 30)), (2, dt.datetime(2020, 1, 10, 10, 30)),
