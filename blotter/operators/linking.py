@@ -54,6 +54,25 @@ def arrest_keys(arrests: DataFrame, key: str = "report_id") -> DataFrame:
     )
 
 
+def carried_keys(
+    crimes: DataFrame, arrests: DataFrame, crime_key: str = "dr_no", arrest_key: str = "report_id"
+) -> DataFrame:
+    """``arrest_keys`` of ``arrests``, ready for a left join to ``crimes``.
+
+    When they are too many to broadcast, only those that a crime carries are kept, which moves just the
+    numbers.  If these are still too many, ``crimes`` are joined by shuffle, but not sorted:
+    sorting whole rows would write most of them to disk once more.
+    """
+    checkpoint_root(arrests.sparkSession)
+    keys = arrest_keys(arrests, arrest_key).checkpoint()
+    if keys.count() > MAX_BROADCAST_KEYS:
+        numbers = crimes.select(F.col(crime_key).alias(_KEY)).distinct()
+        keys = keys.join(numbers.hint("merge"), _KEY, "left_semi").checkpoint()
+        if keys.count() > MAX_BROADCAST_KEYS:
+            return keys.hint("shuffle_hash")
+    return F.broadcast(keys)
+
+
 def flag_arrested(
     crimes: DataFrame,
     arrests: DataFrame,
@@ -65,7 +84,7 @@ def flag_arrested(
 
     The flag is never NULL and the row count does not change.
     """
-    keys = bounded_broadcast(arrest_keys(arrests, arrest_key))
+    keys = carried_keys(crimes, arrests, crime_key, arrest_key)
     return (
         crimes.join(keys, F.col(crime_key) == F.col(_KEY), "left")
         .withColumn(flag, F.col(_HIT).isNotNull())

@@ -294,7 +294,7 @@ def merge_arrest_flags(
     if unflagged:
         before = before.withColumn("wasArrested", F.lit(False))
     partitioned = partition_by is not None and partition_by in before.columns
-    hits = linking.bounded_broadcast(linking.arrest_keys(arrests))
+    hits = linking.carried_keys(before, arrests)
     merged = before.join(hits, F.col("dr_no") == F.col("__arrest_key"), "left")
     hit = F.col("__arrest_hit").isNotNull()
     turned = merged.where(~F.col("wasArrested") & hit)

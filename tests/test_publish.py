@@ -219,3 +219,15 @@ def test_flags_of_the_published_crimes_stay_current(spark, output_dir):
     before = sorted(os.listdir(f"{output_dir}/crime"))
     publish.flag_published_crimes(spark, newer)
     assert sorted(os.listdir(f"{output_dir}/crime")) == before
+
+
+@pytest.mark.parametrize("most, join", [(3, "BroadcastHashJoin"), (1, "ShuffledHashJoin")])
+def test_many_arrests_do_not_sort_the_crimes(spark, monkeypatch, most, join):
+    from blotter.operators import linking
+
+    monkeypatch.setattr(linking, "MAX_BROADCAST_KEYS", most)
+    crimes = crime_rows(spark, [dict(dr_no=i) for i in (1, 2, 2, 3, None)])
+    flagged = linking.flag_arrested(crimes, arrest_rows(spark, [dict(report_id=i) for i in (2, 3, 7, 8, 9)]))
+    plan = flagged._jdf.queryExecution().executedPlan().toString()
+    assert join in plan and "SortMergeJoin" not in plan
+    assert sorted((r.dr_no or 0, r.wasArrested) for r in flagged.collect()) == [(0, False), (1, False), (2, True), (2, True), (3, True)]
